@@ -30,13 +30,36 @@ def as_number(value: Column, data_type: T.DataType | None = None) -> Column:
     return value.try_cast("double")
 
 
-def value_column(df: DataFrame, expression: str) -> Column:
-    """The metric value expression evaluated on ``df`` and read as a double."""
+# Exact type metric values are carried in: plain decimals with up to 10 fraction digits
+# are exact, so totals and averages round on the true value, not on a binary fraction.
+EXACT = "decimal(38,10)"
+
+
+def as_exact_number(value: Column, data_type: T.DataType | None = None) -> Column:
+    """Like ``as_number`` but as an exact decimal (``EXACT``)."""
+    if isinstance(data_type, T.StringType):
+        return F.when(is_plain_number(value), F.trim(value, F.lit(" \t\n\r\f")).try_cast(EXACT))
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
+        return F.lit(None).cast(EXACT)
+    return value.try_cast(EXACT)
+
+
+def value_column(df: DataFrame, expression: str, exact: bool = True) -> Column:
+    """The metric value expression evaluated on ``df`` and read as a number."""
     expr = F.expr(expression)
     data_type = df.select(expr.alias("v")).schema[0].dataType
-    return as_number(expr, data_type)
+    return as_exact_number(expr, data_type) if exact else as_number(expr, data_type)
 
 
 def round_kpi(value: Column, scale: int = 2) -> Column:
-    """Round half away from zero, as the dashboard shows KPIs."""
-    return F.round(value, scale)
+    """Round half away from zero, as the dashboard shows KPIs, and return a double.
+
+    Pass exact (decimal) values: a tie such as 67.665 then rounds up, which a binary
+    double close to it (67.66499...) would not.
+    """
+    return F.round(value, scale).cast("double")
+
+
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` of whole numbers as an exact decimal, for percentages."""
+    return numerator.cast("decimal(30,0)") / denominator.cast("decimal(20,0)")

@@ -161,7 +161,7 @@ def sized_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_SEGMENT_LIM
     return F.broadcast(df) if rows <= limit else df
 
 
-def _valid_predicate(profiles: DataFrame, sql: str) -> bool:
+def _predicate_ok(profiles: DataFrame, sql: str) -> bool:
     try:
         data_type = profiles.select(F.expr(sql).alias("p")).schema[0].dataType
     except Exception as err:  # a rule that does not analyse is skipped, not fatal
@@ -173,6 +173,24 @@ def _valid_predicate(profiles: DataFrame, sql: str) -> bool:
     return True
 
 
+def valid_predicates(profiles: DataFrame, rules: list[SegmentRule]) -> list[SegmentRule]:
+    """Predicate rules that analyse as boolean expressions over the profile columns.
+
+    All rules are analysed together in one pass; only when that fails is each rule
+    analysed alone to find the ones to skip.
+    """
+    preds = [r for r in rules if r.kind == "predicate" and r.ps_id is not None]
+    if not preds:
+        return []
+    try:
+        schema = profiles.select(*[F.expr(r.sql).alias(f"p{i}") for i, r in enumerate(preds)]).schema
+        if all(isinstance(f.dataType, T.BooleanType) for f in schema.fields):
+            return preds
+    except Exception:  # at least one rule is bad; find it below
+        pass
+    return [r for r in preds if _predicate_ok(profiles, r.sql)]
+
+
 def match_predicate_segments(
     profiles: DataFrame,
     rules: list[SegmentRule],
@@ -186,9 +204,8 @@ def match_predicate_segments(
     predicate excludes the profile.
     """
     by_parent: dict[str, list[SegmentRule]] = {}
-    for r in rules:
-        if r.kind == "predicate" and r.ps_id is not None and _valid_predicate(profiles, r.sql):
-            by_parent.setdefault(r.ps_id, []).append(r)
+    for r in valid_predicates(profiles, rules):
+        by_parent.setdefault(r.ps_id, []).append(r)
     empty = F.array().cast("array<int>")
     if not by_parent:
         return profiles.select(key, second_key, empty.alias(SEGMENTS)).where(F.lit(False))
@@ -221,7 +238,9 @@ def match_query_segments(
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     profiles.createOrReplaceTempView("profiles")
-    pieces = []
+    # Segments often share one query (copied rules, twins of both generations); each
+    # distinct analysed plan runs once and its rows are tagged with every segment using it.
+    plans: dict[int, tuple[DataFrame, list[int]]] = {}
     for r in rules:
         if r.kind != "query" or r.ps_id is None:
             continue
@@ -232,15 +251,24 @@ def match_query_segments(
         except Exception as err:  # a rule that does not analyse is skipped, not fatal
             log.warning("skipping segment query that does not run: %s (%s)", r.sql, err)
             continue
-        pieces.append(result.select(F.col(key).cast("string").alias(key), F.lit(r.index).alias(INDEX)))
-    if not pieces:
+        ids = result.select(F.col(key).cast("string").alias(key))
+        found = next((h for h, (df, _) in plans.items() if h == ids.semanticHash() and df.sameSemantics(ids)), None)
+        if found is None:
+            plans[ids.semanticHash()] = (ids, [r.index])
+        else:
+            plans[found][1].append(r.index)
+    if not plans:
         return profiles.select(key, second_key, F.array().cast("array<int>").alias(SEGMENTS)).where(F.lit(False))
+    pieces = [
+        ids.where(F.col(key).isNotNull()).distinct().select(key, F.explode(F.array(*[F.lit(i) for i in idx])).alias(INDEX))
+        for ids, idx in plans.values()
+    ]
     stacked = pieces[0]
     for p in pieces[1:]:
         stacked = stacked.unionByName(p)
     parents = [(r.index, r.ps_id) for r in rules if r.kind == "query" and r.ps_id is not None]
     owner = spark.createDataFrame(parents, f"{INDEX} int, {parent_col} string")
-    wanted = stacked.where(F.col(key).isNotNull()).distinct().join(F.broadcast(owner), INDEX)
+    wanted = stacked.join(F.broadcast(owner), INDEX)
     members = profiles.select(key, second_key, parent_col).join(wanted, [key, parent_col], "inner")
     return members.select(key, second_key, F.array(F.col(INDEX)).alias(SEGMENTS))
 

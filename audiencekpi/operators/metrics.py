@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencekpi.functions.dates import epoch_to_date_text, in_window
-from audiencekpi.functions.numbers import as_number, is_plain_number, round_kpi
+from audiencekpi.functions.numbers import EXACT, as_exact_number, is_plain_number, round_kpi
 from audiencekpi.operators.membership import INDEX, SEGMENTS, sized_broadcast
 from audiencekpi.specs import Metric, TimeWindow
 
@@ -64,7 +64,7 @@ def filter_time_range(df: DataFrame, time_col: str, start: str, end: str | None
 def _value(df: DataFrame, m: Metric) -> Column:
     expr = F.expr(m.value)
     data_type = df.select(expr.alias("v")).schema[0].dataType
-    return as_number(expr, data_type)
+    return as_exact_number(expr, data_type)
 
 
 def qualifying_rows(df: DataFrame, metrics: list[Metric], window: TimeWindow | None, as_of) -> DataFrame:
@@ -94,7 +94,7 @@ def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric],
             cols.append(F.when(passes, _value(df, m)).alias(m.name))
         else:
             cols.append(F.lit(None).cast("boolean").alias(_hit(m)))
-            cols.append(F.lit(None).cast("double").alias(m.name))
+            cols.append(F.lit(None).cast(EXACT).alias(m.name))
     return df.select(*cols)
 
 
@@ -108,8 +108,8 @@ def profile_metrics(
     """Per-profile values of several metrics: ``key``, and per metric ``<m>__hit`` and ``<m>``.
 
     Each source table is read once for all its metrics; all sources are grouped by profile
-    in one aggregation. ``<m>`` is null unless the profile is active for ``m``. Only
-    profiles active for at least one metric appear.
+    in one aggregation. ``<m>`` (an exact decimal) is null unless the profile is active for
+    ``m``. Only profiles active for at least one metric appear.
     """
     metrics = list(metrics)
     by_source: dict[tuple[str, str, str], list[Metric]] = {}
@@ -125,7 +125,7 @@ def profile_metrics(
     aggs = []
     for m in metrics:
         aggs.append(F.max(_hit(m)).alias(_hit(m)))
-        aggs.append(F.call_function(m.agg, F.col(m.name)).cast("double").alias(m.name))
+        aggs.append(F.call_function(m.agg, F.col(m.name)).cast(EXACT).alias(m.name))
     per_profile = rows.groupBy(key).agg(*aggs)
     return per_profile.select(
         key,
@@ -137,9 +137,9 @@ def profile_metrics(
 
 
 def profile_metric(df: DataFrame, metric: Metric, window: TimeWindow | None = None, as_of=None) -> DataFrame:
-    """One metric per profile: ``join_key`` and the metric value (unrounded), active profiles only."""
+    """One metric per profile: ``join_key`` and the metric value (unrounded double), active profiles only."""
     per = profile_metrics({metric.source: df}, [metric], window, as_of, key=metric.join_key)
-    return per.select(metric.join_key, metric.name)
+    return per.select(metric.join_key, F.col(metric.name).cast("double").alias(metric.name))
 
 
 def segment_metrics(
@@ -235,11 +235,13 @@ def segment_uniques(joined: DataFrame, value_col: str, key: str = "canonical_id"
 
 
 def segment_total(joined: DataFrame, value_col: str) -> DataFrame:
-    return joined.groupBy("ps_name", "segment_id").agg(round_kpi(F.sum(value_col)).alias(f"{value_col}_total"))
+    exact = F.col(value_col).cast(EXACT)
+    return joined.groupBy("ps_name", "segment_id").agg(round_kpi(F.sum(exact)).alias(f"{value_col}_total"))
 
 
 def segment_average(joined: DataFrame, value_col: str) -> DataFrame:
-    return joined.groupBy("ps_name", "segment_id").agg(round_kpi(F.avg(value_col)).alias(f"{value_col}_average"))
+    exact = F.col(value_col).cast(EXACT)
+    return joined.groupBy("ps_name", "segment_id").agg(round_kpi(F.avg(exact)).alias(f"{value_col}_average"))
 
 
 def metric_input_counts(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekpi.functions.dates import monday_of
-from audiencekpi.functions.numbers import round_kpi
+from audiencekpi.functions.numbers import exact_ratio, round_kpi
 from audiencekpi.functions.text import name_matches
 from audiencekpi.operators.history import SEGMENT_KEY, dedupe_history_reruns
 
@@ -31,7 +31,7 @@ def latest_by_segment(history: DataFrame) -> DataFrame:
 
 
 def _pct(change, before):
-    return F.when(before != 0, round_kpi(F.lit(100.0) * change / before))
+    return F.when(before != 0, round_kpi(exact_ratio(change * F.lit(100), before)))
 
 
 def population_growth_daily(history: DataFrame) -> DataFrame:

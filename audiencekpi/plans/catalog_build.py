@@ -32,12 +32,15 @@ class CatalogParts:
 
 
 def catalog_parts(docs: DataFrame, folder_depth: int = docs_src.DEFAULT_FOLDER_DEPTH) -> CatalogParts:
+    docs = docs_src.prepare_documents(docs)
     parents_v4 = docs_src.flatten_parents_v4(docs)
     matched = cat.match_v5_parents(parents_v4, docs_src.v5_parent_ids(docs))
     twins = cat.rekey_v5_parents(matched)
     parents = cat.union_parents(parents_v4, twins)
     folders_v4 = docs_src.flatten_folders_v4(docs)
-    under = docs_src.folder_descendants(docs_src.v5_entities(docs), folder_depth)
+    # The walk result is small and feeds both the V5 folders and the V5 segments; keeping it
+    # in memory keeps the plans of everything downstream small.
+    under = docs_src.folder_descendants(docs_src.v5_entities(docs), folder_depth).persist()
     folders_v5 = docs_src.flatten_folders_v5(docs, folder_depth, under)
     folders = cat.union_generations(folders_v4, folders_v5)
     segments_v4 = docs_src.flatten_segments_v4(docs)

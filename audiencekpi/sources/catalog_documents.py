@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencekpi.session import checkpoint_root
 
 V4_KINDS = ("v4_parents", "v4_folders", "v4_segments")
 V5_KINDS = ("v5_parents", "v5_entities")
@@ -41,8 +40,6 @@ V5_ENTITIES_SCHEMA = (
 
 # Catalog depth the folder walk follows below a V5 root folder.
 DEFAULT_FOLDER_DEPTH = 10
-# Largest entity table (rows, counted before use) that the folder walk broadcasts.
-BROADCAST_ENTITY_LIMIT = 1_000_000
 
 
 def latest_deliveries(docs: DataFrame) -> DataFrame:
@@ -79,8 +76,17 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return latest.withColumn("problem", document_problem(F.col("kind"), F.col("payload")))
 
 
+def prepare_documents(docs: DataFrame) -> DataFrame:
+    """Latest deliveries with their ``problem`` column, classified once for all flatteners
+    of one catalog build. The table is small (one row per landed document) and read by
+    every flattener, so it is kept in memory; a lost copy is recomputed from the documents."""
+    return classify_documents(docs).persist()
+
+
 def usable_documents(docs: DataFrame, kind: str | None = None) -> DataFrame:
-    usable = classify_documents(docs).where(F.col("problem").isNull()).drop("problem")
+    """Usable documents (of one kind); ``docs`` may be raw or already prepared."""
+    classified = docs if "problem" in docs.columns else classify_documents(docs)
+    usable = classified.where(F.col("problem").isNull()).drop("problem")
     if kind is not None:
         usable = usable.where(F.col("kind") == kind)
     return usable
@@ -89,8 +95,9 @@ def usable_documents(docs: DataFrame, kind: str | None = None) -> DataFrame:
 def quarantined_documents(docs: DataFrame) -> DataFrame:
     """Documents a catalog build skips, one per ``(kind, scope_id)``, with the reason."""
     known = F.col("kind").isin(*(V4_KINDS + V5_KINDS))
+    classified = docs if "problem" in docs.columns else classify_documents(docs)
     return (
-        classify_documents(docs)
+        classified
         .where(F.col("problem").isNotNull() & known)
         .select("kind", "scope_id", "fetched_at", F.col("problem").alias("reason"))
     )
@@ -219,12 +226,11 @@ def _walk_up(entities: DataFrame, max_depth: int) -> DataFrame:
 
     A child of the root has depth 1. Chains that end at an unknown id stop; loops never
     reach the root. The walk is a linear chain of ``max_depth - 1`` joins of the entity
-    table with itself; the lookups are broadcast when the table's counted size allows.
-    ``entities`` should be materialised, as each step reads it.
+    table with itself. Adaptive execution measures the entity table (one shuffle, reused
+    by every step) and turns the joins into broadcast joins when it is small.
     """
-    broadcast = entities.count() <= BROADCAST_ENTITY_LIMIT
     table = entities.select("root_folder", "entity_id", "parent_id", "name")
-    walk = entities.sparkSession.sql(_walk_sql(int(max_depth), broadcast), entities=table)
+    walk = entities.sparkSession.sql(_walk_sql(int(max_depth), False), entities=table)
     return walk.where(F.col("depth").isNotNull())
 
 
@@ -234,8 +240,7 @@ def folder_descendants(entities: DataFrame, max_depth: int = DEFAULT_FOLDER_DEPT
     A child of the root has depth 1. Entities whose chain ends at an unknown id, or that
     sit in a loop, never reach the root and are left out.
     """
-    checkpoint_root(entities.sparkSession)
-    entities = entities.checkpoint(eager=True)
+    entities = entities.persist()
     walk = _walk_up(entities, max_depth)
     return walk.join(entities, ["root_folder", "entity_id"], "inner").select(
         "root_folder", "entity_id", "entity_type", "depth", "parent_id", "name", "population", "rule", "position", "names"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from audiencekpi.functions.numbers import value_column
+from audiencekpi.functions.numbers import EXACT, value_column
 from audiencekpi.operators import metrics as met
 from audiencekpi.sources import sinks
 from audiencekpi.specs import Metric, TimeWindow
@@ -31,7 +31,7 @@ def _increments(batch: DataFrame, metric: Metric, window: TimeWindow | None, as_
     rows = met.qualifying_rows(batch, [metric], window, as_of)
     value = value_column(rows, metric.value)
     return rows.groupBy(F.col(metric.join_key).alias("key")).agg(
-        F.call_function(metric.agg, value).cast("double").alias("v"),
+        F.call_function(metric.agg, value).cast(EXACT).alias("v"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -50,7 +50,7 @@ def refresh_segment_table(
     combine = ADDITIVE[metric.agg]
     per_profile = incs.groupBy(F.col("key").alias(metric.join_key)).agg(
         F.lit(True).alias(f"{metric.name}__hit"),
-        F.call_function(combine, F.col("v")).alias(metric.name),
+        F.call_function(combine, F.col("v")).cast(EXACT).alias(metric.name),
     )
     wide = met.segment_metrics(sets, per_profile, [metric], segments, segment_count, key=metric.join_key)
     sinks.write_overwrite(met.single_metric_kpis(wide, metric), output)
