@@ -121,16 +121,27 @@ def detect_rule_changes(history: DataFrame) -> DataFrame:
 def rule_change_log(history: DataFrame) -> DataFrame:
     """Rule edits with old and new text and the population before and after.
 
-    A first appearance is not a change; a revert is.
+    A first appearance is not a change; a revert is. The new text may be null (a rule
+    that lost its text), so it is matched null-safely.
     """
     changes = detect_rule_changes(history).where(F.col("query_change") == 1)
-    before = history.groupBy(*SEGMENT_KEY, F.col("time").alias("prev_time")).agg(
-        F.max("segment_population").alias("population_before")
+    before = history.groupBy(
+        F.col("ps_name").alias("_b_ps"), F.col("segment_id").alias("_b_seg"), F.col("time").alias("_b_time")
+    ).agg(F.max("segment_population").alias("population_before"))
+    after = history.groupBy(
+        F.col("ps_name").alias("_a_ps"), F.col("segment_id").alias("_a_seg"), F.col("time").alias("_a_time"),
+        F.col("segment_query").alias("_a_query"),
+    ).agg(F.max("segment_population").alias("population_after"))
+    out = changes.join(
+        before,
+        (F.col("ps_name") == F.col("_b_ps")) & (F.col("segment_id") == F.col("_b_seg")) & (F.col("prev_time") == F.col("_b_time")),
+        "left",
+    ).join(
+        after,
+        (F.col("ps_name") == F.col("_a_ps")) & (F.col("segment_id") == F.col("_a_seg")) & (F.col("time") == F.col("_a_time"))
+        & F.col("segment_query").eqNullSafe(F.col("_a_query")),
+        "left",
     )
-    after = history.groupBy(*SEGMENT_KEY, "time", "segment_query").agg(
-        F.max("segment_population").alias("population_after")
-    )
-    out = changes.join(before, SEGMENT_KEY + ["prev_time"], "left").join(after, SEGMENT_KEY + ["time", "segment_query"], "left")
     return out.select(
         "event_date", "time", *SEGMENT_KEY, "segment_name",
         F.col("last_query").alias("old_query"), F.col("segment_query").alias("new_query"),

@@ -20,8 +20,10 @@ TREND_METRICS = ("pageviews", "spend", "email_opens")
 
 
 def _ordered_last(df: DataFrame, partition: list[str]) -> DataFrame:
-    """The row with the largest time per partition (ties broken by the other columns)."""
-    w = Window.partitionBy(*partition).orderBy(F.col("time").desc(), *[F.col(c).asc_nulls_last() for c in ("event_date", "segment_query", "segment_name")])
+    """The row with the largest time per partition; rows that tie on time are ordered by
+    their other columns in table order (nulls last), so the choice is deterministic."""
+    rest = [c for c in df.columns if c not in partition and c != "time"]
+    w = Window.partitionBy(*partition).orderBy(F.col("time").desc(), *[F.col(c).asc_nulls_last() for c in rest])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
