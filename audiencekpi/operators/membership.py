@@ -240,10 +240,16 @@ def match_query_segments(
     profiles.createOrReplaceTempView("profiles")
     # Segments often share one query (copied rules, twins of both generations); each
     # distinct analysed plan runs once and its rows are tagged with every segment using it.
-    plans: dict[int, tuple[DataFrame, list[int]]] = {}
+    plans: dict[int, tuple[int, DataFrame, list[int]]] = {}
+    by_text: dict[str, int | None] = {}
     for r in rules:
         if r.kind != "query" or r.ps_id is None:
             continue
+        if r.sql in by_text:
+            if by_text[r.sql] is not None:
+                plans[by_text[r.sql]][2].append(r.index)
+            continue
+        by_text[r.sql] = None
         try:
             result = spark.sql(r.sql)
             if key not in result.columns:
@@ -252,16 +258,18 @@ def match_query_segments(
             log.warning("skipping segment query that does not run: %s (%s)", r.sql, err)
             continue
         ids = result.select(F.col(key).cast("string").alias(key))
-        found = next((h for h, (df, _) in plans.items() if h == ids.semanticHash() and df.sameSemantics(ids)), None)
+        digest = ids.semanticHash()
+        found = next((pid for pid, (h, df, _) in plans.items() if h == digest and df.sameSemantics(ids)), None)
         if found is None:
-            plans[ids.semanticHash()] = (ids, [r.index])
-        else:
-            plans[found][1].append(r.index)
+            found = len(plans)
+            plans[found] = (digest, ids, [])
+        plans[found][2].append(r.index)
+        by_text[r.sql] = found
     if not plans:
         return profiles.select(key, second_key, F.array().cast("array<int>").alias(SEGMENTS)).where(F.lit(False))
     pieces = [
         ids.where(F.col(key).isNotNull()).distinct().select(key, F.explode(F.array(*[F.lit(i) for i in idx])).alias(INDEX))
-        for ids, idx in plans.values()
+        for _, ids, idx in plans.values()
     ]
     stacked = pieces[0]
     for p in pieces[1:]:

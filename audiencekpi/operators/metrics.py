@@ -61,12 +61,19 @@ def filter_time_range(df: DataFrame, time_col: str, start: str, end: str | None
     return df if test is None else df.where(test)
 
 
-def _value(df: DataFrame, m: Metric) -> Column:
+def _value(df: DataFrame, m: Metric, data_type: T.DataType | None = None) -> Column:
     expr = F.expr(m.value)
-    data_type = df.select(expr.alias("v")).schema[0].dataType
+    if data_type is None:
+        data_type = df.select(expr.alias("v")).schema[0].dataType
     return as_exact_number(expr, data_type)
 
 
+def _value_types(df: DataFrame, metrics: list[Metric]) -> dict[str, T.DataType]:
+    """Types of the metrics' value expressions on ``df``, found in one analysis."""
+    schema = df.select(*[F.expr(m.value).alias(f"v{i}") for i, m in enumerate(metrics)]).schema
+    return {m.name: schema[i].dataType for i, m in enumerate(metrics)}
+
+
 def qualifying_rows(df: DataFrame, metrics: list[Metric], window: TimeWindow | None, as_of) -> DataFrame:
     """Keyed rows in the window that pass at least one metric's filter (the OR is pushed down)."""
     m0 = metrics[0]
@@ -86,12 +93,13 @@ def qualifying_rows(df: DataFrame, metrics: list[Metric], window: TimeWindow | N
 def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric], key: str) -> DataFrame:
     """Rows as ``key`` plus a flag and a value column for every metric (null for other sources)."""
     mine = {m.name for m in metrics}
+    types = _value_types(df, metrics)
     cols = [F.col(metrics[0].join_key).alias(key)]
     for m in all_metrics:
         if m.name in mine:
             passes = F.lit(True) if m.predicate is None else F.coalesce(F.expr(m.predicate), F.lit(False))
             cols.append(passes.alias(_hit(m)))
-            cols.append(F.when(passes, _value(df, m)).alias(m.name))
+            cols.append(F.when(passes, _value(df, m, types[m.name])).alias(m.name))
         else:
             cols.append(F.lit(None).cast("boolean").alias(_hit(m)))
             cols.append(F.lit(None).cast(EXACT).alias(m.name))
@@ -256,6 +264,7 @@ def metric_input_counts(
     parts = []
     for source, group in by_source.items():
         df = sources[source]
+        types = _value_types(df, group)
         aggs = [F.count(F.lit(1)).alias("rows_read")]
         entries = []
         for m in group:
@@ -263,7 +272,7 @@ def metric_input_counts(
             w = window_test(df, m.time_col, window, as_of)
             in_win = keyed if w is None else keyed & F.coalesce(w, F.lit(False))
             passes = in_win if m.predicate is None else in_win & F.coalesce(F.expr(m.predicate), F.lit(False))
-            bad = passes & _value(df, m).isNull()
+            bad = passes & _value(df, m, types[m.name]).isNull()
             aggs += [
                 F.count_if(keyed).alias(f"{m.name}__keyed"),
                 F.count_if(in_win).alias(f"{m.name}__win"),
