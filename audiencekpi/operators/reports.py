@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekpi.functions.dates import monday_of
@@ -55,24 +55,43 @@ def population_growth_daily(history: DataFrame) -> DataFrame:
     )
 
 
+def _period_start(grain: str) -> tuple[str, Column]:
+    day = F.to_date("event_date", "yyyy-MM-dd")
+    if grain == "week":
+        return "week_start", F.date_format(monday_of(day), "yyyy-MM-dd")
+    if grain == "month":
+        return "month_start", F.date_format(F.trunc(day, "month"), "yyyy-MM-dd")
+    raise ValueError(f"unknown grain {grain!r}")
+
+
+def _period_last(history: DataFrame, grain: str) -> tuple[str, DataFrame]:
+    name, start = _period_start(grain)
+    daily = dedupe_history_reruns(history).withColumn(name, start)
+    return name, _ordered_last(daily, SEGMENT_KEY + [name])
+
+
 def _weekly_last(history: DataFrame) -> DataFrame:
-    daily = dedupe_history_reruns(history).withColumn(
-        "week_start", F.date_format(monday_of(F.to_date("event_date", "yyyy-MM-dd")), "yyyy-MM-dd")
-    )
-    return _ordered_last(daily, SEGMENT_KEY + ["week_start"])
+    return _period_last(history, "week")[1]
 
 
-def population_growth_weekly(history: DataFrame) -> DataFrame:
-    """Week-to-week population (each week's latest daily row) with absolute and percent change."""
-    weekly = _weekly_last(history).select(*SEGMENT_KEY, "week_start", F.col("segment_population").alias("population"))
-    w = Window.partitionBy(*SEGMENT_KEY).orderBy("week_start")
+def population_growth(history: DataFrame, grain: str = "week") -> DataFrame:
+    """Population per week or month (each period's latest daily row) with absolute and
+    percent change against the segment's previous period with rows."""
+    name, last = _period_last(history, grain)
+    periods = last.select(*SEGMENT_KEY, name, F.col("segment_population").alias("population"))
+    w = Window.partitionBy(*SEGMENT_KEY).orderBy(name)
     prev = F.lag("population").over(w)
     change = F.col("population") - prev
-    return weekly.select(
-        *SEGMENT_KEY, "week_start", "population", change.cast("bigint").alias("change"), _pct(change, prev).alias("pct_change")
+    return periods.select(
+        *SEGMENT_KEY, name, "population", change.cast("bigint").alias("change"), _pct(change, prev).alias("pct_change")
     )
 
 
+def population_growth_weekly(history: DataFrame) -> DataFrame:
+    """Week-to-week population (each week's latest daily row) with absolute and percent change."""
+    return population_growth(history, "week")
+
+
 def _kpi_columns(metrics: Iterable[str]) -> list[str]:
     return [f"{m}_{k}" for m in metrics for k in ("uniques", "total", "average")]
 
@@ -83,9 +102,15 @@ def kpi_trend_daily(history: DataFrame, metrics: Iterable[str] = TREND_METRICS)
     return daily.select(*SEGMENT_KEY, "event_date", "segment_name", *_kpi_columns(metrics))
 
 
+def kpi_trend(history: DataFrame, grain: str = "week", metrics: Iterable[str] = TREND_METRICS) -> DataFrame:
+    """KPI series per segment and week or month from each period's last snapshot (never sums)."""
+    name, last = _period_last(history, grain)
+    return last.select(*SEGMENT_KEY, name, "segment_name", *_kpi_columns(metrics))
+
+
 def kpi_trend_weekly(history: DataFrame, metrics: Iterable[str] = TREND_METRICS) -> DataFrame:
     """Weekly KPI series per segment from each week's last snapshot."""
-    return _weekly_last(history).select(*SEGMENT_KEY, "week_start", "segment_name", *_kpi_columns(metrics))
+    return kpi_trend(history, "week", metrics)
 
 
 def slice_history(

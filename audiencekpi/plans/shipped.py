@@ -411,6 +411,16 @@ def population_growth_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.population_growth_weekly(_history(spark, tables_dir))
 
 
+def population_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-month segment population from each month's last snapshot."""
+    return rep.population_growth(_history(spark, tables_dir), "month")
+
+
+def kpi_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly page-view, spend and email-open KPIs per segment from each month's last snapshot."""
+    return rep.kpi_trend(_history(spark, tables_dir), "month")
+
+
 def kpi_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.kpi_trend_daily(_history(spark, tables_dir))
 

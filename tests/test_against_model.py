@@ -105,3 +105,14 @@ def test_multi_metric_equals_single_metric_jobs(spark, data_root, scale):
         for r in single:
             assert multi[(r.ps_name, r.segment_id, m)] == (r[f"{m}_uniques"], r[f"{m}_total"], r[f"{m}_average"])
         assert sum(1 for k in multi if k[2] == m) == len(single)
+
+
+def test_sketch_uniques_within_bounds(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    exact = {(r.ps_name, r.segment_id, r.metric): r.uniques for r in shipped.multi_metric_kpis(spark, folder).collect()}
+    approx = {(r.ps_name, r.segment_id, r.metric): r.uniques_estimate for r in shipped.approx_multi_metric_uniques(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for k, e in exact.items():
+        a = approx[k]
+        assert abs(a - e) <= max(0.05 * e, 50) if e >= 1000 else abs(a - e) <= 50
+        assert abs(a - e) <= 0.15 * e

@@ -88,3 +88,11 @@ def test_pct_change_rounds_ties_up(spark):
                               "event_date string, ps_name string, segment_id string, segment_name string, segment_query string, time bigint, segment_population bigint")
     got = [r.pct_change for r in rep.population_growth_daily(h).orderBy("event_date").collect()]
     assert got == [None, 0.15]
+
+
+def test_monthly_growth_takes_each_months_last_day(spark):
+    rows = [("2026-10-30", 100), ("2026-10-31", 110), ("2026-11-02", 121), ("2026-12-05", 0), ("2027-01-01", 5)]
+    h = spark.createDataFrame([(d, "P", "S", "S", "q", i, p) for i, (d, p) in enumerate(rows)],
+                              "event_date string, ps_name string, segment_id string, segment_name string, segment_query string, time bigint, segment_population bigint")
+    got = [(r.month_start, r.population, r.change, r.pct_change) for r in rep.population_growth(h, "month").orderBy("month_start").collect()]
+    assert got == [("2026-10-01", 110, None, None), ("2026-11-01", 121, 11, 10.0), ("2026-12-01", 0, -121, -100.0), ("2027-01-01", 5, 5, None)]
