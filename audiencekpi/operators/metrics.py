@@ -209,7 +209,9 @@ def metric_long(wide: DataFrame, metrics: Iterable[Metric], uniques_type: str =
         for m in metrics
     ])
     long = wide.select("ps_name", "segment_id", "segment_name", F.inline(entries))
-    return long.where(F.col("uniques").isNotNull())
+    return long.where(F.col("uniques").isNotNull()).select(
+        "ps_name", "segment_id", "metric", "segment_name", "uniques", "total", "average"
+    )
 
 
 def single_metric_kpis(wide: DataFrame, metric: Metric) -> DataFrame:

@@ -144,10 +144,11 @@ class TimeWindow:
 
     @classmethod
     def from_config(cls, filters: Mapping) -> "TimeWindow":
-        """Choose the window as a daily run does: off, a look-back interval, or a fixed range."""
+        """Choose the window as a daily run does: off (``apply_time_filter: no``), a look-back
+        interval (a ``time_filter_type`` naming an interval), or else a fixed range."""
         if str(filters.get("apply_time_filter", "yes")).strip().lower() == "no":
             return cls.none()
-        if str(filters.get("time_filter_type", "")).strip().upper() == "TD_INTERVAL":
+        if "INTERVAL" in str(filters.get("time_filter_type", "")).strip().upper():
             return cls.lookback(str(filters.get("lookback_period", "-20M")),
                                 str(filters.get("time_interval_start_date", "now")))
         return cls.between(str(filters.get("time_range_start_date")),

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-import reference_model as model
+import brute_force_model as model
 from audiencekpi.plans import shipped
 
 SCALES = ["sf0.01", "odd"]
