@@ -1,8 +1,9 @@
 """Where a run keeps its working tables.
 
 Jobs write their working tables under the shared folder the cluster names in
-``spark.checkpoint.dir`` (read from the session). Only when the session names none, as in
-a local test session, is a fresh local folder created and set as the checkpoint folder.
+``spark.checkpoint.dir`` (read from the session). Only a local session without one, as in a
+test, gets a fresh local folder, which is then set as its checkpoint folder; a cluster
+session without one is an error, since a machine-local folder is not shared by executors.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder: jobs keep their tables there")
         root = tempfile.mkdtemp(prefix="audiencekpi-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
