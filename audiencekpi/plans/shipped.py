@@ -491,7 +491,11 @@ def streaming_pageview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_folder(spark, "pageview_stream")
     members = build_members(spark, load_tables(spark, tables_dir), RUN, RunFolders(f"{folder}/members"))
     schema = read_table(spark, tables_dir, "page_views").schema
-    stream = file_stream(spark, tables_dir, schema, file_glob="page_views*.parquet", max_files_per_trigger=1)
+    table = f"{tables_dir.rstrip('/')}/page_views.parquet"
+    if sinks.is_directory(spark, table):  # a table kept as a folder of part files
+        stream = file_stream(spark, table, schema, max_files_per_trigger=1)
+    else:  # a table kept as one file in the folder of tables
+        stream = file_stream(spark, tables_dir, schema, file_glob="page_views.parquet", max_files_per_trigger=1)
     query = start_segment_kpi_stream(
         spark, stream, members.sets, members.segments, len(members.rules),
         metric_by_name("pageviews"), f"{folder}/state", f"{folder}/segment_kpis",

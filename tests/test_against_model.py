@@ -116,3 +116,16 @@ def test_sketch_uniques_within_bounds(spark, data_root):
         a = approx[k]
         assert abs(a - e) <= max(0.05 * e, 50) if e >= 1000 else abs(a - e) <= 50
         assert abs(a - e) <= 0.15 * e
+
+
+def test_streamed_pageviews_equal_all_rows(spark, data_root, con):
+    folder = f"{data_root}/sf0.01"
+    selected = model.select_segments(model.build_catalog(con, folder))
+    members = model.membership(con, folder, selected)
+    expected = model.kpis(con, folder, members, "page_views", "1", "count", None, None, None)
+    got = {(r.ps_name, r.segment_id): (r.pageviews_uniques, r.pageviews_total, r.pageviews_average)
+           for r in shipped.streaming_pageview_kpis(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for k, (u, t, a) in got.items():
+        eu, et, ea = expected[k]
+        assert u == eu and _close(t, _round2(et)) and _close(a, _round2(ea)), k
