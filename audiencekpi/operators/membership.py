@@ -6,7 +6,8 @@ of selected rules is collected to the driver; profiles stay distributed.
 
 Predicate rules are evaluated in one pass over the profiles: each profile row gets the
 array of indices of the segments it matches (only its parent's rules are tested), so the
-profile table is scanned once whatever the number of segments, and no shuffle is needed.
+profile table is scanned once for up to 250 rules (once more per further 250), and no
+shuffle is needed.
 This compact form ("member sets", one row per matching profile) is also what the KPI
 joins shuffle, which keeps the largest shuffle at one row per profile rather than one
 row per (segment, profile). The long membership table is a map-only explode of it.
@@ -42,6 +43,8 @@ INDEX = "segment_index"
 
 # Largest segment list joined as a broadcast; the list is collected, so its size is known.
 BROADCAST_SEGMENT_LIMIT = 200_000
+# Predicate rules evaluated in one pass over the profiles.
+RULES_PER_SCAN = 250
 
 
 def segment_dimension(selected: DataFrame) -> DataFrame:
@@ -197,27 +200,40 @@ def match_predicate_segments(
     key: str = "canonical_id",
     second_key: str = "cdp_customer_id",
     parent_col: str = "parent_id",
+    rules_per_scan: int = RULES_PER_SCAN,
 ) -> DataFrame:
     """Member sets of the predicate rules: ``key, second_key, segments`` (array of segment indices).
 
-    One row per profile that matches at least one rule of its parent. A null or false
-    predicate excludes the profile.
+    A profile row tests only its own parent's rules (a CASE on the parent id) and keeps the
+    indices of those whose predicate is true; a null or false predicate excludes it. Up to
+    ``rules_per_scan`` rules are evaluated in one pass over the profiles; a larger rule set
+    is split into chunks, one pass each (filtered to the chunk's parents), because one huge
+    expression no longer compiles to efficient code. A profile may therefore have one row
+    per chunk, each (segment, profile) pair still occurring once.
     """
-    by_parent: dict[str, list[SegmentRule]] = {}
-    for r in valid_predicates(profiles, rules):
-        by_parent.setdefault(r.ps_id, []).append(r)
+    valid = sorted(valid_predicates(profiles, rules), key=lambda r: (r.ps_id, r.index))
     empty = F.array().cast("array<int>")
-    if not by_parent:
+    if not valid:
         return profiles.select(key, second_key, empty.alias(SEGMENTS)).where(F.lit(False))
-    choose = None
-    for parent, group in sorted(by_parent.items()):
-        hits = F.array_compact(F.array(*[F.when(F.expr(r.sql), F.lit(r.index)) for r in group]))
-        test = F.col(parent_col) == F.lit(parent)
-        choose = F.when(test, hits) if choose is None else choose.when(test, hits)
-    matched = profiles.where(F.col(parent_col).isin(*sorted(by_parent))).select(
-        F.col(key), F.col(second_key), choose.otherwise(empty).alias(SEGMENTS)
-    )
-    return matched.where(F.size(SEGMENTS) > 0)
+    passes = []
+    for start in range(0, len(valid), rules_per_scan):
+        chunk = valid[start:start + rules_per_scan]
+        by_parent: dict[str, list[SegmentRule]] = {}
+        for r in chunk:
+            by_parent.setdefault(r.ps_id, []).append(r)
+        choose = None
+        for parent, group in by_parent.items():
+            hits = F.array_compact(F.array(*[F.when(F.expr(r.sql), F.lit(r.index)) for r in group]))
+            test = F.col(parent_col) == F.lit(parent)
+            choose = F.when(test, hits) if choose is None else choose.when(test, hits)
+        matched = profiles.where(F.col(parent_col).isin(*by_parent)).select(
+            F.col(key), F.col(second_key), choose.otherwise(empty).alias(SEGMENTS)
+        )
+        passes.append(matched.where(F.size(SEGMENTS) > 0))
+    sets = passes[0]
+    for p in passes[1:]:
+        sets = sets.unionByName(p)
+    return sets
 
 
 def match_query_segments(

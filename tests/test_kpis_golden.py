@@ -88,3 +88,26 @@ def test_quarantine_reasons(spark):
     clean, bad = met.split_order_values(df)
     assert sorted((r.order_id, r.reason) for r in bad.collect()) == [(2, "null"), (3, "not_numeric"), (3, "not_numeric")]
     assert clean.count() == 2
+
+
+def test_rule_chunks_give_the_same_members(spark):
+    from audiencekpi.operators import membership as mem
+
+    profiles = spark.createDataFrame(
+        [(f"c{i}", None, "P1" if i % 3 else "P2", i % 50) for i in range(300)],
+        "canonical_id string, cdp_customer_id string, parent_id string, age int",
+    )
+    rules = [mem.SegmentRule(i, "P1" if i % 2 else "P2", "n", 1, 0, "F", str(i), "S", 1, None, "predicate", f"age >= {i}")
+             for i in range(40)]
+    whole = mem.match_predicate_segments(profiles, rules)
+    split = mem.match_predicate_segments(profiles, rules, rules_per_scan=7)
+    def pairs(df):
+        return sorted((r.canonical_id, s) for r in df.collect() for s in r.segments)
+
+    assert pairs(whole) == pairs(split)
+    assert len(pairs(split)) == len(set(pairs(split)))
+    expected = sorted(
+        (f"c{i}", r.index) for i in range(300) for r in rules
+        if r.ps_id == ("P1" if i % 3 else "P2") and i % 50 >= r.index
+    )
+    assert pairs(whole) == expected
