@@ -123,7 +123,12 @@ def build_members(
 
 
 def wide_kpis(tables: Mapping[str, DataFrame], members: Members, config: RunConfig, approx_rsd: float | None = None) -> DataFrame:
-    """All configured metrics per selected segment (segments without activity included, with nulls)."""
+    """All configured metrics per selected segment (segments without activity included, with nulls).
+
+    Uniques are exact unless ``approx_rsd`` (or the config's ``approx_uniques_rsd``) asks for
+    HyperLogLog++ estimates.
+    """
+    approx_rsd = approx_rsd if approx_rsd is not None else config.approx_uniques_rsd
     per_profile = met.profile_metrics(tables, config.metrics, config.window, config.as_of)
     per_segment = met.segment_metrics(
         members.sets, per_profile, config.metrics, members.segments, len(members.rules), approx_rsd=approx_rsd

@@ -222,6 +222,8 @@ class RunConfig:
     window: TimeWindow = TimeWindow.lookback("-20M")
     filters: SegmentFilters = SegmentFilters()
     folder_depth: int = 10
+    # Relative standard deviation of sketch-based uniques; None counts them exactly.
+    approx_uniques_rsd: float | None = None
 
     def with_(self, **changes) -> "RunConfig":
         return replace(self, **changes)
