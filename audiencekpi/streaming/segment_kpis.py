@@ -8,6 +8,11 @@ same rows: its increment is rewritten, never appended twice. The per-segment tab
 then recomputed from all increments (per profile first, then per segment), exactly as the
 batch KPI job computes it, and written over the previous version.
 
+Every ``compact_every`` batches the increments are folded into a base of per-profile totals,
+``<state>/base/upto=<id>``; later refreshes read the latest base and only the increments
+after it, so a refresh does not grow with the length of the stream. A replayed batch
+rewrites the same base from the same rows. Nothing is deleted: folded increments stay.
+
 Late and back-filled rows simply land in a later batch; with no time window every row
 counts, so the final table equals the batch result over the whole input.
 """
@@ -36,6 +41,23 @@ def _increments(batch: DataFrame, metric: Metric, window: TimeWindow | None, as_
     )
 
 
+def _profile_totals(spark: SparkSession, state: str, metric: Metric, upto: int) -> DataFrame:
+    """Per-profile totals over batches ``0..upto``: the latest base plus the increments after it."""
+    combine = ADDITIVE[metric.agg]
+    parts = []
+    since = -1
+    if sinks.path_exists(spark, f"{state}/base"):
+        bases = spark.read.parquet(f"{state}/base").where(F.col("upto") <= upto)
+        latest = bases.agg(F.max("upto")).first()[0]
+        if latest is not None:
+            since = int(latest)
+            parts.append(bases.where(F.col("upto") == since).select("key", "v"))
+    incs = spark.read.parquet(f"{state}/increments").where((F.col("batch_id") > since) & (F.col("batch_id") <= upto))
+    parts.append(incs.select("key", "v"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("key").agg(F.call_function(combine, F.col("v")).cast(EXACT).alias("v"))
+
+
 def refresh_segment_table(
     spark: SparkSession,
     state: str,
@@ -44,13 +66,14 @@ def refresh_segment_table(
     segment_count: int,
     metric: Metric,
     output: str,
+    upto: int,
 ) -> None:
-    """Recompute the per-segment table from all increments written so far."""
-    incs = spark.read.parquet(f"{state}/increments")
-    combine = ADDITIVE[metric.agg]
-    per_profile = incs.groupBy(F.col("key").alias(metric.join_key)).agg(
+    """Recompute the per-segment table from the per-profile totals of batches ``0..upto``."""
+    totals = _profile_totals(spark, state, metric, upto)
+    per_profile = totals.select(
+        F.col("key").alias(metric.join_key),
         F.lit(True).alias(f"{metric.name}__hit"),
-        F.call_function(combine, F.col("v")).cast(EXACT).alias(metric.name),
+        F.col("v").alias(metric.name),
     )
     wide = met.segment_metrics(sets, per_profile, [metric], segments, segment_count, key=metric.join_key)
     sinks.write_overwrite(met.single_metric_kpis(wide, metric), output)
@@ -68,6 +91,7 @@ def start_segment_kpi_stream(
     window: TimeWindow | None = None,
     as_of=None,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the stream over ``rows`` (a streaming DataFrame of the metric's source table).
 
@@ -78,8 +102,12 @@ def start_segment_kpi_stream(
         raise ValueError(f"streaming supports {sorted(ADDITIVE)} aggregates, not {metric.agg!r}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         sinks.write_overwrite(_increments(batch, metric, window, as_of), f"{state}/increments/batch_id={batch_id}")
-        refresh_segment_table(batch.sparkSession, state, sets, segments, segment_count, metric, output)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            base = _profile_totals(session, state, metric, batch_id)
+            sinks.write_overwrite(base, f"{state}/base/upto={batch_id}")
+        refresh_segment_table(session, state, sets, segments, segment_count, metric, output, batch_id)
 
     writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -30,7 +30,7 @@ def test_stream_resumes_and_matches_batch(spark, scratch_dir):
 
     def run():
         stream = file_stream(spark, landing, schema, max_files_per_trigger=1)
-        q = start_segment_kpi_stream(spark, stream.selectExpr("canonical_id", "time"), sets, segs, 2, PAGEVIEWS, state, out)
+        q = start_segment_kpi_stream(spark, stream.selectExpr("canonical_id", "time"), sets, segs, 2, PAGEVIEWS, state, out, compact_every=1)
         q.awaitTermination()
 
     os.makedirs(landing)
@@ -48,3 +48,4 @@ def test_stream_resumes_and_matches_batch(spark, scratch_dir):
     per = met.profile_metrics({"page_views": allrows}, [PAGEVIEWS], None)
     batch = {r.segment_id: (r.pageviews_uniques, r.pageviews_total, r.pageviews_average) for r in met.segment_metrics(sets, per, [PAGEVIEWS], segs, 2).collect()}
     assert got == batch == {"1": (2, 5.0, 2.5), "2": (2, 3.0, 1.5)}
+    assert os.path.isdir(f"{state}/base")  # increments were folded into a base along the way
