@@ -24,7 +24,7 @@ from audiencekpi.session import work_folder
 from audiencekpi.sources import catalog_documents as docs_src
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import read_table
-from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, RunConfig, TimeWindow, metric_by_name
+from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, TimeWindow, metric_by_name
 
 RUN = SHIPPED_RUN
 # The flagship's fixed half-year.

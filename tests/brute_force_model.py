@@ -9,16 +9,11 @@ from __future__ import annotations
 import json
 import re
 
-import duckdb
 
 V4 = ("v4_parents", "v4_folders", "v4_segments")
 V5 = ("v5_parents", "v5_entities")
 
 
-def _load(con, path):
-    return con.sql(f"SELECT * FROM read_parquet('{path}')")
-
-
 def usable_docs(con, folder):
     rows = con.sql(
         f"SELECT kind, scope_id, payload, fetched_at FROM read_parquet('{folder}/catalog_documents.parquet')"

@@ -1,6 +1,5 @@
 """History: rule-change detectors, rerun handling and the day-partitioned append."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from audiencekpi.operators import history as hist
