@@ -56,7 +56,7 @@ def population_growth_daily(history: DataFrame) -> DataFrame:
 
 
 def _period_start(grain: str) -> tuple[str, Column]:
-    day = F.to_date("event_date", "yyyy-MM-dd")
+    day = F.try_to_date(F.col("event_date"), "yyyy-MM-dd")
     if grain == "week":
         return "week_start", F.date_format(monday_of(day), "yyyy-MM-dd")
     if grain == "month":
