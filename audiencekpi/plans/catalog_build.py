@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,51 +11,84 @@ from audiencekpi.operators import catalog as cat
 from audiencekpi.sources import catalog_documents as docs_src
 
 
-@dataclass
 class CatalogParts:
-    """The intermediate tables of a catalog build, exposed for inspection and reports."""
-
-    parents_v4: DataFrame
-    matched_v5: DataFrame
-    twins: DataFrame
-    parents: DataFrame
-    folders_v4: DataFrame
-    folders_v5: DataFrame
-    folders: DataFrame
-    segments_v4: DataFrame
-    segments_v5: DataFrame
-    segments: DataFrame
-    parent_folders: DataFrame
-    joined: DataFrame
-    cleaned: DataFrame
-    catalog: DataFrame
+    """The intermediate tables of a catalog build, for inspection and reports.
+
+    Each part is planned on first use, so a job that needs only the parents never plans
+    the folder walk.
+    """
+
+    def __init__(self, docs: DataFrame, folder_depth: int = docs_src.DEFAULT_FOLDER_DEPTH):
+        self.docs = docs_src.prepare_documents(docs)
+        self.folder_depth = folder_depth
+
+    @cached_property
+    def parents_v4(self) -> DataFrame:
+        return docs_src.flatten_parents_v4(self.docs)
+
+    @cached_property
+    def matched_v5(self) -> DataFrame:
+        return cat.match_v5_parents(self.parents_v4, docs_src.v5_parent_ids(self.docs))
+
+    @cached_property
+    def twins(self) -> DataFrame:
+        return cat.rekey_v5_parents(self.matched_v5)
+
+    @cached_property
+    def parents(self) -> DataFrame:
+        return cat.union_parents(self.parents_v4, self.twins)
+
+    @cached_property
+    def folders_v4(self) -> DataFrame:
+        return docs_src.flatten_folders_v4(self.docs)
+
+    @cached_property
+    def under_roots(self) -> DataFrame:
+        # The walk result is small and feeds both the V5 folders and the V5 segments; keeping
+        # it in memory keeps the plans of everything downstream small.
+        return docs_src.folder_descendants(docs_src.v5_entities(self.docs), self.folder_depth).persist()
+
+    @cached_property
+    def folders_v5(self) -> DataFrame:
+        return docs_src.flatten_folders_v5(self.docs, self.folder_depth, self.under_roots)
+
+    @cached_property
+    def folders(self) -> DataFrame:
+        return cat.union_generations(self.folders_v4, self.folders_v5)
+
+    @cached_property
+    def segments_v4(self) -> DataFrame:
+        return docs_src.flatten_segments_v4(self.docs)
+
+    @cached_property
+    def segments_v5(self) -> DataFrame:
+        return docs_src.flatten_segments_v5(self.docs, self.folder_depth, self.under_roots)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return self.segments_v4.withColumn(cat.SEGMENT_GENERATION, F.lit(0)).unionByName(
+            self.segments_v5.withColumn(cat.SEGMENT_GENERATION, F.lit(1))
+        )
+
+    @cached_property
+    def parent_folders(self) -> DataFrame:
+        return cat.join_parent_folders(self.parents, self.folders)
+
+    @cached_property
+    def joined(self) -> DataFrame:
+        return cat.join_folder_segments(self.parent_folders, self.segments)
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return cat.clean_catalog(self.joined)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return cat.dedupe_catalog(self.cleaned)
 
 
 def catalog_parts(docs: DataFrame, folder_depth: int = docs_src.DEFAULT_FOLDER_DEPTH) -> CatalogParts:
-    docs = docs_src.prepare_documents(docs)
-    parents_v4 = docs_src.flatten_parents_v4(docs)
-    matched = cat.match_v5_parents(parents_v4, docs_src.v5_parent_ids(docs))
-    twins = cat.rekey_v5_parents(matched)
-    parents = cat.union_parents(parents_v4, twins)
-    folders_v4 = docs_src.flatten_folders_v4(docs)
-    # The walk result is small and feeds both the V5 folders and the V5 segments; keeping it
-    # in memory keeps the plans of everything downstream small.
-    under = docs_src.folder_descendants(docs_src.v5_entities(docs), folder_depth).persist()
-    folders_v5 = docs_src.flatten_folders_v5(docs, folder_depth, under)
-    folders = cat.union_generations(folders_v4, folders_v5)
-    segments_v4 = docs_src.flatten_segments_v4(docs)
-    segments_v5 = docs_src.flatten_segments_v5(docs, folder_depth, under)
-    segments = segments_v4.withColumn(cat.SEGMENT_GENERATION, F.lit(0)).unionByName(
-        segments_v5.withColumn(cat.SEGMENT_GENERATION, F.lit(1))
-    )
-    parent_folders = cat.join_parent_folders(parents, folders)
-    joined = cat.join_folder_segments(parent_folders, segments)
-    cleaned = cat.clean_catalog(joined)
-    catalog = cat.dedupe_catalog(cleaned)
-    return CatalogParts(
-        parents_v4, matched, twins, parents, folders_v4, folders_v5, folders,
-        segments_v4, segments_v5, segments, parent_folders, joined, cleaned, catalog,
-    )
+    return CatalogParts(docs, folder_depth)
 
 
 def build_catalog(docs: DataFrame, folder_depth: int = docs_src.DEFAULT_FOLDER_DEPTH) -> DataFrame:
