@@ -92,6 +92,13 @@ def join_folder_segments(parent_folders: DataFrame, segments: DataFrame) -> Data
     return joined.select(CATALOG_COLUMNS + [SEGMENT_GENERATION, "position"])
 
 
+def flag_realtime(segments: DataFrame) -> DataFrame:
+    """``ps_id, segment_id, v5_flag, realtime`` of stacked segment records of both generations
+    (``segment_generation`` 0 for V4, 1 for V5), whose ``realtime`` the flatteners already
+    turned into 0/1."""
+    return segments.select("ps_id", "segment_id", F.col(SEGMENT_GENERATION).cast("int").alias("v5_flag"), "realtime")
+
+
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Rows with a segment only; null segment population and realtime become 0."""
     return (

@@ -91,26 +91,29 @@ def first_run_flags(new: DataFrame) -> DataFrame:
     return new.withColumn("query_change", F.lit(0).cast("int"))
 
 
-def detect_rule_changes(history: DataFrame) -> DataFrame:
+def detect_rule_changes(history: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Each segment's rule text at each run next to its text at the segment's previous run.
 
     One row per distinct ``(ps_name, segment_id, time, segment_query)``. ``last_query`` is
     the text at the latest earlier run (the greatest text when that run holds several);
     ``query_change`` is 0 for a first run or an equal text, else 1. ``prev_time`` is that
-    earlier run's time.
+    earlier run's time. ``by`` names the columns that identify a segment (default
+    ``ps_name, segment_id``; ``["segment_name"]`` follows a segment by its name instead).
     """
-    keyed = history.groupBy(*SEGMENT_KEY, "time", "segment_query").agg(
-        F.max("event_date").alias("event_date"), F.max("segment_name").alias("segment_name")
+    key = list(by or SEGMENT_KEY)
+    extra = [c for c in SEGMENT_KEY + ["segment_name"] if c not in key]
+    keyed = history.groupBy(*key, "time", "segment_query").agg(
+        F.max("event_date").alias("event_date"), *[F.max(c).alias(c) for c in extra]
     )
-    runs = history.groupBy(*SEGMENT_KEY, "time").agg(F.max("segment_query").alias("_run_query"))
-    w = Window.partitionBy(*SEGMENT_KEY).orderBy("time")
+    runs = history.groupBy(*key, "time").agg(F.max("segment_query").alias("_run_query"))
+    w = Window.partitionBy(*key).orderBy("time")
     runs = runs.select(
-        *SEGMENT_KEY,
+        *key,
         "time",
         F.lag("_run_query").over(w).alias("last_query"),
         F.lag("time").over(w).alias("prev_time"),
     )
-    out = keyed.join(runs, SEGMENT_KEY + ["time"], "inner")
+    out = keyed.join(runs, key + ["time"], "inner")
     change = F.when(F.col("last_query").isNull() | (F.col("segment_query") == F.col("last_query")), F.lit(0)).otherwise(F.lit(1))
     return out.select(
         "event_date", "time", *SEGMENT_KEY, "segment_name", "segment_query", "last_query",

@@ -196,6 +196,37 @@ def segment_metrics(
     return per_segment.select(*out).join(tags, INDEX)
 
 
+def multi_metric(
+    sets: DataFrame,
+    sources: Mapping[str, DataFrame],
+    metrics: Iterable[Metric],
+    window: TimeWindow | None,
+    segments: DataFrame,
+    segment_count: int,
+    as_of=None,
+    approx_rsd: float | None = None,
+) -> DataFrame:
+    """All metrics per segment (wide), each source table read once for all its metrics."""
+    metrics = list(metrics)
+    per_profile = profile_metrics(sources, metrics, window, as_of)
+    return segment_metrics(sets, per_profile, metrics, segments, segment_count, approx_rsd=approx_rsd)
+
+
+def segment_kpis(
+    sets: DataFrame,
+    source: DataFrame,
+    metric: Metric,
+    window: TimeWindow | None,
+    segments: DataFrame,
+    segment_count: int,
+    as_of=None,
+) -> DataFrame:
+    """One metric per segment with an active member: ``ps_name, segment_id, segment_name`` and
+    ``<m>_uniques, <m>_total, <m>_average``."""
+    wide = multi_metric(sets, {metric.source: source}, [metric], window, segments, segment_count, as_of)
+    return single_metric_kpis(wide, metric)
+
+
 def metric_long(wide: DataFrame, metrics: Iterable[Metric], uniques_type: str = "bigint") -> DataFrame:
     """One row per segment and metric with an active member: ``metric, uniques, total, average``."""
     metrics = list(metrics)
@@ -240,8 +271,11 @@ def join_member_metric(membership: DataFrame, per_profile: DataFrame, value_col:
     return membership.select("ps_name", "segment_id", key).join(per_profile.select(key, value_col), key, "inner")
 
 
-def segment_uniques(joined: DataFrame, value_col: str, key: str = "canonical_id") -> DataFrame:
-    return joined.groupBy("ps_name", "segment_id").agg(F.count_distinct(key).alias(f"{value_col}_uniques"))
+def segment_uniques(joined: DataFrame, value_col: str, key: str = "canonical_id", approx: bool = False, rsd: float = 0.01) -> DataFrame:
+    """Distinct active members per segment (members whose value is null included); with
+    ``approx`` a HyperLogLog++ estimate of relative standard deviation ``rsd``."""
+    count = F.approx_count_distinct(key, rsd) if approx else F.count_distinct(key)
+    return joined.groupBy("ps_name", "segment_id").agg(count.alias(f"{value_col}_uniques"))
 
 
 def segment_total(joined: DataFrame, value_col: str) -> DataFrame:

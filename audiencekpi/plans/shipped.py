@@ -104,8 +104,7 @@ def flatten_segments_v5(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = catalog_parts(_docs(spark, tables_dir))
-    return parts.segments.select("ps_id", "segment_id", F.col("segment_generation").cast("int").alias("v5_flag"), "realtime")
+    return cat.flag_realtime(catalog_parts(_docs(spark, tables_dir)).segments)
 
 
 def union_generations(spark: SparkSession, tables_dir: str) -> DataFrame:

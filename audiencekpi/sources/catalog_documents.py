@@ -122,6 +122,21 @@ def flatten_parents_v4(docs: DataFrame) -> DataFrame:
     )
 
 
+def flatten_parents(docs: DataFrame) -> DataFrame:
+    """One row per parent of the V4 parent list (the list every parent appears in)."""
+    return flatten_parents_v4(docs)
+
+
+def realtime_flag_v4(realtime: Column) -> Column:
+    """1 when a V4 segment's real-time value is true, else 0 (null and false give 0)."""
+    return F.when(realtime, F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
+def realtime_flag_v5(entity_type: Column) -> Column:
+    """1 when a V5 entity type starts with ``segment-re`` (case-sensitive), else 0."""
+    return F.when(entity_type.startswith("segment-re"), F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
 def v5_parent_ids(docs: DataFrame) -> DataFrame:
     """Ids in the usable V5 parent list, one column ``ps_id``."""
     rows = usable_documents(docs, "v5_parents").select(
@@ -157,7 +172,7 @@ def flatten_segments_v4(docs: DataFrame) -> DataFrame:
         F.col("s.id").alias("segment_id"),
         F.col("s.name").alias("segment_name"),
         F.col("s.population").alias("segment_population"),
-        F.when(F.col("s.realtime"), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("realtime"),
+        realtime_flag_v4(F.col("s.realtime")).alias("realtime"),
         _rule_json(F.col("s.rule")).alias("rule"),
         F.col("position"),
     )
@@ -272,7 +287,7 @@ def flatten_segments_v5(docs: DataFrame, max_depth: int = DEFAULT_FOLDER_DEPTH,
         F.col("entity_id").alias("segment_id"),
         F.col("name").alias("segment_name"),
         F.col("population").alias("segment_population"),
-        F.when(F.col("entity_type").startswith("segment-re"), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("realtime"),
+        realtime_flag_v5(F.col("entity_type")).alias("realtime"),
         F.col("rule"),
         F.col("position"),
     )

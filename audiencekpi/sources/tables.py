@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Input tables a run reads, by logical name.
@@ -22,3 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in names}
+
+
+def scan_behavior(spark: SparkSession, folder: str, metric) -> DataFrame:
+    """A metric's source table narrowed to what the metric reads: its key, its time column and
+    the columns named in its value and filter expressions (matched as whole words), so the
+    Parquet scan reads only those."""
+    df = read_table(spark, folder, metric.source)
+    text = " ".join([metric.value, metric.predicate or ""])
+    named = {c for c in df.columns if re.search(rf"(?<![A-Za-z0-9_]){re.escape(c)}(?![A-Za-z0-9_])", text, re.IGNORECASE)}
+    keep = [c for c in df.columns if c in (metric.join_key, metric.time_col) or c in named]
+    return df.select(*keep)

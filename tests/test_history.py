@@ -95,3 +95,12 @@ def test_monthly_growth_takes_each_months_last_day(spark):
                               "event_date string, ps_name string, segment_id string, segment_name string, segment_query string, time bigint, segment_population bigint")
     got = [(r.month_start, r.population, r.change, r.pct_change) for r in rep.population_growth(h, "month").orderBy("month_start").collect()]
     assert got == [("2026-10-01", 110, None, None), ("2026-11-01", 121, 11, 10.0), ("2026-12-01", 0, -121, -100.0), ("2027-01-01", 5, 5, None)]
+
+
+def test_detect_by_name_follows_a_renamed_id(spark):
+    rows = [("2026-12-01", "P", "1", "Seg", "q1", T1), ("2026-12-02", "P", "2", "Seg", "q1", T1 + DAY), ("2026-12-03", "P", "2", "Seg", "q2", T1 + 2 * DAY)]
+    h = spark.createDataFrame(rows, "event_date string, ps_name string, segment_id string, segment_name string, segment_query string, time bigint")
+    by_name = {r.time: r.query_change for r in hist.detect_rule_changes(h, by=["segment_name"]).collect()}
+    by_id = {r.time: r.query_change for r in hist.detect_rule_changes(h).collect()}
+    assert by_name == {T1: 0, T1 + DAY: 0, T1 + 2 * DAY: 1}
+    assert by_id == {T1: 0, T1 + DAY: 0, T1 + 2 * DAY: 1}

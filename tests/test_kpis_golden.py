@@ -111,3 +111,21 @@ def test_rule_chunks_give_the_same_members(spark):
         if r.ps_id == ("P1" if i % 3 else "P2") and i % 50 >= r.index
     )
     assert pairs(whole) == expected
+
+
+def test_segment_kpis_operator_and_multi_metric(setup):
+    segs, sets, tx = setup
+    m = Metric("spend", "transactions", "sum", "order_value")
+    one = {r.segment_id: (r.spend_uniques, r.spend_total, r.spend_average) for r in met.segment_kpis(sets, tx, m, JANUARY, segs, 3).collect()}
+    assert one == {"11": (2, 30.5, 30.5), "14": (3, 37.75, 18.88)}
+    wide = met.multi_metric(sets, {"transactions": tx}, [m], JANUARY, segs, 3)
+    assert {r.segment_id for r in wide.where("spend_uniques IS NOT NULL").collect()} == {"11", "14"}
+
+
+def test_scan_behavior_reads_only_what_the_metric_needs(spark, data_root):
+    from audiencekpi.sources.tables import scan_behavior
+    from audiencekpi.specs import metric_by_name
+
+    assert scan_behavior(spark, f"{data_root}/sf0.001", metric_by_name("ad_clicks")).columns == ["canonical_id", "time", "page_url"]
+    assert scan_behavior(spark, f"{data_root}/sf0.001", metric_by_name("spend")).columns == ["canonical_id", "time", "order_value"]
+    assert scan_behavior(spark, f"{data_root}/sf0.001", metric_by_name("email_sends")).columns == ["canonical_id", "time", "event_type"]
