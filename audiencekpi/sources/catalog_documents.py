@@ -86,10 +86,10 @@ def prepare_documents(docs: DataFrame) -> DataFrame:
 def usable_documents(docs: DataFrame, kind: str | None = None) -> DataFrame:
     """Usable documents (of one kind); ``docs`` may be raw or already prepared."""
     classified = docs if "problem" in docs.columns else classify_documents(docs)
-    usable = classified.where(F.col("problem").isNull()).drop("problem")
+    test = F.col("problem").isNull()
     if kind is not None:
-        usable = usable.where(F.col("kind") == kind)
-    return usable
+        test = test & (F.col("kind") == kind)
+    return classified.where(test).drop("problem")
 
 
 def quarantined_documents(docs: DataFrame) -> DataFrame:
