@@ -8,6 +8,7 @@ documents, or the metadata columns alone, without reading the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -23,11 +24,24 @@ from audiencekpi.llm.texts import id_type, shared, slices, with_columns
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 #: Words whose ids a task remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 400_000
+
+
+_CLOSING_SIGN = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
+
+
+def folded(text: bytes) -> bytes:
+    """The text with fewer distinct words and the same ids: small letters, which the tokenizer makes anyway,
+    and a space before a closing comma or full stop, where it separates words anyway. Texts that may hold
+    combining marks or special tokens keep their capitals, which matter there."""
+    if b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
+        text = text.lower()
+    return _CLOSING_SIGN.sub(rb" \1", text)
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose words never cross white space, each distinct word once."""
+    """Encodes texts with a tokenizer that lower-cases and whose words never cross white space, each distinct
+    word once."""
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,7 +52,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; null and empty texts have none."""
-        words = [text.split() if text else [] for text in texts]
+        words = [folded(text).split() if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list({word for text in words for word in text if word not in self.known})
@@ -65,7 +79,7 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: in
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int, id_col: str = "doc_id") -> None:
     """Encode whole texts, end each document with end_id and write files in ascending id order to path.
 
-    The tokenizer must drop white space and never join words across it. Null and empty texts are their end
+    The tokenizer must lower-case, drop white space and take letters and signs for separate words. Null and empty texts are their end
     id alone; null document ids come first; rows that repeat an id stand next to each other.
     """
     with open(tokenizer_file, "rb") as file:
