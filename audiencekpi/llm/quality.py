@@ -71,12 +71,12 @@ def word_stems(word: bytes) -> tuple[bytes, ...]:
 
 
 def feature(stem: bytes, times: int) -> int:
-    return crc32(b"%d %s" % (times, stem))
+    return crc32(stem) << 4 | times
 
 
 def steps(text: bytes, words: list[bytes], distinct: int) -> list[int]:
     """Features of the measures, in steps of an eighth."""
-    return [feature(name.encode(), -1 - at) for name, value in measures(text, words, distinct).items() for at in range(int(value * 8 + 0.5))]
+    return [feature(name.encode() + b"=", at) for name, value in measures(text, words, distinct).items() for at in range(1, int(value * 8 + 0.5) + 1)]
 
 
 def features(text: bytes | None) -> list[int]:
@@ -142,7 +142,7 @@ def train_scorer(rows: list[tuple[np.ndarray, float]], passes: int = 300) -> tup
     p = np.array([p for _, p in rows])
     if p.sum() < 1 or (1 - p).sum() < 1:
         return {}, -1.0
-    flat = np.concatenate([f for f, _ in rows]).astype(np.uint32)
+    flat = np.concatenate([f for f, _ in rows])
     doc = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f, _ in rows])
     names, place = np.unique(flat, return_inverse=True)
     hit, seen = np.bincount(place, p[doc]), np.bincount(place)
@@ -168,6 +168,7 @@ class Scorer:
     def __init__(self, model: dict[str, tuple[dict[int, float], float]]):
         self.intercepts = [model[t][1] for t in TARGETS]
         self.weights = {n: tuple(model[t][0].get(n, 0.0) for t in TARGETS) for t in TARGETS for n in model[t][0]}
+        self.telling = {n >> 4 for n in self.weights}
         self.plain: set[bytes] = set()
 
     def score(self, text: bytes | None) -> list[float]:
@@ -178,7 +179,7 @@ class Scorer:
             self.plain.clear()
         stems: Counter = Counter()
         for word in distinct - self.plain:
-            known = [stem for stem in word_stems(word) if any(feature(stem, n) in self.weights for n in range(1, 5))]
+            known = [stem for stem in word_stems(word) if crc32(stem) in self.telling]
             if known:
                 stems.update(known)
             else:
@@ -229,7 +230,7 @@ def train(docs: DataFrame, labels: DataFrame | None = None, *, id_col: str = "do
         reliability[t] = estimate_reliability(totals, given=labels is not None)
     chosen = voted.where("labelled").dropDuplicates(["row_key"]).orderBy(F.xxhash64("row_key")).limit(TRAINING_DOCUMENTS).select("row_key", *TARGETS)
     texts = docs.select(row_key(id_col, "text").alias("row_key"), "text").join(F.broadcast(chosen), "row_key")
-    sample = texts.mapInArrow(_features, "row_key long, junk string, toxic string, features array<long>, sketch array<long>").orderBy("row_key").toArrow()
+    sample = texts.mapInArrow(_features, "row_key long, junk string, toxic string, features array<long>, sketch array<long>").toArrow().sort_by("row_key")
     seen: set[int] = set()
     first = []  # one of each group of copies, whose words would else look telling together
     for at, marks in enumerate(sample.column("sketch").to_pylist()):
