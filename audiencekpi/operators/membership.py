@@ -167,6 +167,7 @@ def sized_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_SEGMENT_LIM
 def _predicate_ok(profiles: DataFrame, sql: str) -> bool:
     try:
         data_type = profiles.select(F.expr(sql).alias("p")).schema[0].dataType
+        profiles.where(F.expr(sql).isNotNull())  # an aggregate can be selected, but cannot filter rows
     except Exception as err:  # a rule that does not analyse is skipped, not fatal
         log.warning("skipping segment rule that does not analyse: %s (%s)", sql, err)
         return False
@@ -186,7 +187,9 @@ def valid_predicates(profiles: DataFrame, rules: list[SegmentRule]) -> list[Segm
     if not preds:
         return []
     try:
-        schema = profiles.select(*[F.expr(r.sql).alias(f"p{i}") for i, r in enumerate(preds)]).schema
+        tests = [F.expr(r.sql) for r in preds]
+        schema = profiles.select(*[t.alias(f"p{i}") for i, t in enumerate(tests)]).schema
+        profiles.where(F.size(F.array(*[t.isNotNull() for t in tests])) > 0)
         if all(isinstance(f.dataType, T.BooleanType) for f in schema.fields):
             return preds
     except Exception:  # at least one rule is bad; find it below
@@ -251,9 +254,11 @@ def match_query_segments(
     The queries see the tables under their own names (``profiles``, ``transactions``, ...).
     All results are stacked and matched to the profiles in one join.
     """
-    for name, df in tables.items():
+    sources = {**tables, "profiles": profiles}
+    own_views = {v.name for v in spark.catalog.listTables() if v.isTemporary}
+    replaced = {name: spark.table(name) for name in sources if name in own_views}
+    for name, df in sources.items():
         df.createOrReplaceTempView(name)
-    profiles.createOrReplaceTempView("profiles")
     # Segments often share one query (copied rules, twins of both generations); each
     # distinct analysed plan runs once and its rows are tagged with every segment using it.
     plans: dict[int, tuple[int, DataFrame, list[int]]] = {}
@@ -267,7 +272,8 @@ def match_query_segments(
             continue
         by_text[r.sql] = None
         try:
-            result = spark.sql(r.sql)
+            # As a subquery only a query parses; a command such as DROP is an error and never runs.
+            result = spark.sql(f"SELECT * FROM (\n{r.sql.strip().rstrip(';')}\n) AS rule")
             if key not in result.columns:
                 raise ValueError(f"query returns no {key} column")
         except Exception as err:  # a rule that does not analyse is skipped, not fatal
@@ -281,6 +287,11 @@ def match_query_segments(
             plans[found] = (digest, ids, [])
         plans[found][2].append(r.index)
         by_text[r.sql] = found
+    for name in sources:  # the plans are resolved; the caller gets its own views back
+        if name in replaced:
+            replaced[name].createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
     if not plans:
         return profiles.select(key, second_key, F.array().cast("array<int>").alias(SEGMENTS)).where(F.lit(False))
     pieces = [

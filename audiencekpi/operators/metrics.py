@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencekpi.functions.dates import epoch_to_date_text, in_window
-from audiencekpi.functions.numbers import EXACT, as_exact_number, is_plain_number, round_kpi
+from audiencekpi.functions.numbers import EXACT, as_exact_number, as_number, is_plain_number, round_kpi
 from audiencekpi.operators.membership import INDEX, SEGMENTS, sized_broadcast
 from audiencekpi.specs import Metric, TimeWindow
 
@@ -146,8 +146,15 @@ def profile_metrics(
 
 def profile_metric(df: DataFrame, metric: Metric, window: TimeWindow | None = None, as_of=None) -> DataFrame:
     """One metric per profile: ``join_key`` and the metric value (unrounded double), active profiles only."""
-    per = profile_metrics({metric.source: df}, [metric], window, as_of, key=metric.join_key)
-    return per.select(metric.join_key, F.col(metric.name).cast("double").alias(metric.name))
+    rows = qualifying_rows(df, [metric], window, as_of)
+    data_type = _value_types(df, [metric])[metric.name]
+    exact = _value(df, metric, data_type)
+    plain = as_number(F.expr(metric.value), data_type)
+    # Decimals keep sums free of binary noise; values they cannot hold are summed as doubles.
+    rows = rows.select(metric.join_key, exact.alias("exact"), plain.alias("plain"), exact.cast("double").eqNullSafe(plain).alias("fits"))
+    aggregates = [F.call_function(metric.agg, F.col(c)).cast("double").alias(c) for c in ("exact", "plain")]
+    per = rows.groupBy(metric.join_key).agg(*aggregates, F.bool_and("fits").alias("fits"))
+    return per.select(metric.join_key, F.when(F.col("fits"), F.coalesce("exact", "plain")).otherwise(F.col("plain")).alias(metric.name))
 
 
 def segment_metrics(

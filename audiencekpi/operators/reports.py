@@ -38,9 +38,7 @@ def _pct(change, before):
 
 def population_growth_daily(history: DataFrame) -> DataFrame:
     """Day-to-day population with the previous day it is compared with, absolute and percent change."""
-    daily = dedupe_history_reruns(history).groupBy(*SEGMENT_KEY, "event_date").agg(
-        F.max_by("segment_population", "time").alias("population")
-    )
+    daily = _ordered_last(dedupe_history_reruns(history), [*SEGMENT_KEY, "event_date"]).withColumnRenamed("segment_population", "population")
     w = Window.partitionBy(*SEGMENT_KEY).orderBy("event_date")
     prev = F.lag("population").over(w)
     out = daily.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencekpi.operators import catalog as cat
+from audiencekpi.session import written_once
 from audiencekpi.sources import catalog_documents as docs_src
 
 
@@ -44,9 +45,9 @@ class CatalogParts:
 
     @cached_property
     def under_roots(self) -> DataFrame:
-        # The walk result is small and feeds both the V5 folders and the V5 segments; keeping
-        # it in memory keeps the plans of everything downstream small.
-        return docs_src.folder_descendants(docs_src.v5_entities(self.docs), self.folder_depth).persist()
+        # The walk result is small and feeds both the V5 folders and the V5 segments; reading
+        # it from a table keeps the plans of everything downstream small.
+        return written_once(docs_src.folder_descendants(docs_src.v5_entities(self.docs), self.folder_depth), "catalog-walk")
 
     @cached_property
     def folders_v5(self) -> DataFrame:

@@ -3,15 +3,18 @@
 Each stage writes its table under a run folder and the next stage reads it back, which
 cuts lineage (an executor lost late in the run costs one stage, not the whole plan) and
 lets a stopped run resume: a stage whose table is complete (``_SUCCESS``) is read instead
-of recomputed. Writing the history replaces only the run's day, so a rerun never appends
+of recomputed, as long as the configuration and the input tables are still the same. A
+finished run is never resumed; starting its day again computes everything anew. Writing the history replaces only the run's day, so a rerun never appends
 a second copy.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +62,17 @@ class RunFolders:
         return self.stage("membership")
 
     @property
-    def kpis(self) -> str:
-        return self.stage("segment_kpis")
+    def finished(self) -> str:
+        return self.stage("finished")
+
+
+def unfinished_run(spark: SparkSession, tables_dir: str, run_root: str, config: RunConfig) -> RunFolders:
+    """The folders of the day's run that was stopped half-way on this input, or else new ones."""
+    names = (CATALOG_TABLE, PROFILE_TABLE) + BEHAVIOUR_TABLES
+    inputs = [sinks.table_state(spark, f"{tables_dir.rstrip('/')}/{n}.parquet") for n in names]
+    mark = hashlib.sha256(repr((config, inputs)).encode()).hexdigest()[:12]
+    attempts = (RunFolders(f"{run_root.rstrip('/')}/{config.event_date}/{mark}-{n}") for n in count(1))
+    return next(f for f in attempts if not sinks.path_exists(spark, f"{f.finished}/_SUCCESS"))
 
 
 def stage_table(spark: SparkSession, path: str, build, resume: bool = True) -> DataFrame:
@@ -179,11 +191,12 @@ def run_daily(
     """The scheduled end-to-end run for ``config.as_of``.
 
     Stages are kept under ``<run_root>/<event_date>``, so starting the same day again after
-    a stop resumes from the first unfinished stage; the history write replaces the day.
+    a stop resumes from the first unfinished stage; after a finished run, or with changed
+    input or configuration, it starts over. The history write replaces the day.
     With ``export_folder`` the history and catalog are also published, cast for BI use.
     """
     tables = load_tables(spark, tables_dir)
-    folders = RunFolders(f"{run_root.rstrip('/')}/{config.event_date}")
+    folders = unfinished_run(spark, tables_dir, run_root, config)
     day = daily_snapshot(spark, tables, config, history_path, folders, resume=True)
     if export_folder:
         sinks.write_overwrite(
@@ -191,4 +204,5 @@ def run_daily(
             f"{export_folder.rstrip('/')}/kpi_history",
         )
         sinks.write_overwrite(sinks.conform_export(spark.read.parquet(folders.catalog)), f"{export_folder.rstrip('/')}/segment_catalog")
+    sinks.write_overwrite(spark.range(1), folders.finished)
     return day

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/audiencekpi/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several later steps read, under a new working folder, and read it back.
+
+    Unlike a cached plan it belongs to this call alone: the next run reads its input anew.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

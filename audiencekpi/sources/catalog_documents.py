@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiencekpi.session import written_once
 
 V4_KINDS = ("v4_parents", "v4_folders", "v4_segments")
 V5_KINDS = ("v5_parents", "v5_entities")
@@ -54,17 +55,18 @@ def latest_deliveries(docs: DataFrame) -> DataFrame:
 
 def document_problem(kind: Column, payload: Column) -> Column:
     """Why a document is unusable (``not_json``, ``error``, ``wrong_shape``), or null when usable."""
-    parsed = F.try_parse_json(payload)
+    # These functions read the text as it is; building a VARIANT would refuse repeated keys and large documents.
+    is_json = F.get_json_object(payload, "$").isNotNull() | (F.trim(payload, F.lit(" \t\n\r")) == "null")
     is_array = F.json_array_length(payload).isNotNull()
     has_error = F.coalesce(F.array_contains(F.json_object_keys(payload), F.lit("error")), F.lit(False))
-    has_data_array = F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull()
+    has_data_array = F.json_array_length(F.get_json_object(payload, "$.data")).isNotNull()
     shape_ok = (
         F.when(kind.isin(*V4_KINDS), is_array)
         .when(kind.isin(*V5_KINDS), has_data_array)
         .otherwise(F.lit(False))
     )
     return (
-        F.when(parsed.isNull(), F.lit("not_json"))
+        F.when(~F.coalesce(is_json, F.lit(False)), F.lit("not_json"))
         .when(has_error, F.lit("error"))
         .when(~shape_ok, F.lit("wrong_shape"))
     )
@@ -78,9 +80,8 @@ def classify_documents(docs: DataFrame) -> DataFrame:
 
 def prepare_documents(docs: DataFrame) -> DataFrame:
     """Latest deliveries with their ``problem`` column, classified once for all flatteners
-    of one catalog build. The table is small (one row per landed document) and read by
-    every flattener, so it is kept in memory; a lost copy is recomputed from the documents."""
-    return classify_documents(docs).persist()
+    of one catalog build, which each read this small table (one row per landed document)."""
+    return written_once(classify_documents(docs), "catalog-documents")
 
 
 def usable_documents(docs: DataFrame, kind: str | None = None) -> DataFrame:
@@ -255,7 +256,7 @@ def folder_descendants(entities: DataFrame, max_depth: int = DEFAULT_FOLDER_DEPT
     A child of the root has depth 1. Entities whose chain ends at an unknown id, or that
     sit in a loop, never reach the root and are left out.
     """
-    entities = entities.persist()
+    entities = written_once(entities, "catalog-entities")
     walk = _walk_up(entities, max_depth)
     return walk.join(entities, ["root_folder", "entity_id"], "inner").select(
         "root_folder", "entity_id", "entity_type", "depth", "parent_id", "name", "population", "rule", "position", "names"

@@ -25,6 +25,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and modification time of a table; a replaced or extended table differs."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -144,11 +144,16 @@ class TimeWindow:
 
     @classmethod
     def from_config(cls, filters: Mapping) -> "TimeWindow":
-        """Choose the window as a daily run does: off (``apply_time_filter: no``), a look-back
-        interval (a ``time_filter_type`` naming an interval), or else a fixed range."""
+        """The window a configuration asks for: ``time_filter_type`` is ``none``, ``lookback`` or
+        ``range``; ``apply_time_filter: no`` switches it off. Any other type is an error."""
         if str(filters.get("apply_time_filter", "yes")).strip().lower() == "no":
             return cls.none()
-        if "INTERVAL" in str(filters.get("time_filter_type", "")).strip().upper():
+        kind = filters.get("time_filter_type")
+        if kind == "none":
+            return cls.none()
+        if kind not in ("lookback", "range"):
+            raise ValueError(f"time_filter_type must be none, lookback or range, not {kind!r}")
+        if kind == "lookback":
             return cls.lookback(str(filters.get("lookback_period", "-20M")),
                                 str(filters.get("time_interval_start_date", "now")))
         return cls.between(str(filters.get("time_range_start_date")),

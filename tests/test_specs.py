@@ -34,7 +34,7 @@ def test_fixed_range_and_open_end():
 
 def test_window_from_config():
     assert TimeWindow.from_config({"apply_time_filter": "no"}).kind == "none"
-    w = TimeWindow.from_config({"apply_time_filter": "yes", "time_filter_type": "interval", "lookback_period": "-20M", "time_interval_start_date": "now"})
+    w = TimeWindow.from_config({"apply_time_filter": "yes", "time_filter_type": "lookback", "lookback_period": "-20M", "time_interval_start_date": "now"})
     assert w.kind == "lookback" and w.bounds(AS_OF) == (1746082800, 1798786800)
     w = TimeWindow.from_config({"time_filter_type": "range", "time_range_start_date": "2026-01-01", "time_range_end_date": "2026-07-01"})
     assert w.bounds() == (1767225600, 1782864000)
