@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -25,9 +26,12 @@ ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 #: Words whose ids a task remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 400_000
+#: Words of letters encoded as one text.
+GROUPED_WORDS = 500
 
 
-_CLOSING_SIGN = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
+#: A comma or full stop between an ASCII or Latin-1 letter and white space.
+_CLOSING_SIGN = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([,.])(?=\s)")
 
 
 def folded(text: bytes) -> bytes:
@@ -49,15 +53,35 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words. Words of letters alone have one end mark each, so many go as one text, which is
+        cheaper, and are told apart by the marks; a group whose marks do not add up goes word by word."""
+        plain = [word for word in new if word.isalpha()]
+        single = [word for word in new if not word.isalpha()]
+        groups = [plain[at : at + GROUPED_WORDS] for at in range(0, len(plain), GROUPED_WORDS)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<i4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) != len(group):
+                single += group
+                continue
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, ends.tolist()):
+                self.known[word.encode()] = raw[start:end]
+                start = end
+        for word, encoded in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.known[word.encode()] = array("i", encoded.ids).tobytes()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; null and empty texts have none."""
         words = [folded(text).split() if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({word for text in words for word in text if word not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<i4").tobytes()
+        self._learn({word.decode() for text in words for word in text if word not in self.known})
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
