@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiencekpi.llm.texts import shared, slices
+from audiencekpi.llm.texts import shared, slices, staged
 
 #: Splits a text into the words that a byte-level BPE encodes separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +42,7 @@ def length_histogram(docs: DataFrame, rank_file: str, text_col: str = "text") ->
     with open(rank_file, "rb") as file:
         ranks = shared(docs.sparkSession, file.read())
     lengths = docs.select(F.col(text_col).alias("text")).mapInArrow(partial(_lengths, ranks=ranks), "length long")
-    return lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    return staged(lengths.groupBy("length").agg(F.count("*").alias("documents")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
