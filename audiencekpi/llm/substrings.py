@@ -2,14 +2,16 @@
 
 Windows are counted in buckets. Consecutive windows whose smallest word n-gram (the minimiser) is the same
 travel to that n-gram's bucket as one packed string, and sorting a bucket's windows counts them exactly.
-Equal windows have equal minimisers, so a minimiser seen once in the corpus cannot hide a repeat: a first
-pass counts minimisers alone, and only text around repeated ones is sent.
+Equal windows have equal minimisers, so a minimiser seen once in the corpus cannot hide a repeat, and strings
+that all agree repeat as a whole: minimisers and digests of the strings are counted first, and text is sent
+only where different strings share a minimiser.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import md5
 from itertools import groupby
 
 import numpy as np
@@ -25,8 +27,8 @@ from audiencekpi.llm.texts import row_key, shared, slices, staged, with_columns
 
 #: Words of the n-gram by which windows are dealt to buckets.
 MINIMISER_WORDS = 8
-#: Bits of the table of repeated minimisers that each task holds (16 MB). A fuller table sends more text
-#: to the buckets; results do not depend on it.
+#: Bits of a table of minimisers that each task holds (16 MB). A fuller table sends more text to the
+#: buckets; results do not depend on it.
 TABLE_BITS = 27
 BLOCK_BITS = 16
 
@@ -69,34 +71,41 @@ def _bit_block(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": [int(group["slot"].iloc[0]) >> BLOCK_BITS], "bits": [np.packbits(bits).tobytes()]})
 
 
-def _repeated_minimisers(docs: DataFrame, window: int) -> Broadcast:
-    keys = docs.select("text").mapInArrow(partial(_minimisers, window=window), "key long")
-    repeated = keys.groupBy("key").count().where("count > 1")
-    slots = repeated.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot")).distinct()
+def _bit_table(keys: DataFrame) -> Broadcast:
+    """The keys as set bits of a table of fixed size; other keys may share their bits."""
+    slots = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot")).distinct()
     blocks = slots.groupBy(F.shiftright("slot", BLOCK_BITS)).applyInPandas(_bit_block, "block long, bits binary")
     table = np.zeros((1 << TABLE_BITS) // 8, np.uint8).reshape(-1, (1 << BLOCK_BITS) // 8)
     for row in blocks.toLocalIterator():
         table[row.block] = np.frombuffer(row.bits, np.uint8)
-    return shared(docs.sparkSession, table.reshape(-1))
+    return shared(keys.sparkSession, table.reshape(-1))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], window: int, repeated: Broadcast) -> Iterator[pa.RecordBatch]:
-    table = repeated.value
+def _strings(batches: Iterator[pa.RecordBatch], window: int, table: Broadcast, packed: bool) -> Iterator[pa.RecordBatch]:
+    """The packed strings whose minimisers are in the table: their digests and places, or the strings themselves."""
+    bits = table.value
     for batch, texts in slices(batches):
-        rows, firsts, keys, packed = [], [], [], []
+        rows, firsts, lengths, keys, digests, strings = [], [], [], [], [], []
         for at, text in enumerate(texts):
             words = text.split() if text else []
             starts, counts, minimisers = super_kmers(words, window)
             slot = (minimisers.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            for run in np.flatnonzero(table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).tolist():
-                start = int(starts[run])
+            for run in np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).tolist():
+                start, length = int(starts[run]), int(counts[run])
+                string = b" ".join(words[start : start + length + window - 1])
                 rows.append(at)
                 firsts.append(start)
+                lengths.append(length)
                 keys.append(int(minimisers[run]))
-                packed.append(b" ".join(words[start : start + int(counts[run]) + window - 1]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row_key").take(pa.array(rows, pa.int64())), pa.array(firsts, pa.int32()), pa.array(keys, pa.int64()), pa.array(packed, pa.binary())],
-            names=["row_key", "first", "key", "packed"])
+                digests.append(md5(string).digest())
+                if packed:
+                    strings.append(string)
+        columns = {"key": pa.array(keys, pa.int64()), "digest": pa.array(digests, pa.binary())}
+        if packed:
+            columns["packed"] = pa.array(strings, pa.binary())
+        else:
+            columns |= {"row_key": batch.column("row_key").take(pa.array(rows, pa.int64())), "first": pa.array(firsts, pa.int32()), "windows": pa.array(lengths, pa.int32())}
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -105,59 +114,64 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows (key, digest, copies, packed) come sorted by key; gives the repeated windows of each string."""
-    held: dict[str, list] = {"key": [], "digest": [], "repeated": []}
-    schema = pa.schema([("key", pa.int64()), ("digest", pa.binary()), ("repeated", pa.list_(pa.int32()))])
+    """Rows (key, digest, copies, packed) come sorted by key; gives the repeated windows of strings that occur once."""
+    schema = pa.schema([("key", pa.int64()), ("digest", pa.binary()), ("skip", pa.int32()), ("windows", pa.int32())])
+    held: list[tuple] = []
     for key, bucket in groupby(_rows(batches), key=lambda row: row[0]):
         strings = [(digest, copies, packed.split()) for _, digest, copies, packed in bucket]
-        if len(strings) == 1:
-            # A window cannot repeat within one run, so a lone string repeats as a whole or not at all.
-            digest, copies, words = strings[0]
-            found = {0: list(range(len(words) - window + 1))} if copies > 1 else {}
-        else:
-            windows = sorted((b" ".join(words[at : at + window]), which, at) for which, (_, _, words) in enumerate(strings) for at in range(len(words) - window + 1))
-            found = {}
-            for _, same in groupby(windows, key=lambda x: x[0]):
-                places = [(which, at) for _, which, at in same]
-                if len(places) > 1 or strings[places[0][0]][1] > 1:
-                    for which, at in places:
-                        found.setdefault(which, []).append(at)
-        for which, places in found.items():
-            held["key"].append(key)
-            held["digest"].append(strings[which][0])
-            held["repeated"].append(sorted(places))
-        if len(held["key"]) >= 4096:
-            yield pa.RecordBatch.from_pydict(held, schema=schema)
-            held = {name: [] for name in held}
-    yield pa.RecordBatch.from_pydict(held, schema=schema)
+        if len(strings) == 1:  # a window cannot repeat within one run
+            continue
+        windows = sorted((b" ".join(words[at : at + window]), which, at) for which, (_, _, words) in enumerate(strings) for at in range(len(words) - window + 1))
+        found = []
+        for _, same in groupby(windows, key=lambda x: x[0]):
+            places = [(which, at) for _, which, at in same]
+            if len(places) > 1:
+                found += [place for place in places if strings[place[0]][1] == 1]
+        found.sort()
+        start = 0
+        for end in range(1, len(found) + 1):
+            if end == len(found) or found[end] != (found[end - 1][0], found[end - 1][1] + 1):
+                held.append((key, strings[found[start][0]][0], found[start][1], end - start))
+                start = end
+        if len(held) >= 4096:
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*held), schema)], schema=schema)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*held), schema)], schema=schema)
 
 
 def _remove(batches: Iterator[pa.RecordBatch], window: int, keep_layout: bool) -> Iterator[pa.RecordBatch]:
     for batch, texts in slices(batches):
         n_words, n_removed, kept_texts = [], [], []
-        for text, starts in zip(texts, batch.column("repeated").to_pylist()):
+        for text, starts, lengths in zip(texts, batch.column("starts").to_pylist(), batch.column("lengths").to_pylist()):
             words = text.split() if text else []
             n_words.append(len(words))
             if starts:
                 edge = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edge, np.asarray(starts), 1)
-                np.add.at(edge, np.asarray(starts) + window, -1)
+                np.add.at(edge, np.asarray(starts) + np.asarray(lengths) + window - 1, -1)
                 words = [words[at] for at in np.flatnonzero(np.cumsum(edge[:-1]) == 0).tolist()]
             n_removed.append(n_words[-1] - len(words))
             kept_texts.append(text if keep_layout and not starts else b" ".join(words))
-        yield with_columns(batch, ("text", "repeated"), {
+        yield with_columns(batch, ("text", "starts", "lengths"), {
             "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_text": pa.array(kept_texts, pa.binary()).cast(pa.string())})
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """From (row_key, text) to (row_key, repeated): the first words of windows that also start elsewhere."""
-    table = _repeated_minimisers(texts, window)
-    pieces = texts.mapInArrow(partial(_pieces, window=window, repeated=table), "row_key long, first int, key long, packed binary")
-    pieces = staged(pieces.withColumn("digest", F.unhex(F.md5("packed"))), "super-kmers")
-    strings = pieces.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.first("packed").alias("packed"))
-    counted = strings.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_count_windows, window=window), "key long, digest binary, repeated array<int>")
-    starts = F.transform("repeated", lambda at: at + F.col("first"))
-    return pieces.select("row_key", "first", "key", "digest").join(counted, ["key", "digest"]).groupBy("row_key").agg(F.flatten(F.collect_list(starts)).alias("repeated"))
+    """From (row_key, text) to (row_key, starts, lengths): runs of windows that also start elsewhere."""
+    minimisers = texts.select("text").mapInArrow(partial(_minimisers, window=window), "key long")
+    repeated = _bit_table(minimisers.groupBy("key").count().where("count > 1"))
+    places = texts.mapInArrow(partial(_strings, window=window, table=repeated, packed=False), "key long, digest binary, row_key long, first int, windows int")
+    places = staged(places, "super-kmers")
+    copies = places.groupBy("key", "digest").agg(F.count("*").alias("copies"))
+    contested = _bit_table(copies.groupBy("key").count().where("count > 1"))
+    strings = texts.select("text").mapInArrow(partial(_strings, window=window, table=contested, packed=True), "key long, digest binary, packed binary")
+    strings = strings.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.first("packed").alias("packed"))
+    parts = strings.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_count_windows, window=window), "key long, digest binary, skip int, windows int")
+    whole = copies.where("copies > 1").select("key", "digest", F.lit(0).alias("skip"), F.lit(None).cast("int").alias("windows"))
+    found = places.join(whole.unionByName(parts).withColumnRenamed("windows", "part"), ["key", "digest"])
+    runs = found.select("row_key", F.struct((F.col("first") + F.col("skip")).alias("start"), F.coalesce("part", "windows").alias("length")).alias("run"))
+    return runs.groupBy("row_key").agg(F.collect_list("run").alias("runs")).select("row_key", F.col("runs.start").alias("starts"), F.col("runs.length").alias("lengths"))
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", window: int = 35, keep_layout: bool = False) -> DataFrame:
@@ -171,7 +185,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", window: int = 35,
     others = F.struct(*(c for c in docs.columns if c != "text"))
     texts = docs.select(others.alias("row"), row_key(id_col, "text").alias("row_key"), "text")
     repeats = repeated_windows(texts.select("row_key", "text"), window)
-    found = texts.join(repeats, "row_key", "left").select("row", "text", "repeated")
+    found = texts.join(repeats, "row_key", "left").select("row", "text", "starts", "lengths")
     schema = StructType([found.schema["row"], *StructType.fromDDL("n_words long, n_removed long, kept_text string")])
     return found.mapInArrow(partial(_remove, window=window, keep_layout=keep_layout), schema)
 
