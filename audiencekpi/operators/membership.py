@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,6 +241,28 @@ def match_predicate_segments(
     return sets
 
 
+@contextmanager
+def named_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Let SQL text see the tables under their names; afterwards the caller has its own views back."""
+    own_views = {v.name for v in spark.catalog.listTables() if v.isTemporary}
+    replaced = {name: spark.table(name) for name in tables if name in own_views}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            if name in replaced:
+                replaced[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
+
+
+def query_frame(spark: SparkSession, sql: str) -> DataFrame:
+    """The result of a stored query. As a subquery only a query parses; a command such as DROP is an error and never runs."""
+    return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n) AS rule")
+
+
 def match_query_segments(
     spark: SparkSession,
     profiles: DataFrame,
@@ -255,43 +279,34 @@ def match_query_segments(
     All results are stacked and matched to the profiles in one join.
     """
     sources = {**tables, "profiles": profiles}
-    own_views = {v.name for v in spark.catalog.listTables() if v.isTemporary}
-    replaced = {name: spark.table(name) for name in sources if name in own_views}
-    for name, df in sources.items():
-        df.createOrReplaceTempView(name)
     # Segments often share one query (copied rules, twins of both generations); each
     # distinct analysed plan runs once and its rows are tagged with every segment using it.
     plans: dict[int, tuple[int, DataFrame, list[int]]] = {}
     by_text: dict[str, int | None] = {}
-    for r in rules:
-        if r.kind != "query" or r.ps_id is None:
-            continue
-        if r.sql in by_text:
-            if by_text[r.sql] is not None:
-                plans[by_text[r.sql]][2].append(r.index)
-            continue
-        by_text[r.sql] = None
-        try:
-            # As a subquery only a query parses; a command such as DROP is an error and never runs.
-            result = spark.sql(f"SELECT * FROM (\n{r.sql.strip().rstrip(';')}\n) AS rule")
-            if key not in result.columns:
-                raise ValueError(f"query returns no {key} column")
-        except Exception as err:  # a rule that does not analyse is skipped, not fatal
-            log.warning("skipping segment query that does not run: %s (%s)", r.sql, err)
-            continue
-        ids = result.select(F.col(key).cast("string").alias(key))
-        digest = ids.semanticHash()
-        found = next((pid for pid, (h, df, _) in plans.items() if h == digest and df.sameSemantics(ids)), None)
-        if found is None:
-            found = len(plans)
-            plans[found] = (digest, ids, [])
-        plans[found][2].append(r.index)
-        by_text[r.sql] = found
-    for name in sources:  # the plans are resolved; the caller gets its own views back
-        if name in replaced:
-            replaced[name].createOrReplaceTempView(name)
-        else:
-            spark.catalog.dropTempView(name)
+    with named_tables(spark, sources):
+        for r in rules:
+            if r.kind != "query" or r.ps_id is None:
+                continue
+            if r.sql in by_text:
+                if by_text[r.sql] is not None:
+                    plans[by_text[r.sql]][2].append(r.index)
+                continue
+            by_text[r.sql] = None
+            try:
+                result = query_frame(spark, r.sql)
+                if key not in result.columns:
+                    raise ValueError(f"query returns no {key} column")
+            except Exception as err:  # a rule that does not analyse is skipped, not fatal
+                log.warning("skipping segment query that does not run: %s (%s)", r.sql, err)
+                continue
+            ids = result.select(F.col(key).cast("string").alias(key))
+            digest = ids.semanticHash()
+            found = next((pid for pid, (h, df, _) in plans.items() if h == digest and df.sameSemantics(ids)), None)
+            if found is None:
+                found = len(plans)
+                plans[found] = (digest, ids, [])
+            plans[found][2].append(r.index)
+            by_text[r.sql] = found
     if not plans:
         return profiles.select(key, second_key, F.array().cast("array<int>").alias(SEGMENTS)).where(F.lit(False))
     pieces = [
@@ -303,7 +318,7 @@ def match_query_segments(
         stacked = stacked.unionByName(p)
     parents = [(r.index, r.ps_id) for r in rules if r.kind == "query" and r.ps_id is not None]
     owner = spark.createDataFrame(parents, f"{INDEX} int, {parent_col} string")
-    wanted = stacked.join(F.broadcast(owner), INDEX)
+    wanted = stacked.join(sized_broadcast(owner, len(parents)), INDEX)
     members = profiles.select(key, second_key, parent_col).join(wanted, [key, parent_col], "inner")
     return members.select(key, second_key, F.array(F.col(INDEX)).alias(SEGMENTS))
 

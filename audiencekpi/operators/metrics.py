@@ -26,12 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from audiencekpi.functions.dates import epoch_to_date_text, in_window
+from audiencekpi.functions.dates import epoch_to_date_text, in_window, monday_of
 from audiencekpi.functions.numbers import EXACT, as_exact_number, as_number, is_plain_number, round_kpi
 from audiencekpi.operators.membership import INDEX, SEGMENTS, sized_broadcast
 from audiencekpi.specs import Metric, TimeWindow
 
 
+#: Column of per-profile values and KPIs that are split by week.
+WEEK = "week_start"
+
+
 def _hit(m: Metric) -> str:
     return f"{m.name}__hit"
 
@@ -90,11 +94,13 @@ def qualifying_rows(df: DataFrame, metrics: list[Metric], window: TimeWindow | N
     return df.where(test)
 
 
-def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric], key: str) -> DataFrame:
-    """Rows as ``key`` plus a flag and a value column for every metric (null for other sources)."""
+def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric], key: str, weekly: bool) -> DataFrame:
+    """Rows as ``key`` (and week) plus a flag and a value column for every metric (null for other sources)."""
     mine = {m.name for m in metrics}
     types = _value_types(df, metrics)
     cols = [F.col(metrics[0].join_key).alias(key)]
+    if weekly:
+        cols.append(monday_of(epoch_to_date_text(F.col(metrics[0].time_col)).cast("date")).cast("string").alias(WEEK))
     for m in all_metrics:
         if m.name in mine:
             passes = F.lit(True) if m.predicate is None else F.coalesce(F.expr(m.predicate), F.lit(False))
@@ -112,9 +118,12 @@ def profile_metrics(
     window: TimeWindow | None = None,
     as_of: datetime | str | int | None = None,
     key: str = "canonical_id",
+    weekly: bool = False,
 ) -> DataFrame:
     """Per-profile values of several metrics: ``key``, and per metric ``<m>__hit`` and ``<m>``.
 
+    With ``weekly`` there is one row per profile and week (Monday to Sunday, UTC) of the events.
+
     Each source table is read once for all its metrics; all sources are grouped by profile
     in one aggregation. ``<m>`` (an exact decimal) is null unless the profile is active for
     ``m``. Only profiles active for at least one metric appear.
@@ -126,7 +135,7 @@ def profile_metrics(
     parts = []
     for (source, _, _), group in by_source.items():
         df = sources[source]
-        parts.append(_projected(qualifying_rows(df, group, window, as_of), group, metrics, key))
+        parts.append(_projected(qualifying_rows(df, group, window, as_of), group, metrics, key, weekly))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -134,9 +143,10 @@ def profile_metrics(
     for m in metrics:
         aggs.append(F.max(_hit(m)).alias(_hit(m)))
         aggs.append(F.call_function(m.agg, F.col(m.name)).cast(EXACT).alias(m.name))
-    per_profile = rows.groupBy(key).agg(*aggs)
+    keys = [key, WEEK] if weekly else [key]
+    per_profile = rows.groupBy(*keys).agg(*aggs)
     return per_profile.select(
-        key,
+        *keys,
         *[c for m in metrics for c in (
             F.coalesce(F.col(_hit(m)), F.lit(False)).alias(_hit(m)),
             F.when(F.col(_hit(m)), F.col(m.name)).alias(m.name),
@@ -173,11 +183,12 @@ def segment_metrics(
     partial on the map side, so only one small row per segment and task moves. ``uniques``
     is exact (each (segment, profile) pair occurs once); with ``approx_rsd`` it is a
     HyperLogLog++ estimate instead. A segment with no active member for a metric gets
-    nulls for it.
+    nulls for it. Weekly values give one row per segment and week.
     """
     metrics = list(metrics)
+    weeks = [c for c in per_profile.columns if c == WEEK]
     joined = per_profile.join(sets.select(key, SEGMENTS), key, "inner")
-    cols = [key] + [c for m in metrics for c in (_hit(m), m.name)]
+    cols = [key, *weeks] + [c for m in metrics for c in (_hit(m), m.name)]
     exploded = joined.select(F.explode(SEGMENTS).alias(INDEX), *cols)
     aggs = []
     for m in metrics:
@@ -190,8 +201,8 @@ def segment_metrics(
             F.sum(m.name).alias(f"{m.name}_total"),
             F.avg(m.name).alias(f"{m.name}_average"),
         ]
-    per_segment = exploded.groupBy(INDEX).agg(*aggs)
-    out = [F.col(INDEX)]
+    per_segment = exploded.groupBy(INDEX, *weeks).agg(*aggs)
+    out = [F.col(INDEX), *weeks]
     for m in metrics:
         active = F.col(f"{m.name}_uniques") > 0
         out += [
@@ -246,9 +257,10 @@ def metric_long(wide: DataFrame, metrics: Iterable[Metric], uniques_type: str =
         )
         for m in metrics
     ])
-    long = wide.select("ps_name", "segment_id", "segment_name", F.inline(entries))
+    weeks = [c for c in wide.columns if c == WEEK]
+    long = wide.select("ps_name", "segment_id", "segment_name", *weeks, F.inline(entries))
     return long.where(F.col("uniques").isNotNull()).select(
-        "ps_name", "segment_id", "metric", "segment_name", "uniques", "total", "average"
+        "ps_name", "segment_id", "metric", *weeks, "segment_name", "uniques", "total", "average"
     )
 
 

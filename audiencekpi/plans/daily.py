@@ -24,6 +24,7 @@ from audiencekpi.operators import membership as mem
 from audiencekpi.operators import metrics as met
 from audiencekpi.operators.catalog import select_segments
 from audiencekpi.plans.catalog_build import build_catalog
+from audiencekpi.operators.rule_checks import usable_rules
 from audiencekpi.session import checkpoint_root
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import BEHAVIOUR_TABLES, CATALOG_TABLE, PROFILE_TABLE, read_table
@@ -121,15 +122,22 @@ def build_members(
     segments = mem.rules_frame(spark, rules)
     others = {k: v for k, v in tables.items() if k != CATALOG_TABLE}
 
-    def build_sets() -> DataFrame:
-        return mem.member_sets(spark, profiles, rules, others)
+    def build_sets(usable: list[mem.SegmentRule] = rules) -> DataFrame:
+        return mem.member_sets(spark, profiles, usable, others)
 
     if folders is None:
         sets = build_sets()
         membership = mem.explode_members(sets, segments, len(rules))
     else:
         segments = stage_table(spark, folders.segments, lambda: segments, resume)
-        sets = stage_table(spark, folders.member_sets, build_sets, resume)
+        try:
+            sets = stage_table(spark, folders.member_sets, build_sets, resume)
+        except Exception:  # a rule that fails when it runs is set aside; the others are measured
+            usable = usable_rules(spark, profiles, rules, others)
+            if len(usable) == len(rules):
+                raise
+            log.warning("segments without members, as their rules fail: %s", sorted({r.segment_id for r in rules} - {r.segment_id for r in usable}))
+            sets = stage_table(spark, folders.member_sets, lambda: build_sets(usable), resume)
         membership = stage_table(spark, folders.membership, lambda: mem.explode_members(sets, segments, len(rules)), resume)
     return Members(rules, segments, sets, membership)
 

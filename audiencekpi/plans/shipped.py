@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencekpi.operators import audiences, campaigns, rule_checks
 from audiencekpi.operators import catalog as cat
 from audiencekpi.operators import history as hist
 from audiencekpi.operators import membership as mem
@@ -20,7 +21,7 @@ from audiencekpi.operators import metrics as met
 from audiencekpi.operators import reports as rep
 from audiencekpi.plans.catalog_build import build_catalog, catalog_parts
 from audiencekpi.plans.daily import Members, build_members, load_tables, wide_kpis
-from audiencekpi.session import work_folder
+from audiencekpi.session import work_folder, written_once
 from audiencekpi.sources import catalog_documents as docs_src
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import read_table
@@ -35,6 +36,12 @@ FOLDER_NAME = "RFM"
 AB_SEGMENTS = ("NBA - Offer A", "NBA - Offer B")
 # The drill-down of slice_history.
 SLICE = dict(parent="ml_", folder="rfm|nba", segment="", start="2026-10-01", end="2026-11-01")
+# Relations of the dashboard's data model.
+MODEL_RELATIONS = [
+    *(sinks.Relation(name, "profiles", ("canonical_id",)) for name in ("page_views", "transactions", "email_activity")),
+    sinks.Relation("profiles", "flatten_parents_v4", ("parent_id",), ("ps_id",)),
+    sinks.Relation("kpi_history", "build_segment_catalog", ("segment_id",)),
+]
 # Accuracy of the sketch-based uniques (relative standard deviation).
 SKETCH_RSD = 0.01
 
@@ -208,6 +215,23 @@ def member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mem.member_counts(members.segments.select(mem.DIMENSION_COLUMNS), members.membership)
 
 
+def check_segment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status of every selected segment's rule; usable and rejected rules are also kept apart, by ``usable``."""
+    profiles, selected = read_table(spark, tables_dir, "profiles"), written_once(_selected(spark, tables_dir), "rules_to_check")
+    others = {name: read_table(spark, tables_dir, name) for name in ("transactions", "email_activity")}
+    checked = rule_checks.check_segment_rules(spark, profiles, selected, others)
+    folder = work_folder(spark, "checked_rules")
+    checked.withColumn("usable", F.col("status") == "ok").write.partitionBy("usable").parquet(folder)
+    return spark.read.parquet(folder).drop("usable")
+
+
+def segment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members shared by each two selected segments of one parent."""
+    _, members = _members(spark, tables_dir)
+    names = _selected(spark, tables_dir).groupBy("ps_name", "segment_id").agg(F.min("segment_name").alias("segment_name"))
+    return audiences.segment_overlap(members.sets, members.segments, names)
+
+
 # ---- metrics ------------------------------------------------------------------------
 
 
@@ -283,6 +307,28 @@ def multi_metric_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.metric_long(_wide(spark, tables_dir), RUN.metrics)
 
 
+def weekly_activity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nine shipped metrics per segment and week of the events."""
+    tables, members = _members(spark, tables_dir)
+    per_profile = met.profile_metrics(tables, RUN.metrics, RUN.window, RUN.as_of, weekly=True)
+    wide = met.segment_metrics(members.sets, per_profile, RUN.metrics, members.segments, len(members.rules))
+    return met.metric_long(wide, RUN.metrics).drop("segment_name").select("ps_name", "segment_id", "metric", met.WEEK, "uniques", "total", "average")
+
+
+def campaign_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reach, opens, clicks and credited orders of each email campaign per segment."""
+    tables, members = _members(spark, tables_dir)
+    email, orders = (tables[name].where(met.window_test(tables[name], "time", RUN.window, RUN.as_of)) for name in ("email_activity", "transactions"))
+    return campaigns.campaign_kpis(members.sets, members.segments, len(members.rules), email, orders)
+
+
+def ab_spend_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the two A/B segments differ in spend per member."""
+    tables, members = _members(spark, tables_dir)
+    spend = met.profile_metric(tables["transactions"], metric_by_name("spend"), RUN.window, RUN.as_of)
+    return audiences.ab_test(members.membership, spend, "spend", *AB_SEGMENTS)
+
+
 def approx_multi_metric_uniques(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = met.metric_long(_wide(spark, tables_dir, SKETCH_RSD), RUN.metrics, uniques_type="double")
     return long.select("ps_name", "segment_id", "metric", F.col("uniques").alias("uniques_estimate"))
@@ -476,6 +522,13 @@ def join_export_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.join_relations(tables, "kpi_history", [sinks.Relation("kpi_history", "segment_catalog", ("ps_name", "segment_id"))])
 
 
+def check_model_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unmatched and repeated keys in the relations of the dashboard's data model."""
+    tables = load_tables(spark, tables_dir) | {
+        "kpi_history": _history(spark, tables_dir), "build_segment_catalog": _catalog(spark, tables_dir), "flatten_parents_v4": flatten_parents_v4(spark, tables_dir)}
+    return sinks.check_relations(tables, MODEL_RELATIONS)
+
+
 # ---- streaming ----------------------------------------------------------------------
 
 

@@ -116,11 +116,12 @@ def conform_export(df: DataFrame, overrides: Mapping[str, Iterable[str]] | None
 
 @dataclass(frozen=True)
 class Relation:
-    """A declared join between two exported tables on key columns of the same names."""
+    """A declared join between two exported tables; ``right_keys`` where the right table names its keys otherwise."""
 
     left: str
     right: str
     keys: tuple[str, ...]
+    right_keys: tuple[str, ...] | None = None
 
 
 def join_relations(tables: Mapping[str, DataFrame], base: str, relations: Sequence[Relation]) -> DataFrame:
@@ -132,8 +133,11 @@ def join_relations(tables: Mapping[str, DataFrame], base: str, relations: Sequen
     """
     out = tables[base]
     for rel in relations:
-        right = tables[rel.right]
         keys = list(rel.keys)
+        named = dict(zip(rel.right_keys or rel.keys, keys))
+        right = tables[rel.right]
+        # A right-hand column that has the name of a left-hand key, but is none, gives way to it.
+        right = right.select(*(F.col(c).alias(named.get(c, f"{rel.right}_{c}" if c in keys else c)) for c in right.columns))
         rest = [c for c in right.columns if c not in keys]
         if rest:
             first = F.min_by(F.struct(*rest), F.struct(*rest))
@@ -141,3 +145,26 @@ def join_relations(tables: Mapping[str, DataFrame], base: str, relations: Sequen
         renamed = [F.col(c).alias(f"{rel.right}_{c}" if c in out.columns else c) for c in rest]
         out = out.join(right.select(*keys, *renamed), keys, "left")
     return out
+
+
+def check_relations(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
+    """Per relation on one key: left rows, null, unmatched and repeated keys, and the rows a left join would give.
+
+    Both sides are counted per key first, so a frequent key is one row when the sides meet.
+    """
+    found = None
+    for rel in relations:
+        (left_key,), (right_key,) = rel.keys, rel.right_keys or rel.keys
+        left = tables[rel.left].groupBy(F.col(left_key).alias("key")).agg(F.count("*").alias("n"))
+        right = tables[rel.right].where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("key")).agg(F.count("*").alias("m"))
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+        counts = left.join(right, "key", "full").agg(
+            total(F.col("n")).alias("left_rows"),
+            total(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"),
+            total(F.when(F.col("key").isNotNull() & F.col("m").isNull(), F.col("n"))).alias("unmatched_rows"),
+            F.count_if(F.col("m") > 1).alias("repeated_keys"),
+            total(F.col("n") * F.coalesce("m", F.lit(1))).alias("joined_rows"))
+        names = {"left_table": rel.left, "left_key": left_key, "right_table": rel.right, "right_key": right_key}
+        row = counts.select(*(F.lit(value).alias(name) for name, value in names.items()), *counts.columns)
+        found = row if found is None else found.unionByName(row)
+    return found
