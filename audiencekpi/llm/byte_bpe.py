@@ -123,5 +123,6 @@ class ByteBpe:
 
 def little_endian(ids: Column) -> Column:
     """Token ids as the bytes of unsigned 32-bit integers, lowest byte first."""
-    two = lambda number: F.lpad(F.hex(number), 2, "0")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.concat(*(two(F.shiftright(i, 8 * at).bitwiseAND(255)) for at in range(4)))), ""))
+    byte = lambda number, at: F.shiftright(number, 8 * at).bitwiseAND(255)
+    turned = lambda i: F.shiftleft(byte(i, 0).cast("long"), 24).bitwiseOR(F.shiftleft(byte(i, 1), 16)).bitwiseOR(F.shiftleft(byte(i, 2), 8)).bitwiseOR(byte(i, 3))
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.lpad(F.hex(turned(i)), 8, "0")), ""))
