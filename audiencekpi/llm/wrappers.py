@@ -28,6 +28,10 @@ UNREAD = frozenset("script style noscript template iframe object svg math canvas
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 #: Words of a class, id or role that mark a part of the page around the article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter notice promo promoted related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those in a name without changing what it marks: site-footer, related-posts.
+ASIDE_QUALIFIERS = frozenset("site main box bar block buttons form icons item items links list posts section signup slot unit".split())
+#: Elements that a page's head can hold; any other one ends it.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
 #: A node must say the same on so many pages to count as template.
@@ -40,18 +44,32 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "td": ({"td", "th"}, {"tr", "tabl
 
 
 class Node:
-    """An element that starts a block: tag, names from class, id and role, and its texts and elements in order."""
+    """An element that starts a block: tag, words of class, id and role, which of its names mark an aside, and
+    its texts and elements in order."""
 
-    __slots__ = ("tag", "names", "parts")
+    __slots__ = ("tag", "names", "marks", "parts")
 
-    def __init__(self, tag: str, names: str = ""):
-        self.tag, self.names, self.parts = tag, names, []
+    def __init__(self, tag: str, names: str = "", marks: frozenset[str] = frozenset()):
+        self.tag, self.names, self.marks, self.parts = tag, names, marks, []
 
     @property
     def label(self) -> str:
         return f"{self.tag} {self.names}" if self.names else self.tag
 
 
+@lru_cache(maxsize=4096)
+def _named(attributes: str) -> tuple[str, frozenset[str]]:
+    """The words of class, id and role, and the whole names among them that mark an aside: cookie-notice is
+    one, has-sidebar and entry-header are not."""
+    words, marks = set(), set()
+    for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split():
+        parts = re.findall(r"[a-z]+", name)
+        words.update(parts)
+        if not ASIDE_NAMES.isdisjoint(parts) and all(part in ASIDE_NAMES or part in ASIDE_QUALIFIERS for part in parts):
+            marks.add(name)
+    return " ".join(sorted(words)), frozenset(marks)
+
+
 def parse(page: str) -> Node:
     """A tree of any markup, however broken: unclosed elements end with their parent, stray ends are ignored."""
     root = Node("page")
@@ -65,21 +83,25 @@ def parse(page: str) -> Node:
         at = token.end()
         closing, tag, attributes, text = token.groups()
         if text is not None:
+            if stack[-1].tag == "head" and not text.isspace():
+                stack.pop()
             stack[-1].parts.append(text)
             continue
         if tag is None:
             continue
         tag = tag.lower()
         if closing:
-            if tag == "br" or tag in INLINE:
+            if tag == "br" or (tag in INLINE and stack[-1].tag not in INLINE):
                 continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
                     break
+                if tag in INLINE and stack[depth].tag not in INLINE:
+                    break
             continue
-        names = " ".join(sorted({word for found in _NAMES.findall(attributes) for word in re.findall(r"[a-z]+", "".join(found).lower())})) if attributes else ""
-        if tag in INLINE and not (names and ASIDE_NAMES.intersection(names.split())):
+        names, marks = _named(attributes) if attributes else ("", frozenset())
+        if tag in INLINE and not marks and (tag in VOID or stack[-1].tag not in INLINE):
             if tag == "br":
                 stack[-1].parts.append(" ")
             continue
@@ -87,6 +109,11 @@ def parse(page: str) -> Node:
             stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = stop.end() if stop else end
             continue
+        if tag == "body" or (stack[-1].tag == "head" and tag not in HEAD):
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag == "head":
+                    del stack[depth:]
+                    break
         if tag not in INLINE and stack[-1].tag == "p":
             stack.pop()
         if tag in _ENDS:
@@ -97,7 +124,7 @@ def parse(page: str) -> Node:
                 if stack[depth].tag in ended:
                     del stack[depth:]
                     break
-        node = Node(tag, names)
+        node = Node(tag, names, marks)
         stack[-1].parts.append(node)
         if tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
@@ -107,7 +134,7 @@ def parse(page: str) -> Node:
 def is_aside(node: Node, inside_content: bool) -> bool:
     if node.tag in UNREAD or node.tag in ASIDE or (node.tag == "header" and not inside_content):
         return True
-    return bool(node.names) and node.tag not in ("body", "html", *CONTENT) and not ASIDE_NAMES.isdisjoint(node.names.split())
+    return bool(node.marks) and node.tag not in ("body", "html", *CONTENT) and not (inside_content and node.marks == {"header"})
 
 
 # A wrapper node is [label, pages, text checksum or None if it varies, children]. Neighbours with one label are one node.
@@ -164,24 +191,28 @@ def merge(a: list, b: list) -> list:
 
 
 def extract(page: Node, wrapper: list | None) -> str:
-    """The page's main text: blocks joined by an empty line."""
-    regions = list(_regions(page))
+    """The page's main text: blocks joined by an empty line. Articles inside asides, such as readers' comments,
+    count only where the page has no other text in an article or main element."""
     blocks: list[str] = []
-    if regions:
-        for region in regions:
+    found = False
+    for anywhere in (False, True):
+        for region in _regions(page, anywhere):
+            found = True
             _read(region, None, True, blocks)
-    else:
+        if blocks:
+            break
+    if not found:
         _read(page, wrapper, False, blocks)
     return "\n\n".join(blocks)
 
 
-def _regions(node: Node) -> Iterator[Node]:
+def _regions(node: Node, anywhere: bool) -> Iterator[Node]:
     for part in node.parts:
-        if isinstance(part, Node) and not is_aside(part, False):
-            if part.tag == "article" or (part.tag == "main" and not any(True for _ in _regions(part))):
+        if isinstance(part, Node) and part.tag not in UNREAD and (anywhere or not is_aside(part, False)):
+            if part.tag == "article" or (part.tag == "main" and not any(True for _ in _regions(part, anywhere))):
                 yield part
             else:
-                yield from _regions(part)
+                yield from _regions(part, anywhere)
 
 
 def _read(node: Node, wrapper: list | None, inside_content: bool, blocks: list[str]) -> None:

@@ -54,6 +54,19 @@ def test_main_text_is_the_article_alone(spark):
     assert {(20, ""), (21, ""), (22, "a < b <i> &am")} <= texts
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap">{}</div>',
+    '<body class="page"><div class="has-sidebar">{}</div><div class="sidebar"><article>Teaser</article></div>',
+    '<form id="search"><div class="sidebar">{}</div></form>',
+    "<html><head><meta charset=utf-8><title>T</title><body>{}",
+    "<html><head><link rel=icon href=x><div>{}</div>",
+])
+def test_an_article_is_found_whatever_stands_around_it(page):
+    article = """<article><div class="entry-header"><h1>Headline</h1></div><div class=header>By A</div><a class="share" href=x><span>Share</span> this</a><p>Story
+    <span class="ad">Buy</span> goes on.</p><div class="site-footer">End</div><div id="comments"><article>First!</article></div></article>"""
+    assert wrappers.extract(wrappers.parse(page.format(article)), None) == "Headline\n\nBy A\n\nStory goes on."
+
+
 def test_without_an_article_what_all_pages_of_a_host_say_is_template(spark):
     pages = [(i, f"http://plain.example/{i}", f"<body><div class=top>Welcome to our site</div><div class=text><p>Story {i}</p><p>Told {i * 7}</p></div><div class=end>All rights reserved</div></body>") for i in range(9)]
     got = wrappers.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
