@@ -34,7 +34,7 @@ ASIDE_QUALIFIERS = frozenset("site main box bar block buttons form icons item it
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
-#: A node must say the same on so many pages to count as template.
+#: A text must stand in a node on so many different pages, and on all that have the node, to count as template.
 TEMPLATE_PAGES = 5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|([^<]+|<)""", re.S)
@@ -47,7 +47,7 @@ class Node:
     """An element that starts a block: tag, words of class, id and role, which of its names mark an aside, and
     its texts and elements in order."""
 
-    __slots__ = ("tag", "names", "marks", "parts")
+    __slots__ = ("tag", "names", "marks", "parts", "shape")
 
     def __init__(self, tag: str, names: str = "", marks: frozenset[str] = frozenset()):
         self.tag, self.names, self.marks, self.parts = tag, names, marks, []
@@ -137,31 +137,82 @@ def is_aside(node: Node, inside_content: bool) -> bool:
     return bool(node.marks) and node.tag not in ("body", "html", *CONTENT) and not (inside_content and node.marks == {"header"})
 
 
-# A wrapper node is [label, pages, text checksum or None if it varies, children]. Neighbours with one label are one node.
-
-
-def outline(node: Node) -> list:
-    own, children = 0, []
+# A wrapper node is [label, pages, texts, children]. Pages are checksums of the different pages that have the node, or
+# None once there are TEMPLATE_PAGES of them; texts are checksums of the texts that stand in it on each of these pages.
+# Neighbours with one label are one node with the texts of all.
+
+
+def outline(page: Node) -> list:
+    """The page as a wrapper of its own; each element's shape is the wrapper node that stands for it."""
+    pages: list[int] = []
+    checksum = 0
+
+    def visit(node: Node) -> list:
+        nonlocal checksum
+        texts, children = set(), []
+        node.shape = [node.label, pages, texts, children]
+        for part in _runs(node):
+            if isinstance(part, str):
+                code = crc32(part.encode())
+                texts.add(code)
+                checksum = crc32(part.encode(), checksum)
+            elif part.tag not in UNREAD:
+                child = visit(part)
+                if children and children[-1][0] == child[0]:
+                    fold(children[-1], child)
+                else:
+                    children.append(child)
+        return node.shape
+
+    visit(page)
+    pages.append(checksum)
+    return page.shape
+
+
+def _runs(node: Node) -> Iterator[str | Node]:
+    """The node's own texts, each joined as far as no block interrupts it, and its blocks."""
+    run: list[str] = []
     for part in node.parts:
         if isinstance(part, str):
-            own = crc32(" ".join(part.split()).encode(), own)
-        elif part.tag not in UNREAD:
-            child = outline(part)
-            if children and children[-1][0] == child[0]:
-                children[-1] = merge(children[-1], child)
-                children[-1][1] = 1
-            else:
-                children.append(child)
-    return [node.label, 1, own, children]
+            run.append(part)
+        elif part.tag not in INLINE:
+            if text := " ".join("".join(run).split()):
+                yield text
+            run.clear()
+            yield part
+    if text := " ".join("".join(run).split()):
+        yield text
+
+
+def fold(a: list, b: list) -> None:
+    """Add to a what its neighbour b on the same page has; b then refers to a."""
+    children, i, j = [], 0, 0
+    for x, y in [*match(a, b)[1], (len(a[3]), len(b[3]))]:
+        children += a[3][i:x] + b[3][j:y]
+        if x < len(a[3]):
+            fold(a[3][x], b[3][y])
+            children.append(a[3][x])
+        i, j = x + 1, y + 1
+    a[2].update(b[2])
+    a[3][:] = children
+    b.append(a)
+
+
+def shape_of(node: Node) -> list:
+    shape = node.shape
+    while len(shape) > 4:
+        shape = shape[4]
+    return shape
 
 
 def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: size of the largest order-keeping match of two trees, and the matched children."""
+    """Simple tree matching: size of the largest order-keeping match of two trees, and the matched children.
+    Nodes that share a text count double."""
     if a[0] != b[0]:
         return 0, []
-    left, right = a[3], b[3]
+    left, right, size = a[3], b[3], 1 if a[2].isdisjoint(b[2]) else 2
     if [x[0] for x in left] == [x[0] for x in right]:
-        return 1 + len(left), [(i, i) for i in range(len(left))]
+        return size + len(left), [(i, i) for i in range(len(left))]
     weight = [[match(x, y)[0] for y in right] for x in left]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(len(left)):
@@ -176,7 +227,7 @@ def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
             i -= 1
         else:
             j -= 1
-    return 1 + best[-1][-1], pairs[::-1]
+    return size + best[-1][-1], pairs[::-1]
 
 
 def merge(a: list, b: list) -> list:
@@ -187,22 +238,34 @@ def merge(a: list, b: list) -> list:
         if x < len(a[3]):
             children.append(merge(a[3][x], b[3][y]))
         i, j = x + 1, y + 1
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else None, children]
+    pages = None if a[1] is None or b[1] is None else list({*a[1], *b[1]})
+    return [a[0], pages if pages and len(pages) < TEMPLATE_PAGES else None, a[2] & b[2], children]
+
+
+def template_texts(shape: list, wrapper: list, found: dict[int, set[int]]) -> None:
+    """Align a page with its host's wrapper: the template's texts by identity of the page's wrapper nodes."""
+    if wrapper[1] is None and wrapper[2]:
+        found[id(shape)] = wrapper[2]
+    for i, j in match(shape, wrapper)[1]:
+        template_texts(shape[3][i], wrapper[3][j], found)
 
 
 def extract(page: Node, wrapper: list | None) -> str:
     """The page's main text: blocks joined by an empty line. Articles inside asides, such as readers' comments,
     count only where the page has no other text in an article or main element."""
     blocks: list[str] = []
+    template: dict[int, set[int]] = {}
+    if wrapper is not None:
+        template_texts(outline(page), wrapper, template)
     found = False
     for anywhere in (False, True):
         for region in _regions(page, anywhere):
             found = True
-            _read(region, None, True, blocks)
+            _read(region, {}, True, blocks)
         if blocks:
             break
     if not found:
-        _read(page, wrapper, False, blocks)
+        _read(page, template, False, blocks)
     return "\n\n".join(blocks)
 
 
@@ -215,39 +278,33 @@ def _regions(node: Node, anywhere: bool) -> Iterator[Node]:
                 yield from _regions(part, anywhere)
 
 
-def _read(node: Node, wrapper: list | None, inside_content: bool, blocks: list[str]) -> None:
-    """Add the node's blocks; with a wrapper, own texts of template nodes are left out."""
-    constant = wrapper is not None and wrapper[1] >= TEMPLATE_PAGES and wrapper[2] is not None
-    aligned = {}
-    if wrapper is not None:
-        labels = {child[0]: child for child in reversed(wrapper[3])}
-        shape = outline(node)
-        known = {shape[3][i][0]: wrapper[3][j] for i, j in match(shape, wrapper)[1]}
-        aligned = labels | known
-    run: list[str] = []
+def _read(node: Node, template: dict[int, set[int]], inside_content: bool, blocks: list[str]) -> None:
+    """Add the node's blocks without the template's texts."""
+    constant = template.get(id(shape_of(node)), ()) if template else ()
+    for part in _runs(node):
+        if not isinstance(part, str):
+            if not is_aside(part, inside_content):
+                _read(part, template, inside_content, blocks)
+        elif not constant or crc32(part.encode()) not in constant:
+            if text := " ".join(entities.unescape(part).split()):
+                blocks.append(text)
 
-    def close() -> None:
-        text = " ".join(entities.unescape("".join(run)).split())
-        if text and not constant:
-            blocks.append(text)
-        run.clear()
 
-    for part in node.parts:
-        if isinstance(part, str):
-            run.append(part)
-        elif part.tag in INLINE:
-            continue
-        else:
-            close()
-            if not is_aside(part, inside_content):
-                _read(part, aligned.get(part.label), inside_content, blocks)
-    close()
+def _dumped(wrapper: list) -> str:
+    return json.dumps(wrapper, default=sorted)
+
+
+def _load(wrapper: str) -> list:
+    def with_sets(node: list) -> list:
+        return [node[0], node[1], set(node[2]), [with_sets(child) for child in node[3]]]
+
+    return with_sets(json.loads(wrapper))
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Wrappers of this task's pages by host; merged with other tasks' later."""
     held: dict[str, list] = {}
-    pack = lambda: pa.RecordBatch.from_pydict({"host": list(held), "wrapper": [json.dumps(x) for x in held.values()]}, schema=pa.schema([("host", pa.string()), ("wrapper", pa.string())]))
+    pack = lambda: pa.RecordBatch.from_pydict({"host": list(held), "wrapper": [_dumped(x) for x in held.values()]}, schema=pa.schema([("host", pa.string()), ("wrapper", pa.string())]))
     for batch, pages in slices(batches, "html"):
         for host, page in zip(batch.column("host").to_pylist(), pages):
             if page:
@@ -262,13 +319,13 @@ def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _merge_wrappers(group: pd.DataFrame) -> pd.DataFrame:
     merged = None
     for text in group["wrapper"]:
-        merged = json.loads(text) if merged is None else merge(merged, json.loads(text))
-    return pd.DataFrame({"host": group["host"].iloc[:1], "part": group["part"].iloc[:1], "wrapper": [json.dumps(merged)]})
+        merged = _load(text) if merged is None else merge(merged, _load(text))
+    return pd.DataFrame({"host": group["host"].iloc[:1], "part": group["part"].iloc[:1], "wrapper": [_dumped(merged)]})
 
 
 @lru_cache(maxsize=4096)
 def _loaded(wrapper: str) -> list:
-    return json.loads(wrapper)
+    return _load(wrapper)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,31 @@ def test_without_an_article_what_all_pages_of_a_host_say_is_template(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}\n\nTold {i * 7}" for i in range(9)}
 
 
+def induced_texts(pages: list[str]) -> list[str]:
+    """The pages' texts by a wrapper merged from all of them in two parts, as tasks do."""
+    parts = []
+    for some in (pages[::2], pages[1::2]):
+        merged = wrappers.outline(wrappers.parse(some[0]))
+        for page in some[1:]:
+            merged = wrappers.merge(merged, wrappers.outline(wrappers.parse(page)))
+        parts.append(wrappers._load(wrappers._dumped(merged)))
+    wrapper = wrappers.merge(*parts)
+    return [wrappers.extract(wrappers.parse(page), wrapper) for page in pages]
+
+
+def test_copies_of_one_page_are_no_template():
+    copy = "<body><h1>Headline</h1><div><p>First</p><p>Second</p></div><pre>Code</pre></body>"
+    assert induced_texts([copy] * 7) == ["Headline\n\nFirst\n\nSecond\n\nCode"] * 7
+    others = [f"<body><h1>Other {i}</h1><div><p>Text {i}</p></div></body>" for i in range(7)]
+    assert induced_texts([copy] * 7 + others) == ["Headline\n\nFirst\n\nSecond\n\nCode"] * 7 + [f"Other {i}\n\nText {i}" for i in range(7)]
+
+
+def test_each_of_several_neighbours_is_judged_by_itself():
+    told = [[f"Part {k} of story {i}" for k in range(1 + i % 4)] for i in range(12)]
+    pages = [f"<body><ul><li>Home<li>News<li>About</ul><div>{''.join(f'<p>{x}</p>' for x in story)}<p>Write to us</p></div><p>Imprint</p><p>Terms</p></body>" for story in told]
+    assert induced_texts(pages) == ["\n\n".join(story) for story in told]
+
+
 @pytest.mark.parametrize("shard", [8192, 64])
 def test_search_equals_scoring_every_document(spark, documents, monkeypatch, shard):
     rng = random.Random(5)
