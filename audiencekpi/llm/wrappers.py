@@ -251,8 +251,8 @@ def template_texts(shape: list, wrapper: list, found: dict[int, set[int]]) -> No
 
 
 def extract(page: Node, wrapper: list | None) -> str:
-    """The page's main text: blocks joined by an empty line. Articles inside asides, such as readers' comments,
-    count only where the page has no other text in an article or main element."""
+    """The page's main text without the template's texts: blocks joined by an empty line. Articles inside asides,
+    such as readers' comments, count only where the page has no other text in an article or main element."""
     blocks: list[str] = []
     template: dict[int, set[int]] = {}
     if wrapper is not None:
@@ -261,7 +261,7 @@ def extract(page: Node, wrapper: list | None) -> str:
     for anywhere in (False, True):
         for region in _regions(page, anywhere):
             found = True
-            _read(region, {}, True, blocks)
+            _read(region, template, True, blocks)
         if blocks:
             break
     if not found:
