@@ -1,14 +1,16 @@
 """Substring deduplication: remove every window of words that also starts somewhere else in the corpus.
 
 Windows are counted in buckets. Consecutive windows whose smallest word n-gram (the minimiser) is the same
-travel to that n-gram's bucket as one packed string, and sorting a bucket's windows counts them exactly.
+travel to that n-gram's bucket as one string of window hashes, and a bucket's equal windows are counted there.
 Equal windows have equal minimisers, so a minimiser seen once in the corpus cannot hide a repeat, and strings
-that all agree repeat as a whole: minimisers and digests of the strings are counted first, and text is sent
-only where different strings share a minimiser.
+that all agree repeat as a whole: minimisers and digests of the strings are counted first, and windows are sent
+only where different strings share a minimiser. Where very many do, as at the edges of a passage that much of the
+corpus quotes, the bucket is split further and its windows are counted one by one across tasks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from hashlib import md5
@@ -27,21 +29,43 @@ from audiencekpi.llm.texts import row_key, shared, slices, staged, with_columns
 
 #: Words of the n-gram by which windows are dealt to buckets.
 MINIMISER_WORDS = 8
-#: Bits of a table of minimisers that each task holds (16 MB). A fuller table sends more text to the
-#: buckets; results do not depend on it.
+#: Bits of a table of minimisers that each task holds (16 MB). A fuller table sends more windows to
+#: the buckets; results do not depend on it.
 TABLE_BITS = 27
 BLOCK_BITS = 16
+#: A bucket with more different strings is not counted in one task.
+CROWDED = 1000
 
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def super_kmers(words: list[bytes], window: int, gram: int = MINIMISER_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_codes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(codes: np.ndarray, window: int) -> np.ndarray:
+    """A hash of each window's words in their order. Windows are compared only under one minimiser, whose own 64
+    bits add to these."""
+
+    def joined(apart: int) -> np.ndarray:
+        both = hashes[: len(hashes) - apart] * np.uint64(0x9E3779B97F4A7C15) + hashes[apart:]
+        both ^= both >> np.uint64(32)
+        both *= np.uint64(0xD6E8FEB86659FD93)
+        return both ^ (both >> np.uint64(29))
+
+    hashes, size = codes, 1
+    while size * 2 <= window:
+        hashes = joined(size)
+        size *= 2
+    return (joined(window - size) if window > size else hashes).view(np.int64)
+
+
+def super_kmers(codes: np.ndarray, window: int, gram: int = MINIMISER_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of consecutive windows with one minimiser: first window, number of windows, minimiser."""
     gram = min(gram, window)
-    if len(words) < window:
+    if len(codes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    grams = np.zeros(len(words) - gram + 1, np.uint64)
+    grams = np.zeros(len(codes) - gram + 1, np.uint64)
     for at in range(gram):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + codes[at : at + len(grams)]
     grams ^= grams >> np.uint64(32)
@@ -61,7 +85,7 @@ def super_kmers(words: list[bytes], window: int, gram: int = MINIMISER_WORDS) ->
 
 def _minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for _, texts in slices(batches):
-        keys = [super_kmers(text.split(), window)[2] for text in texts if text]
+        keys = [super_kmers(word_codes(text.split()), window)[2] for text in texts if text]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys) if keys else np.empty(0, np.int64))], names=["key"])
 
 
@@ -81,28 +105,35 @@ def _bit_table(keys: DataFrame) -> Broadcast:
     return shared(keys.sparkSession, table.reshape(-1))
 
 
-def _strings(batches: Iterator[pa.RecordBatch], window: int, table: Broadcast, packed: bool) -> Iterator[pa.RecordBatch]:
-    """The packed strings whose minimisers are in the table: their digests and places, or the strings themselves."""
-    bits = table.value
+def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = (keys.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _strings(batches: Iterator[pa.RecordBatch], window: int, table: Broadcast, crowded: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """The strings whose minimisers are in the table: their digests and places or, given the table of crowded
+    buckets, their digests and window hashes."""
     for batch, texts in slices(batches):
-        rows, firsts, lengths, keys, digests, strings = [], [], [], [], [], []
+        rows, firsts, lengths, keys, digests, hashes = [], [], [], [], [], [np.empty(0, np.int64)]
         for at, text in enumerate(texts):
             words = text.split() if text else []
-            starts, counts, minimisers = super_kmers(words, window)
-            slot = (minimisers.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            for run in np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).tolist():
+            codes = word_codes(words)
+            starts, counts, minimisers = super_kmers(codes, window)
+            runs = np.flatnonzero(_has(table.value, minimisers)).tolist()
+            windows = window_hashes(codes, window) if runs and crowded is not None else None
+            for run in runs:
                 start, length = int(starts[run]), int(counts[run])
-                string = b" ".join(words[start : start + length + window - 1])
                 rows.append(at)
                 firsts.append(start)
                 lengths.append(length)
                 keys.append(int(minimisers[run]))
-                digests.append(md5(string).digest())
-                if packed:
-                    strings.append(string)
+                digests.append(md5(b" ".join(words[start : start + length + window - 1])).digest())
+                if windows is not None:
+                    hashes.append(windows[start : start + length])
         columns = {"key": pa.array(keys, pa.int64()), "digest": pa.array(digests, pa.binary())}
-        if packed:
-            columns["packed"] = pa.array(strings, pa.binary())
+        if crowded is not None:
+            ends = np.cumsum([0, *lengths]).astype(np.int32)
+            columns |= {"crowded": pa.array(_has(crowded.value, np.array(keys, np.int64))), "hashes": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes)))}
         else:
             columns |= {"row_key": batch.column("row_key").take(pa.array(rows, pa.int64())), "first": pa.array(firsts, pa.int32()), "windows": pa.array(lengths, pa.int32())}
         yield pa.RecordBatch.from_pydict(columns)
@@ -113,26 +144,23 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows (key, digest, copies, packed) come sorted by key; gives the repeated windows of strings that occur once."""
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, digest, copies, hashes) come sorted by key; gives the repeated windows of strings that occur once."""
     schema = pa.schema([("key", pa.int64()), ("digest", pa.binary()), ("skip", pa.int32()), ("windows", pa.int32())])
     held: list[tuple] = []
     for key, bucket in groupby(_rows(batches), key=lambda row: row[0]):
-        strings = [(digest, copies, packed.split()) for _, digest, copies, packed in bucket]
+        strings = list(bucket)
         if len(strings) == 1:  # a window cannot repeat within one run
             continue
-        windows = sorted((b" ".join(words[at : at + window]), which, at) for which, (_, _, words) in enumerate(strings) for at in range(len(words) - window + 1))
-        found = []
-        for _, same in groupby(windows, key=lambda x: x[0]):
-            places = [(which, at) for _, which, at in same]
-            if len(places) > 1:
-                found += [place for place in places if strings[place[0]][1] == 1]
-        found.sort()
-        start = 0
-        for end in range(1, len(found) + 1):
-            if end == len(found) or found[end] != (found[end - 1][0], found[end - 1][1] + 1):
-                held.append((key, strings[found[start][0]][0], found[start][1], end - start))
-                start = end
+        seen = Counter(code for *_, hashes in strings for code in hashes)
+        for _, digest, copies, hashes in strings:
+            if copies == 1:
+                at = 0
+                for repeats, run in groupby(hashes, key=lambda code: seen[code] > 1):
+                    length = sum(1 for _ in run)
+                    if repeats:
+                        held.append((key, digest, at, length))
+                    at += length
         if len(held) >= 4096:
             yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*held), schema)], schema=schema)
             held = []
@@ -157,19 +185,30 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int, keep_layout: bool) -
             "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_text": pa.array(kept_texts, pa.binary()).cast(pa.string())})
 
 
+def contested_strings(texts: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """Each different string that shares its minimiser with others: key, digest, copies, window hashes, and whether
+    its bucket is too crowded for one task."""
+    buckets = staged(copies.groupBy("key").count().where("count > 1"), "buckets")
+    tables = {"table": _bit_table(buckets), "crowded": _bit_table(buckets.where(F.col("count") > CROWDED))}
+    strings = texts.select("text").mapInArrow(partial(_strings, window=window, **tables), "key long, digest binary, crowded boolean, hashes array<long>")
+    return strings.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.first("crowded").alias("crowded"), F.first("hashes").alias("hashes"))
+
+
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """From (row_key, text) to (row_key, starts, lengths): runs of windows that also start elsewhere."""
     minimisers = texts.select("text").mapInArrow(partial(_minimisers, window=window), "key long")
     repeated = _bit_table(minimisers.groupBy("key").count().where("count > 1"))
-    places = texts.mapInArrow(partial(_strings, window=window, table=repeated, packed=False), "key long, digest binary, row_key long, first int, windows int")
+    places = texts.mapInArrow(partial(_strings, window=window, table=repeated), "key long, digest binary, row_key long, first int, windows int")
     places = staged(places, "super-kmers")
     copies = places.groupBy("key", "digest").agg(F.count("*").alias("copies"))
-    contested = _bit_table(copies.groupBy("key").count().where("count > 1"))
-    strings = texts.select("text").mapInArrow(partial(_strings, window=window, table=contested, packed=True), "key long, digest binary, packed binary")
-    strings = strings.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.first("packed").alias("packed"))
-    parts = strings.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_count_windows, window=window), "key long, digest binary, skip int, windows int")
+    strings = contested_strings(texts, copies, window)
+    few = strings.where("not crowded").select("key", "digest", "copies", "hashes")
+    parts = few.repartition("key").sortWithinPartitions("key").mapInArrow(_count_windows, "key long, digest binary, skip int, windows int")
+    windows = strings.where("crowded").select("key", "digest", "copies", F.posexplode("hashes").alias("skip", "hash"))
+    seen = windows.groupBy("key", "hash").count().where("count > 1").select("key", "hash")
+    many = windows.where("copies = 1").join(seen, ["key", "hash"]).select("key", "digest", "skip", F.lit(1).alias("windows"))
     whole = copies.where("copies > 1").select("key", "digest", F.lit(0).alias("skip"), F.lit(None).cast("int").alias("windows"))
-    found = places.join(whole.unionByName(parts).withColumnRenamed("windows", "part"), ["key", "digest"])
+    found = places.join(whole.unionByName(parts).unionByName(many).withColumnRenamed("windows", "part"), ["key", "digest"])
     runs = found.select("row_key", F.struct((F.col("first") + F.col("skip")).alias("start"), F.coalesce("part", "windows").alias("length")).alias("run"))
     return runs.groupBy("row_key").agg(F.collect_list("run").alias("runs")).select("row_key", F.col("runs.start").alias("starts"), F.col("runs.length").alias("lengths"))
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -110,8 +111,9 @@ def test_long_chains_of_links_share_one_root(spark):
     assert roots == {**dict.fromkeys(range(1, 61), 0), 101: 100}
 
 
-@pytest.mark.parametrize("window", [35, 5])
-def test_repeats_are_removed_as_by_counting_every_window(documents, window):
+@pytest.mark.parametrize(("window", "crowded"), [(35, 1000), (5, 1000), (35, 1), (5, 2)])
+def test_repeats_are_removed_as_by_counting_every_window(documents, monkeypatch, window, crowded):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
     rows = made_up_texts(4, 80)
     texts = [(i, (t or "").split()) for i, t in rows]
     seen: dict[tuple, int] = {}
@@ -126,3 +128,21 @@ def test_repeats_are_removed_as_by_counting_every_window(documents, window):
     order = lambda r: (str(r[0]), r[3])
     assert sorted(got, key=order) == sorted(expected, key=order)
     assert any(e[2] for e in expected) and any(not e[2] and e[1] > window for e in expected)
+
+
+def test_no_task_counts_all_strings_at_the_edge_of_a_common_passage(documents, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, " ".join(f"a{i}.{k}" for k in range(40)) + f" {passage} " + " ".join(f"b{i}.{k}" for k in range(40))) for i in range(300)]
+    monkeypatch.setattr(substrings, "CROWDED", 50)
+    count = substrings._count_windows
+
+    def counted(batches):
+        for batch in batches:
+            sizes = Counter(batch.column("key").to_pylist())
+            if max(sizes.values(), default=0) > 50:
+                raise AssertionError("a crowded bucket came to one task")
+            yield from count(iter([batch]))
+
+    monkeypatch.setattr(substrings, "_count_windows", counted)
+    got = substrings.remove_repeats(documents(rows)).collect()
+    assert {(r.n_words, r.n_removed) for r in got} == {(140, 60)}
