@@ -278,13 +278,14 @@ def _regions(node: Node, anywhere: bool) -> Iterator[Node]:
                 yield from _regions(part, anywhere)
 
 
-def _read(node: Node, template: dict[int, set[int]], inside_content: bool, blocks: list[str]) -> None:
-    """Add the node's blocks without the template's texts."""
-    constant = template.get(id(shape_of(node)), ()) if template else ()
+def _read(node: Node, template: dict[int, set[int]], inside_content: bool, blocks: list[str], apart: bool = False) -> None:
+    """Add the node's blocks without the template's texts. In an article these are only texts set apart by an
+    element with a class, id or role: authors may repeat a plain paragraph."""
+    constant = template.get(id(shape_of(node)), ()) if template and (apart or not inside_content) else ()
     for part in _runs(node):
         if not isinstance(part, str):
             if not is_aside(part, inside_content):
-                _read(part, template, inside_content, blocks)
+                _read(part, template, inside_content, blocks, apart or bool(part.names))
         elif not constant or crc32(part.encode()) not in constant:
             if text := " ".join(entities.unescape(part).split()):
                 blocks.append(text)

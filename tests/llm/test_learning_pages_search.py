@@ -99,8 +99,8 @@ def test_each_of_several_neighbours_is_judged_by_itself():
 
 
 def test_what_every_article_of_a_host_says_is_template():
-    pages = [f"<body><article><h1>Title {i}</h1><div class=x1>Join 5,000 readers</div>{'<p>More' * (i % 3)}<p>Story {i}<p>All rights reserved</article>" for i in range(9)]
-    assert induced_texts(pages) == ["\n\n".join([f"Title {i}", *["More"] * (i % 3), f"Story {i}"]) for i in range(9)]
+    pages = [f"<body><article><h1>Title {i}</h1><div class=x1>Join 5,000 readers</div><p>Dear reader<div class=body>{'<p>More' * (i % 3)}<p>Story {i}<p>All rights reserved</div></article>" for i in range(9)]
+    assert induced_texts(pages) == ["\n\n".join([f"Title {i}", "Dear reader", *["More"] * (i % 3), f"Story {i}"]) for i in range(9)]
 
 
 @pytest.mark.parametrize("shard", [8192, 64])
