@@ -26,7 +26,7 @@ K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8192
 #: Documents that share one largest impact per frequent term.
 BLOCK = 64
-#: Terms in more than this share of a shard are kept as dense rows with block maxima.
+#: Terms in more than this share of a shard are kept as dense rows of counts with block maxima of impacts.
 FREQUENT = 0.02
 #: Query terms broadcast at once; more queries are searched in several blocks.
 QUERY_BLOCK_TERMS = 6_000_000
@@ -51,7 +51,7 @@ def _index(batches: Iterator[pa.RecordBatch], ids: pa.DataType) -> Iterator[pa.R
             words = words_of(text)
             count = Counter(words)
             terms = np.fromiter(map(xxhash.xxh64_intdigest, count), np.uint64, len(count)).view(np.int64)
-            held.append((name, len(words), terms, np.minimum(np.fromiter(count.values(), np.int64, len(count)), 65535).astype(np.uint16)))
+            held.append((name, len(words), terms, np.fromiter(count.values(), np.uint32, len(count))))
             if len(held) == SHARD_DOCUMENTS:
                 yield pack()
     if held:
@@ -81,19 +81,27 @@ class Shard:
     def __init__(self, ids: list, lengths: bytes, vocabulary: bytes, df: bytes, docs: bytes, tf: bytes, mean_length: float):
         self.ids, n = ids, len(ids)
         self.vocabulary, counts = np.frombuffer(vocabulary, np.int64), np.frombuffer(df, np.int32)
-        self.docs, tf = np.frombuffer(docs, np.uint16), np.frombuffer(tf, np.uint16).astype(np.float64)
-        norm = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / mean_length)
-        self.impacts = tf * (K1 + 1) / (tf + norm[self.docs])
+        self.docs, tf = np.frombuffer(docs, np.uint16), np.frombuffer(tf, np.uint32)
+        self.norm = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / mean_length)
+        self.impacts = tf * (K1 + 1) / (tf + self.norm[self.docs])
         self.starts = np.concatenate(([0], np.cumsum(counts)))
         frequent = np.flatnonzero(counts > max(1, FREQUENT * n))
         self.row = np.full(len(counts), -1)
         self.row[frequent] = np.arange(len(frequent))
         blocks = -(-n // BLOCK)
-        self.dense = np.zeros((len(frequent), blocks * BLOCK), np.float32)
+        self.dense = np.zeros((len(frequent), blocks * BLOCK), np.uint32)
+        self.maxima = np.zeros((len(frequent), blocks), np.float32)
         for row, term in enumerate(frequent.tolist()):
             part = slice(self.starts[term], self.starts[term + 1])
-            self.dense[row, self.docs[part]] = self.impacts[part]
-        self.maxima = self.dense.reshape(len(frequent), blocks, BLOCK).max(axis=2) if len(frequent) else np.zeros((0, blocks), np.float32)
+            self.dense[row, self.docs[part]] = tf[part]
+            impacts = np.zeros(blocks * BLOCK)
+            impacts[self.docs[part]] = self.impacts[part]
+            self.maxima[row] = impacts.reshape(blocks, BLOCK).max(axis=1)
+
+    def _frequent_scores(self, rows: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What frequent terms add to these documents' scores, in the precision of the rare terms' impacts."""
+        tf = self.dense[np.ix_(rows, docs)].astype(np.float64)
+        return weights @ (tf * (K1 + 1) / (tf + self.norm[docs]))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, object]]:
         """The k best documents by score, then id; only documents that share a term count."""
@@ -111,12 +119,12 @@ class Shard:
         bounds = np.repeat(weights[often].astype(np.float32) @ self.maxima[row[often]], BLOCK) * 1.0001 + scores
         n = len(self.ids)
         least = np.partition(scores[:n], n - k)[n - k] if n > k else 0.0
-        chosen = np.flatnonzero((bounds[:n] >= least) & (bounds[:n] > 0))
+        chosen = np.flatnonzero((bounds[:n] >= least - 1e-6) & (bounds[:n] > 0))
         if len(chosen) > 4 * k:  # score the most promising first: a higher k-th score leaves fewer to do
             top = chosen[np.argpartition(-bounds[chosen], 2 * k)[: 2 * k]]
-            exact = scores[top] + weights[often] @ self.dense[np.ix_(row[often], top)]
-            chosen = chosen[bounds[chosen] >= np.partition(exact, len(exact) - k)[len(exact) - k] * 0.9999]
-        total = scores[chosen] + weights[often] @ self.dense[np.ix_(row[often], chosen)].astype(np.float64)
+            exact = scores[top] + self._frequent_scores(row[often], weights[often], top)
+            chosen = chosen[bounds[chosen] >= np.partition(exact, len(exact) - k)[len(exact) - k] * 0.9999 - 1e-6]
+        total = scores[chosen] + self._frequent_scores(row[often], weights[often], chosen)
         best = [(-round(float(s), 6), self.ids[i]) for s, i in zip(total, chosen.tolist()) if s > 0 and self.ids[i] is not None] if len(chosen) <= k else None
         if best is None:
             cut = np.partition(total, len(total) - k)[len(total) - k]
@@ -138,8 +146,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, *, id_col: str = "do
     """(query_id, rank, doc_id, score): for each query text its k best documents by BM25, ties by id.
 
     A query is the set of its distinct words (A-Z lower-cased, ASCII signs separate words). Null and empty texts
-    find and are found by nothing; rows with a null id are neither searched for nor returned. A word counts
-    65,535 times at most in one document, where its weight has long levelled off.
+    find and are found by nothing; rows with a null id are neither searched for nor returned.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -121,3 +121,20 @@ def test_search_equals_scoring_every_document(spark, documents, monkeypatch, sha
         assert [s for _, s in got[q]] == [-s for s, _ in best]
         assert got[q][0][0] == best[0][1]
     assert search.top_k(documents([]), documents([]), 3).count() == 0
+
+
+def test_scores_are_exact_in_long_documents_and_copies_keep_their_order(documents, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 64)
+    rng = random.Random(3)
+    copied = [" ".join(rng.choices([f"c{i}" for i in range(40)], k=25)) for _ in range(12)]
+    rows = [(i, copied[i % 12] if i % 300 < 60 or i % 29 == 0 else f"other{i} words{i % 7}") for i in range(1200)] + [(5000, "long " * 300_000), (5001, "long")]
+    counts = {i: Counter(t.split()) for i, t in rows}
+    n, mean = len(counts), sum(map(Counter.total, counts.values())) / len(counts)
+    df = Counter(w for c in counts.values() for w in c)
+    score = lambda q, d: sum(math.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * d[w] * 2.2 / (d[w] + 1.2 * (0.25 + 0.75 * d.total() / mean)) for w in q if w in d)
+    got: dict = {}
+    for r in search.top_k(documents(rows), documents([*rows[:12], rows[-1]]), 20).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.doc_id, r.score))
+    for q in [*range(12), 5001]:
+        best = sorted((-round(s, 6), d) for d, c in counts.items() if (s := score(counts[q], c)) > 0)[:20]
+        assert got[q] == [(d, -s) for s, d in best]
