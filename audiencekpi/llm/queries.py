@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekpi.llm import byte_bpe, decontamination, quality, search, sharding, simhash, substrings, token_counts, token_files, wrappers
+from audiencekpi.llm import byte_bpe, decontamination, filter_audit, quality, search, sharding, simhash, source_mix, substrings, token_counts, token_files, wrappers
 from audiencekpi.session import work_folder
 
 
@@ -67,3 +67,13 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     bpe = byte_bpe.ByteBpe(spark, tokenizer("byte_bpe_multi_50k.tiktoken"))
     both = bpe.decode(bpe.encode(table(spark, sf_dir, "documents")))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, mixed so that sources weigh 5, 2 and 1 in turn and no text is taken over three times."""
+    found = source_mix.mix(table(spark, sf_dir, "documents"), weights=(5, 2, 1), repeats=3)
+    return found.select("doc_id", "size", F.col("sources")[0]["source_size"].alias("source_size"), F.col("sources")[0]["target"].alias("target"), "taken")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return filter_audit.audit_text_filters(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
