@@ -30,25 +30,35 @@ def as_number(value: Column, data_type: T.DataType | None = None) -> Column:
     return value.try_cast("double")
 
 
-# Exact type metric values are carried in: plain decimals with up to 10 fraction digits
+# Exact type that metric values are summed in: plain decimals with up to 10 fraction digits
 # are exact, so totals and averages round on the true value, not on a binary fraction.
 EXACT = "decimal(38,10)"
+#: Values up to here are summed as EXACT; ten trillion of them cannot overflow it.
+EXACT_LIMIT = 1e15
 
 
-def as_exact_number(value: Column, data_type: T.DataType | None = None) -> Column:
-    """Like ``as_number`` but as an exact decimal (``EXACT``)."""
+def number_parts(value: Column, data_type: T.DataType | None = None) -> tuple[Column, Column]:
+    """Like ``as_number``, in two parts of which one at most is set: an exact decimal, or a double where
+    the value is too large or has too many digits for ``EXACT``. Sums of both parts lose nothing."""
+    plain = as_number(value, data_type)
     if isinstance(data_type, T.StringType):
-        return F.when(is_plain_number(value), F.trim(value, F.lit(" \t\n\r\f")).try_cast(EXACT))
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
-        return F.lit(None).cast(EXACT)
-    return value.try_cast(EXACT)
+        exact = F.when(is_plain_number(value), F.trim(value, F.lit(" \t\n\r\f")).try_cast(EXACT))
+    elif isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
+        exact = F.lit(None).cast(EXACT)
+    else:
+        exact = value.try_cast(EXACT)
+    fits = (F.abs(plain) <= EXACT_LIMIT) & exact.cast("double").eqNullSafe(plain)
+    return F.when(fits, exact), F.when(~fits, plain)
+
+
+def joined_parts(exact: Column, rest: Column) -> Column:
+    """The double that the two parts (or the sums of them) make together; null if both are."""
+    return F.when(rest.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + rest)
 
 
-def value_column(df: DataFrame, expression: str, exact: bool = True) -> Column:
-    """The metric value expression evaluated on ``df`` and read as a number."""
-    expr = F.expr(expression)
-    data_type = df.select(expr.alias("v")).schema[0].dataType
-    return as_exact_number(expr, data_type) if exact else as_number(expr, data_type)
+def rounded_total(exact: Column, rest: Column) -> Column:
+    """The sum of both parts' sums, rounded as a KPI: on the exact decimal where there is nothing else."""
+    return F.when(rest.isNull(), round_kpi(exact)).otherwise(round_kpi(joined_parts(exact, rest)))
 
 
 def round_kpi(value: Column, scale: int = 2) -> Column:

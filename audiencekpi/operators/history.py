@@ -152,8 +152,14 @@ def rule_change_log(history: DataFrame) -> DataFrame:
     )
 
 
+def last_rows(df: DataFrame, partition: list[str]) -> DataFrame:
+    """The row with the largest time per partition; rows that tie on time are ordered by
+    their other columns in table order (nulls last), so the choice is deterministic."""
+    rest = [c for c in df.columns if c not in partition and c != "time"]
+    w = Window.partitionBy(*partition).orderBy(F.col("time").desc(), *[F.col(c).asc_nulls_last() for c in rest])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def dedupe_history_reruns(history: DataFrame) -> DataFrame:
-    """Each segment's last run of each day; exact repeats of that row collapse."""
-    w = Window.partitionBy(*SEGMENT_KEY, "event_date")
-    last = history.withColumn("_last", F.max("time").over(w)).where(F.col("time") == F.col("_last")).drop("_last")
-    return last.dropDuplicates()
+    """Each segment's last run of each day, one row each."""
+    return last_rows(history, [*SEGMENT_KEY, "event_date"])

@@ -20,6 +20,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,9 @@ RULES_PER_SCAN = 250
 
 
 def segment_dimension(selected: DataFrame) -> DataFrame:
-    """One row per selected segment key ``(ps_name, segment_id)``: 7 tags, integer populations
-    and the normalised rule text ``segment_query`` (null when the rule has neither key)."""
-    dim = selected.select(
+    """One row per selected segment: 7 tags, integer populations and the normalised rule text
+    ``segment_query`` (null when the rule has neither key)."""
+    return selected.select(
         "ps_name",
         F.col("ps_population").cast("bigint").alias("ps_population"),
         F.col("v5_flag").cast("int").alias("v5_flag"),
@@ -61,17 +62,7 @@ def segment_dimension(selected: DataFrame) -> DataFrame:
         "segment_name",
         F.col("segment_population").cast("bigint").alias("segment_population"),
         normalise_rule_text(rule_text(F.col("rule"))).alias("segment_query"),
-        "rule",
-        "ps_id",
     )
-    return _one_per_segment(dim).select(DIMENSION_COLUMNS)
-
-
-def _one_per_segment(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(ps_name, segment_id)``; the first by folder, name and rule wins."""
-    rest = [c for c in df.columns if c not in ("ps_name", "segment_id")]
-    first = F.min_by(F.struct(*rest), F.struct("folder_name", "segment_name", "rule"))
-    return df.groupBy("ps_name", "segment_id").agg(first.alias("_r")).select("ps_name", "segment_id", "_r.*")
 
 
 @dataclass(frozen=True)
@@ -88,6 +79,8 @@ class SegmentRule:
     segment_query: str | None
     kind: str | None
     sql: str | None
+    #: Dimension rows of the segment: one for each time it is selected, as under two folders.
+    listed: tuple[tuple, ...] = ()
 
 
 def _rule_kind(rule: str | None) -> tuple[str | None, str | None]:
@@ -105,7 +98,8 @@ def _rule_kind(rule: str | None) -> tuple[str | None, str | None]:
 
 
 def collect_segment_rules(selected: DataFrame) -> list[SegmentRule]:
-    """The selected segments, one per ``(ps_name, segment_id)``, with their parsed rules.
+    """The selected segments, one per ``(ps_name, segment_id)``, with their parsed rules; of a segment selected more
+    than once, the first by folder, name and rule counts.
 
     This is the only collect of the membership step; its size is the number of selected
     segments, which the catalog bounds.
@@ -122,14 +116,18 @@ def collect_segment_rules(selected: DataFrame) -> list[SegmentRule]:
         normalise_rule_text(rule_text(F.col("rule"))).alias("segment_query"),
         "rule",
     )
-    rows = sorted(_one_per_segment(dim).collect(), key=lambda r: (r.ps_name or "", r.segment_id or ""))
+    nulls_first = lambda *values: tuple((v is not None, v or "") for v in values)
+    rows = sorted(dim.collect(), key=lambda r: nulls_first(r.ps_name, r.segment_id, r.folder_name, r.segment_name, r.rule))
     rules = []
-    for i, r in enumerate(rows):
+    for i, (_, same) in enumerate(groupby(rows, key=lambda r: (r.ps_name, r.segment_id))):
+        same = list(same)
+        r = same[0]
         kind, sql = _rule_kind(r.rule)
         rules.append(
             SegmentRule(
                 i, r.ps_id, r.ps_name, r.ps_population, r.v5_flag, r.folder_name, r.segment_id,
                 r.segment_name, r.segment_population, r.segment_query, kind, sql,
+                tuple(tuple(row[c] for c in DIMENSION_COLUMNS) for row in same),
             )
         )
     return rules
@@ -161,6 +159,12 @@ def rules_frame(spark: SparkSession, rules: list[SegmentRule]) -> DataFrame:
     return spark.createDataFrame(data, _RULE_SCHEMA)
 
 
+def dimension_frame(spark: SparkSession, rules: list[SegmentRule]) -> DataFrame:
+    """``segment_dimension`` of the collected segments, without reading the catalog again."""
+    schema = T.StructType([_RULE_SCHEMA[c] for c in DIMENSION_COLUMNS])
+    return spark.createDataFrame([row for r in rules for row in r.listed], schema)
+
+
 def sized_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_SEGMENT_LIMIT) -> DataFrame:
     """Broadcast a side whose row count is known and within ``limit``; otherwise leave it to the planner."""
     return F.broadcast(df) if rows <= limit else df

@@ -19,7 +19,7 @@ aggregates plus one shuffle of the member sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencekpi.functions.dates import epoch_to_date_text, in_window, monday_of
-from audiencekpi.functions.numbers import EXACT, as_exact_number, as_number, is_plain_number, round_kpi
+from audiencekpi.functions.numbers import EXACT, as_number, is_plain_number, joined_parts, number_parts, round_kpi, rounded_total
 from audiencekpi.operators.membership import INDEX, SEGMENTS, sized_broadcast
 from audiencekpi.specs import Metric, TimeWindow
 
@@ -36,10 +36,49 @@ from audiencekpi.specs import Metric, TimeWindow
 WEEK = "week_start"
 
 
+#: Aggregates whose values over parts of a profile's rows combine to the value over all of them, and how.
+COMBINED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
+
+
 def _hit(m: Metric) -> str:
     return f"{m.name}__hit"
 
 
+def _rest(m: Metric) -> str:
+    return f"{m.name}__rest"
+
+
+def _row_values(m: Metric, data_type: T.DataType) -> dict[str, Column]:
+    """What a row gives to its profile's value: a mark to count, both parts of a number to sum, or a double."""
+    value = F.expr(m.value)
+    if m.agg == "count":
+        return {m.name: F.when(as_number(value, data_type).isNotNull(), F.lit(1))}
+    if m.agg == "sum":
+        exact, rest = number_parts(value, data_type)
+        return {m.name: exact, _rest(m): rest}
+    return {m.name: as_number(value, data_type)}
+
+
+def _row_types(m: Metric) -> dict[str, str]:
+    return {"count": {m.name: "int"}, "sum": {m.name: EXACT, _rest(m): "double"}}.get(m.agg, {m.name: "double"})
+
+
+def _profile_values(m: Metric, agg: str | None = None) -> dict[str, Column]:
+    """A profile's value: a whole number for counts, else two parts, an exact decimal and the rest as a double."""
+    if m.agg == "count":
+        return {m.name: F.call_function(agg or m.agg, F.col(m.name)).cast("bigint")}
+    if m.agg == "sum":
+        return {m.name: F.sum(m.name), _rest(m): F.sum(_rest(m))}
+    value = joined_parts(F.col(m.name), F.col(_rest(m))) if agg else F.col(m.name)
+    exact, rest = number_parts(F.call_function(m.agg, value).cast("double"), T.DoubleType())
+    return {m.name: exact, _rest(m): rest}
+
+
+def value_columns(m: Metric) -> list[str]:
+    """The columns that carry a metric per profile: its activity flag and its value."""
+    return [_hit(m), m.name] if m.agg == "count" else [_hit(m), m.name, _rest(m)]
+
+
 def filter_metric_rows(df: DataFrame, metric: Metric) -> DataFrame:
     """Rows passing the metric's own filter (a leading ``WHERE`` in the spec is dropped)."""
     pred = metric.predicate
@@ -65,13 +104,6 @@ def filter_time_range(df: DataFrame, time_col: str, start: str, end: str | None
     return df if test is None else df.where(test)
 
 
-def _value(df: DataFrame, m: Metric, data_type: T.DataType | None = None) -> Column:
-    expr = F.expr(m.value)
-    if data_type is None:
-        data_type = df.select(expr.alias("v")).schema[0].dataType
-    return as_exact_number(expr, data_type)
-
-
 def _value_types(df: DataFrame, metrics: list[Metric]) -> dict[str, T.DataType]:
     """Types of the metrics' value expressions on ``df``, found in one analysis."""
     schema = df.select(*[F.expr(m.value).alias(f"v{i}") for i, m in enumerate(metrics)]).schema
@@ -94,21 +126,19 @@ def qualifying_rows(df: DataFrame, metrics: list[Metric], window: TimeWindow | N
     return df.where(test)
 
 
-def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric], key: str, weekly: bool) -> DataFrame:
-    """Rows as ``key`` (and week) plus a flag and a value column for every metric (null for other sources)."""
+def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric], key: str, split: Mapping[str, Column]) -> DataFrame:
+    """Rows as ``key`` (and the columns to split by) plus a flag and values for every metric (null for other sources)."""
     mine = {m.name for m in metrics}
     types = _value_types(df, metrics)
-    cols = [F.col(metrics[0].join_key).alias(key)]
-    if weekly:
-        cols.append(monday_of(epoch_to_date_text(F.col(metrics[0].time_col)).cast("date")).cast("string").alias(WEEK))
+    cols = [F.col(metrics[0].join_key).alias(key), *(c.alias(name) for name, c in split.items())]
     for m in all_metrics:
         if m.name in mine:
             passes = F.lit(True) if m.predicate is None else F.coalesce(F.expr(m.predicate), F.lit(False))
             cols.append(passes.alias(_hit(m)))
-            cols.append(F.when(passes, _value(df, m, types[m.name])).alias(m.name))
+            cols += [F.when(passes, value).cast(_row_types(m)[name]).alias(name) for name, value in _row_values(m, types[m.name]).items()]
         else:
             cols.append(F.lit(None).cast("boolean").alias(_hit(m)))
-            cols.append(F.lit(None).cast(EXACT).alias(m.name))
+            cols += [F.lit(None).cast(kind).alias(name) for name, kind in _row_types(m).items()]
     return df.select(*cols)
 
 
@@ -119,52 +149,68 @@ def profile_metrics(
     as_of: datetime | str | int | None = None,
     key: str = "canonical_id",
     weekly: bool = False,
+    split: Callable[[Column], Column] | None = None,
+    split_name: str = WEEK,
 ) -> DataFrame:
-    """Per-profile values of several metrics: ``key``, and per metric ``<m>__hit`` and ``<m>``.
+    """Per-profile values of several metrics: ``key`` and the ``value_columns`` of each metric.
 
-    With ``weekly`` there is one row per profile and week (Monday to Sunday, UTC) of the events.
+    With ``weekly`` there is one row per profile and week (Monday to Sunday, UTC) of the events; with ``split``, a
+    function of the event time, one per profile and value of it, in the column ``split_name``.
 
     Each source table is read once for all its metrics; all sources are grouped by profile
-    in one aggregation. ``<m>`` (an exact decimal) is null unless the profile is active for
-    ``m``. Only profiles active for at least one metric appear.
+    in one aggregation. The value is null unless the profile is active for the metric. Only
+    profiles active for at least one metric appear.
     """
     metrics = list(metrics)
+    if weekly:
+        split = lambda time: monday_of(epoch_to_date_text(time).cast("date")).cast("string")
     by_source: dict[tuple[str, str, str], list[Metric]] = {}
     for m in metrics:
-        by_source.setdefault((m.source, m.join_key, m.time_col), []).append(m)
+        by_source.setdefault((m.table, m.join_key, m.time_col), []).append(m)
     parts = []
-    for (source, _, _), group in by_source.items():
-        df = sources[source]
-        parts.append(_projected(qualifying_rows(df, group, window, as_of), group, metrics, key, weekly))
+    for (table, _, time_col), group in by_source.items():
+        by = {split_name: split(F.col(time_col))} if split else {}
+        parts.append(_projected(qualifying_rows(sources[table], group, window, as_of), group, metrics, key, by))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    aggs = []
-    for m in metrics:
-        aggs.append(F.max(_hit(m)).alias(_hit(m)))
-        aggs.append(F.call_function(m.agg, F.col(m.name)).cast(EXACT).alias(m.name))
-    keys = [key, WEEK] if weekly else [key]
+    return _by_profile(rows, metrics, [key, split_name] if split else [key])
+
+
+def _by_profile(rows: DataFrame, metrics: list[Metric], keys: list[str], combined: bool = False) -> DataFrame:
+    aggs = [F.max(_hit(m)).alias(_hit(m)) for m in metrics]
+    aggs += [v.alias(name) for m in metrics for name, v in _profile_values(m, COMBINED_BY[m.agg] if combined else None).items()]
     per_profile = rows.groupBy(*keys).agg(*aggs)
-    return per_profile.select(
-        *keys,
-        *[c for m in metrics for c in (
-            F.coalesce(F.col(_hit(m)), F.lit(False)).alias(_hit(m)),
-            F.when(F.col(_hit(m)), F.col(m.name)).alias(m.name),
-        )],
-    )
+    hit = lambda m: F.coalesce(F.col(_hit(m)), F.lit(False)).alias(_hit(m))
+    return per_profile.select(*keys, *[c for m in metrics for c in (hit(m), *(F.when(F.col(_hit(m)), F.col(v)).alias(v) for v in value_columns(m)[1:]))])
+
+
+def combine_profile_metrics(parts: DataFrame, metrics: Iterable[Metric], keys: list[str]) -> DataFrame:
+    """Join the values that ``profile_metrics`` found over separate rows of the same profiles (see ``COMBINED_BY``)."""
+    return _by_profile(parts, list(metrics), keys, combined=True)
 
 
 def profile_metric(df: DataFrame, metric: Metric, window: TimeWindow | None = None, as_of=None) -> DataFrame:
     """One metric per profile: ``join_key`` and the metric value (unrounded double), active profiles only."""
-    rows = qualifying_rows(df, [metric], window, as_of)
-    data_type = _value_types(df, [metric])[metric.name]
-    exact = _value(df, metric, data_type)
-    plain = as_number(F.expr(metric.value), data_type)
-    # Decimals keep sums free of binary noise; values they cannot hold are summed as doubles.
-    rows = rows.select(metric.join_key, exact.alias("exact"), plain.alias("plain"), exact.cast("double").eqNullSafe(plain).alias("fits"))
-    aggregates = [F.call_function(metric.agg, F.col(c)).cast("double").alias(c) for c in ("exact", "plain")]
-    per = rows.groupBy(metric.join_key).agg(*aggregates, F.bool_and("fits").alias("fits"))
-    return per.select(metric.join_key, F.when(F.col("fits"), F.coalesce("exact", "plain")).otherwise(F.col("plain")).alias(metric.name))
+    per = profile_metrics({metric.table: df}, [metric], window, as_of, key=metric.join_key)
+    value = F.col(metric.name).cast("double") if metric.agg == "count" else joined_parts(F.col(metric.name), F.col(_rest(metric)))
+    return per.select(metric.join_key, value.alias(metric.name))
+
+
+def _kpis(m: Metric, uniques: Column) -> list[Column]:
+    """A segment's uniques, total and average from the values of its profiles."""
+    if m.agg == "count":
+        total, average = round_kpi(F.sum(m.name)), round_kpi(F.avg(m.name))
+    else:
+        total, average = total_and_average(F.col(m.name), F.col(_rest(m)))
+    return [uniques.alias(f"{m.name}_uniques"), total.alias(f"{m.name}_total"), average.alias(f"{m.name}_average")]
+
+
+def total_and_average(exact: Column, rest: Column) -> tuple[Column, Column]:
+    """Rounded sum and mean of values given in two parts; null when every value is."""
+    values = F.count(F.coalesce(exact.cast("double"), rest))
+    average = F.when(F.count(rest) == 0, round_kpi(F.avg(exact))).otherwise(round_kpi(F.try_divide(joined_parts(F.sum(exact), F.sum(rest)), values)))
+    return rounded_total(F.sum(exact), F.sum(rest)), average
 
 
 def segment_metrics(
@@ -175,6 +221,7 @@ def segment_metrics(
     segment_count: int,
     key: str = "canonical_id",
     approx_rsd: float | None = None,
+    split_by: Sequence[str] = (WEEK,),
 ) -> DataFrame:
     """Per segment (wide): tags of ``segments`` plus ``<m>_uniques, <m>_total, <m>_average``.
 
@@ -183,12 +230,12 @@ def segment_metrics(
     partial on the map side, so only one small row per segment and task moves. ``uniques``
     is exact (each (segment, profile) pair occurs once); with ``approx_rsd`` it is a
     HyperLogLog++ estimate instead. A segment with no active member for a metric gets
-    nulls for it. Weekly values give one row per segment and week.
+    nulls for it. Values split by week, or by another column named in ``split_by``, give one row per segment and week.
     """
     metrics = list(metrics)
-    weeks = [c for c in per_profile.columns if c == WEEK]
+    weeks = [c for c in per_profile.columns if c in split_by]
     joined = per_profile.join(sets.select(key, SEGMENTS), key, "inner")
-    cols = [key, *weeks] + [c for m in metrics for c in (_hit(m), m.name)]
+    cols = [key, *weeks] + [c for m in metrics for c in value_columns(m)]
     exploded = joined.select(F.explode(SEGMENTS).alias(INDEX), *cols)
     aggs = []
     for m in metrics:
@@ -196,19 +243,15 @@ def segment_metrics(
             uniques = F.count_if(F.col(_hit(m)))
         else:
             uniques = F.approx_count_distinct(F.when(F.col(_hit(m)), F.col(key)), approx_rsd)
-        aggs += [
-            uniques.alias(f"{m.name}_uniques"),
-            F.sum(m.name).alias(f"{m.name}_total"),
-            F.avg(m.name).alias(f"{m.name}_average"),
-        ]
+        aggs += _kpis(m, uniques)
     per_segment = exploded.groupBy(INDEX, *weeks).agg(*aggs)
     out = [F.col(INDEX), *weeks]
     for m in metrics:
         active = F.col(f"{m.name}_uniques") > 0
         out += [
             F.when(active, F.col(f"{m.name}_uniques")).cast("bigint").alias(f"{m.name}_uniques"),
-            F.when(active, round_kpi(F.col(f"{m.name}_total"))).alias(f"{m.name}_total"),
-            F.when(active, round_kpi(F.col(f"{m.name}_average"))).alias(f"{m.name}_average"),
+            F.when(active, F.col(f"{m.name}_total")).alias(f"{m.name}_total"),
+            F.when(active, F.col(f"{m.name}_average")).alias(f"{m.name}_average"),
         ]
     tags = sized_broadcast(segments, segment_count)
     return per_segment.select(*out).join(tags, INDEX)
@@ -241,7 +284,7 @@ def segment_kpis(
 ) -> DataFrame:
     """One metric per segment with an active member: ``ps_name, segment_id, segment_name`` and
     ``<m>_uniques, <m>_total, <m>_average``."""
-    wide = multi_metric(sets, {metric.source: source}, [metric], window, segments, segment_count, as_of)
+    wide = multi_metric(sets, {metric.table: source}, [metric], window, segments, segment_count, as_of)
     return single_metric_kpis(wide, metric)
 
 
@@ -298,13 +341,13 @@ def segment_uniques(joined: DataFrame, value_col: str, key: str = "canonical_id"
 
 
 def segment_total(joined: DataFrame, value_col: str) -> DataFrame:
-    exact = F.col(value_col).cast(EXACT)
-    return joined.groupBy("ps_name", "segment_id").agg(round_kpi(F.sum(exact)).alias(f"{value_col}_total"))
+    total, _ = total_and_average(*number_parts(F.col(value_col), joined.schema[value_col].dataType))
+    return joined.groupBy("ps_name", "segment_id").agg(total.alias(f"{value_col}_total"))
 
 
 def segment_average(joined: DataFrame, value_col: str) -> DataFrame:
-    exact = F.col(value_col).cast(EXACT)
-    return joined.groupBy("ps_name", "segment_id").agg(round_kpi(F.avg(exact)).alias(f"{value_col}_average"))
+    _, average = total_and_average(*number_parts(F.col(value_col), joined.schema[value_col].dataType))
+    return joined.groupBy("ps_name", "segment_id").agg(average.alias(f"{value_col}_average"))
 
 
 def metric_input_counts(
@@ -315,7 +358,7 @@ def metric_input_counts(
     metrics = list(metrics)
     by_source: dict[str, list[Metric]] = {}
     for m in metrics:
-        by_source.setdefault(m.source, []).append(m)
+        by_source.setdefault(m.table, []).append(m)
     parts = []
     for source, group in by_source.items():
         df = sources[source]
@@ -327,7 +370,7 @@ def metric_input_counts(
             w = window_test(df, m.time_col, window, as_of)
             in_win = keyed if w is None else keyed & F.coalesce(w, F.lit(False))
             passes = in_win if m.predicate is None else in_win & F.coalesce(F.expr(m.predicate), F.lit(False))
-            bad = passes & _value(df, m, types[m.name]).isNull()
+            bad = passes & as_number(F.expr(m.value), types[m.name]).isNull()
             aggs += [
                 F.count_if(keyed).alias(f"{m.name}__keyed"),
                 F.count_if(in_win).alias(f"{m.name}__win"),

@@ -14,22 +14,14 @@ from pyspark.sql import functions as F
 from audiencekpi.functions.dates import monday_of
 from audiencekpi.functions.numbers import exact_ratio, round_kpi
 from audiencekpi.functions.text import name_matches
-from audiencekpi.operators.history import SEGMENT_KEY, dedupe_history_reruns
+from audiencekpi.operators.history import SEGMENT_KEY, dedupe_history_reruns, last_rows
 
 TREND_METRICS = ("pageviews", "spend", "email_opens")
 
 
-def _ordered_last(df: DataFrame, partition: list[str]) -> DataFrame:
-    """The row with the largest time per partition; rows that tie on time are ordered by
-    their other columns in table order (nulls last), so the choice is deterministic."""
-    rest = [c for c in df.columns if c not in partition and c != "time"]
-    w = Window.partitionBy(*partition).orderBy(F.col("time").desc(), *[F.col(c).asc_nulls_last() for c in rest])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def latest_by_segment(history: DataFrame) -> DataFrame:
     """Each segment's own latest daily row, even when it missed the latest run."""
-    return _ordered_last(dedupe_history_reruns(history), SEGMENT_KEY)
+    return last_rows(dedupe_history_reruns(history), SEGMENT_KEY)
 
 
 def _pct(change, before):
@@ -38,7 +30,7 @@ def _pct(change, before):
 
 def population_growth_daily(history: DataFrame) -> DataFrame:
     """Day-to-day population with the previous day it is compared with, absolute and percent change."""
-    daily = _ordered_last(dedupe_history_reruns(history), [*SEGMENT_KEY, "event_date"]).withColumnRenamed("segment_population", "population")
+    daily = dedupe_history_reruns(history).withColumnRenamed("segment_population", "population")
     w = Window.partitionBy(*SEGMENT_KEY).orderBy("event_date")
     prev = F.lag("population").over(w)
     out = daily.select(
@@ -65,11 +57,7 @@ def _period_start(grain: str) -> tuple[str, Column]:
 def _period_last(history: DataFrame, grain: str) -> tuple[str, DataFrame]:
     name, start = _period_start(grain)
     daily = dedupe_history_reruns(history).withColumn(name, start)
-    return name, _ordered_last(daily, SEGMENT_KEY + [name])
-
-
-def _weekly_last(history: DataFrame) -> DataFrame:
-    return _period_last(history, "week")[1]
+    return name, last_rows(daily, SEGMENT_KEY + [name])
 
 
 def population_growth(history: DataFrame, grain: str = "week") -> DataFrame:
@@ -96,7 +84,7 @@ def _kpi_columns(metrics: Iterable[str]) -> list[str]:
 
 def kpi_trend_daily(history: DataFrame, metrics: Iterable[str] = TREND_METRICS) -> DataFrame:
     """Daily KPI series per segment, one snapshot per day, values copied (never summed)."""
-    daily = _ordered_last(dedupe_history_reruns(history), SEGMENT_KEY + ["event_date"])
+    daily = dedupe_history_reruns(history)
     return daily.select(*SEGMENT_KEY, "event_date", "segment_name", *_kpi_columns(metrics))
 
 

@@ -28,6 +28,7 @@ from audiencekpi.operators.rule_checks import usable_rules
 from audiencekpi.session import checkpoint_root
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import BEHAVIOUR_TABLES, CATALOG_TABLE, PROFILE_TABLE, read_table
+from audiencekpi.sources.versions import current_path, read_current, replace_table
 from audiencekpi.specs import RunConfig
 
 log = logging.getLogger(__name__)
@@ -77,18 +78,19 @@ def unfinished_run(spark: SparkSession, tables_dir: str, run_root: str, config:
 
 
 def stage_table(spark: SparkSession, path: str, build, resume: bool = True) -> DataFrame:
-    """Read a finished stage, or build, write and read it back."""
-    if resume and sinks.path_exists(spark, f"{path}/_SUCCESS"):
+    """Read a finished stage, or build, write and read it back; without ``resume`` it replaces an earlier one."""
+    if resume and current_path(spark, path):
         log.info("stage %s already written; reading it", path)
-        return spark.read.parquet(path)
-    sinks.write_overwrite(build(), path)
-    return spark.read.parquet(path)
+        return read_current(spark, path)
+    return replace_table(build(), path)
 
 
 @dataclass
 class Members:
-    """Membership of a run: the segment list, member sets and the long membership table."""
+    """Membership of a run: the dimension of selected segments, the numbered segment list (one entry per
+    ``(ps_name, segment_id)``), member sets and the long membership table."""
 
+    dimension: DataFrame
     rules: list[mem.SegmentRule]
     segments: DataFrame
     sets: DataFrame
@@ -139,11 +141,12 @@ def build_members(
             log.warning("segments without members, as their rules fail: %s", sorted({r.segment_id for r in rules} - {r.segment_id for r in usable}))
             sets = stage_table(spark, folders.member_sets, lambda: build_sets(usable), resume)
         membership = stage_table(spark, folders.membership, lambda: mem.explode_members(sets, segments, len(rules)), resume)
-    return Members(rules, segments, sets, membership)
+    return Members(mem.dimension_frame(spark, rules), rules, segments, sets, membership)
 
 
 def wide_kpis(tables: Mapping[str, DataFrame], members: Members, config: RunConfig, approx_rsd: float | None = None) -> DataFrame:
-    """All configured metrics per selected segment (segments without activity included, with nulls).
+    """All configured metrics per selected segment (segments without activity included, with nulls). A segment
+    selected under two folders has a row for each, with the same KPIs.
 
     Uniques are exact unless ``approx_rsd`` (or the config's ``approx_uniques_rsd``) asks for
     HyperLogLog++ estimates.
@@ -153,8 +156,7 @@ def wide_kpis(tables: Mapping[str, DataFrame], members: Members, config: RunConf
     per_segment = met.segment_metrics(
         members.sets, per_profile, config.metrics, members.segments, len(members.rules), approx_rsd=approx_rsd
     )
-    dimension = members.segments.select(mem.DIMENSION_COLUMNS)
-    return met.widen_metrics(dimension, per_segment, config.metrics)
+    return met.widen_metrics(members.dimension, per_segment, config.metrics)
 
 
 def flag_against_history(stamped: DataFrame, spark: SparkSession, history_path: str | None, event_date: str) -> DataFrame:
@@ -211,6 +213,6 @@ def run_daily(
             sinks.conform_export(sinks.read_history(spark, history_path), {"date": ["event_date"]}),
             f"{export_folder.rstrip('/')}/kpi_history",
         )
-        sinks.write_overwrite(sinks.conform_export(spark.read.parquet(folders.catalog)), f"{export_folder.rstrip('/')}/segment_catalog")
+        sinks.write_overwrite(sinks.conform_export(read_current(spark, folders.catalog)), f"{export_folder.rstrip('/')}/segment_catalog")
     sinks.write_overwrite(spark.range(1), folders.finished)
     return day

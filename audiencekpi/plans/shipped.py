@@ -4,8 +4,8 @@ Each function takes a session and the folder holding the input tables (one
 ``<name>.parquet`` per table) and returns a DataFrame. The shipped configuration: run time
 2027-01-01 07:00 UTC, a 20-month look-back window, generations V5 and V4, parent pattern
 ``ml_|test``, folder pattern ``rfm|nba|next|test``, folder depth 10, and the nine metrics
-of ``audiencekpi.specs.SHIPPED_METRICS``. Jobs that keep a table write it under a new
-folder below the session's checkpoint folder and return the table as stored.
+of ``audiencekpi.specs.SHIPPED_METRICS``. Jobs that keep a table replace the one they
+kept before for the same folder, below the session's checkpoint folder, and return it as stored.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from audiencekpi.operators import metrics as met
 from audiencekpi.operators import reports as rep
 from audiencekpi.plans.catalog_build import build_catalog, catalog_parts
 from audiencekpi.plans.daily import Members, build_members, load_tables, wide_kpis
-from audiencekpi.session import work_folder, written_once
+from audiencekpi.session import lasting_folder, work_folder, written_once
 from audiencekpi.sources import catalog_documents as docs_src
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import read_table
+from audiencekpi.sources.versions import current_path, replace_table
 from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, TimeWindow, metric_by_name
 
 RUN = SHIPPED_RUN
@@ -67,8 +68,9 @@ def _members(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame]
     return tables, build_members(spark, tables, RUN)
 
 
-def _keep(df: DataFrame, name: str) -> DataFrame:
-    return sinks.overwrite_and_read(df, f"{work_folder(df.sparkSession, name)}/{name}")
+def _keep(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Replace the table that the job keeps for these input tables, and return it as stored."""
+    return replace_table(df, lasting_folder(df.sparkSession, tables_dir, name))
 
 
 # ---- catalog ------------------------------------------------------------------------
@@ -136,12 +138,12 @@ def dedupe_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_segment_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog table, overwritten and read back."""
-    return _keep(_catalog(spark, tables_dir), "catalog")
+    return _keep(_catalog(spark, tables_dir), tables_dir, "catalog")
 
 
 def quarantine_catalog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable catalog documents, written apart from the catalog."""
-    return _keep(docs_src.quarantined_documents(_docs(spark, tables_dir)), "quarantined_documents")
+    return _keep(docs_src.quarantined_documents(_docs(spark, tables_dir)), tables_dir, "quarantined_documents")
 
 
 def folder_descendants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +179,7 @@ def filter_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The selected segments, overwritten and read back."""
-    return _keep(_selected(spark, tables_dir), "selected_segments")
+    return _keep(_selected(spark, tables_dir), tables_dir, "selected_segments")
 
 
 def segments_in_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,27 +204,27 @@ def union_segment_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_segments_to_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily membership job: every stage written under a run folder, membership read back."""
+    """The daily membership job: its stages and the membership table replace those of an earlier run."""
     from audiencekpi.plans.daily import RunFolders
 
     tables = load_tables(spark, tables_dir)
-    folders = RunFolders(work_folder(spark, "membership_run"))
-    return build_members(spark, tables, RUN, folders, resume=True).membership
+    folders = RunFolders(lasting_folder(spark, tables_dir, "membership_run"))
+    return build_members(spark, tables, RUN, folders, resume=False).membership
 
 
 def member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, members = _members(spark, tables_dir)
-    return mem.member_counts(members.segments.select(mem.DIMENSION_COLUMNS), members.membership)
+    return mem.member_counts(members.dimension, members.membership)
 
 
 def check_segment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status of every selected segment's rule; usable and rejected rules are also kept apart, by ``usable``."""
+    """The status of every selected segment's rule; usable and rejected rules are kept as separate tables."""
     profiles, selected = read_table(spark, tables_dir, "profiles"), written_once(_selected(spark, tables_dir), "rules_to_check")
     others = {name: read_table(spark, tables_dir, name) for name in ("transactions", "email_activity")}
     checked = rule_checks.check_segment_rules(spark, profiles, selected, others)
-    folder = work_folder(spark, "checked_rules")
-    checked.withColumn("usable", F.col("status") == "ok").write.partitionBy("usable").parquet(folder)
-    return spark.read.parquet(folder).drop("usable")
+    checked = written_once(checked, "checked_rules")
+    usable, rejected = (_keep(checked.where(test), tables_dir, name) for test, name in (("status = 'ok'", "usable_rules"), ("status != 'ok'", "rejected_rules")))
+    return usable.unionByName(rejected)
 
 
 def segment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,12 +237,12 @@ def segment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- metrics ------------------------------------------------------------------------
 
 
-def _kpis_of(spark: SparkSession, tables_dir: str, metric: Metric, window: TimeWindow | None, keep: bool = True) -> DataFrame:
+def _kpis_of(spark: SparkSession, tables_dir: str, metric: Metric, window: TimeWindow | None) -> DataFrame:
     tables, members = _members(spark, tables_dir)
     per_profile = met.profile_metrics(tables, [metric], window, RUN.as_of)
     wide = met.segment_metrics(members.sets, per_profile, [metric], members.segments, len(members.rules))
     out = met.single_metric_kpis(wide, metric)
-    return _keep(out, f"{metric.name}_kpis") if keep else out
+    return _keep(out, tables_dir, f"{metric.name}_kpis")
 
 
 def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,10 +417,8 @@ def metric_input_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_order_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose order value is not a number, written apart from the clean rows."""
     clean, bad = met.split_order_values(read_table(spark, tables_dir, "transactions"))
-    folder = work_folder(spark, "order_values")
-    sinks.write_overwrite(clean, f"{folder}/clean")
-    sinks.write_overwrite(bad, f"{folder}/quarantined")
-    return spark.read.parquet(f"{folder}/quarantined")
+    _keep(clean, tables_dir, "clean_order_values")
+    return _keep(bad, tables_dir, "quarantined_order_values")
 
 
 def late_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,7 +489,7 @@ def totals_vs_uniques(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history cast for BI use, ``event_date`` as a date, written over the export table."""
     conformed = sinks.conform_export(_history(spark, tables_dir), {"date": ["event_date"]})
-    return _keep(conformed, "export_history")
+    return _keep(conformed, tables_dir, "export_history")
 
 
 def publish_bi_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,17 +497,14 @@ def publish_bi_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per published table: name, path, row count and column count.
     """
-    folder = work_folder(spark, "bi_model")
     published = {
         "kpi_history": sinks.conform_export(_history(spark, tables_dir), {"date": ["event_date"]}),
         "segment_catalog": sinks.conform_export(_catalog(spark, tables_dir)),
     }
     rows = []
     for name, df in published.items():
-        path = f"{folder}/{name}"
-        sinks.write_overwrite(df, path)
-        stored = spark.read.parquet(path)
-        rows.append((name, path, stored.count(), len(stored.columns)))
+        stored = _keep(df, tables_dir, f"bi_model/{name}")
+        rows.append((name, current_path(spark, lasting_folder(spark, tables_dir, f"bi_model/{name}")), stored.count(), len(stored.columns)))
     return spark.createDataFrame(rows, "table_name string, path string, row_count bigint, column_count int")
 
 

@@ -8,6 +8,7 @@ session without one is an error, since a machine-local folder is not shared by e
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,6 +34,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/audiencekpi/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job over ``tables_dir`` keeps its table from run to run, under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/audiencekpi/tables/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """Write a table that several later steps read, under a new working folder, and read it back.
 

@@ -48,12 +48,6 @@ def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
-def overwrite_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` over the table at ``path`` and return the table as stored."""
-    write_overwrite(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def append_snapshot(snapshot: DataFrame, path: str) -> None:
     """Write a run's snapshot into the history, one partition per ``event_date``.
 

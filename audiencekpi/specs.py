@@ -47,7 +47,8 @@ class Metric:
     ``agg`` is any one-argument Spark aggregate (``count`` and ``sum`` are shipped);
     ``value`` is a SQL expression read as a number (text that is not a plain decimal
     becomes null, so ``count`` counts numeric values only and ``'1'`` counts rows);
-    ``filter`` is an optional SQL boolean expression (a leading ``WHERE`` is accepted).
+    ``filter`` is an optional SQL boolean expression (a leading ``WHERE`` is accepted);
+    ``database`` names where the source table lies, if not among the run's own tables.
     """
 
     name: str
@@ -57,6 +58,12 @@ class Metric:
     filter: str | None = None
     join_key: str = "canonical_id"
     time_col: str = "time"
+    database: str | None = None
+
+    @property
+    def table(self) -> str:
+        """The source as a run looks it up: ``database.source``, or the source alone."""
+        return f"{self.database}.{self.source}" if self.database else self.source
 
     @property
     def predicate(self) -> str | None:

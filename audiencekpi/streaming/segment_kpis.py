@@ -23,27 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from audiencekpi.functions.numbers import EXACT, value_column
 from audiencekpi.operators import metrics as met
 from audiencekpi.sources import sinks
 from audiencekpi.specs import Metric, TimeWindow
 
-# Aggregates whose per-batch partial values combine by summing.
-ADDITIVE = {"count": "sum", "sum": "sum"}
-
-
-def _increments(batch: DataFrame, metric: Metric, window: TimeWindow | None, as_of) -> DataFrame:
-    rows = met.qualifying_rows(batch, [metric], window, as_of)
-    value = value_column(rows, metric.value)
-    return rows.groupBy(F.col(metric.join_key).alias("key")).agg(
-        F.call_function(metric.agg, value).cast(EXACT).alias("v"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def _profile_totals(spark: SparkSession, state: str, metric: Metric, upto: int) -> DataFrame:
     """Per-profile totals over batches ``0..upto``: the latest base plus the increments after it."""
-    combine = ADDITIVE[metric.agg]
+    columns = [metric.join_key, *met.value_columns(metric)]
     parts = []
     since = -1
     if sinks.path_exists(spark, f"{state}/base"):
@@ -51,11 +37,11 @@ def _profile_totals(spark: SparkSession, state: str, metric: Metric, upto: int)
         latest = bases.agg(F.max("upto")).first()[0]
         if latest is not None:
             since = int(latest)
-            parts.append(bases.where(F.col("upto") == since).select("key", "v"))
+            parts.append(bases.where(F.col("upto") == since).select(columns))
     incs = spark.read.parquet(f"{state}/increments").where((F.col("batch_id") > since) & (F.col("batch_id") <= upto))
-    parts.append(incs.select("key", "v"))
+    parts.append(incs.select(columns))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy("key").agg(F.call_function(combine, F.col("v")).cast(EXACT).alias("v"))
+    return met.combine_profile_metrics(rows, [metric], [metric.join_key])
 
 
 def refresh_segment_table(
@@ -69,12 +55,7 @@ def refresh_segment_table(
     upto: int,
 ) -> None:
     """Recompute the per-segment table from the per-profile totals of batches ``0..upto``."""
-    totals = _profile_totals(spark, state, metric, upto)
-    per_profile = totals.select(
-        F.col("key").alias(metric.join_key),
-        F.lit(True).alias(f"{metric.name}__hit"),
-        F.col("v").alias(metric.name),
-    )
+    per_profile = _profile_totals(spark, state, metric, upto)
     wide = met.segment_metrics(sets, per_profile, [metric], segments, segment_count, key=metric.join_key)
     sinks.write_overwrite(met.single_metric_kpis(wide, metric), output)
 
@@ -96,14 +77,15 @@ def start_segment_kpi_stream(
     """Start the stream over ``rows`` (a streaming DataFrame of the metric's source table).
 
     ``state`` holds the streaming checkpoint and the increments; ``output`` is the
-    per-segment table. Only additive aggregates (``count``, ``sum``) are supported.
+    per-segment table. Only aggregates that combine over batches are supported.
     """
-    if metric.agg not in ADDITIVE:
-        raise ValueError(f"streaming supports {sorted(ADDITIVE)} aggregates, not {metric.agg!r}")
+    if metric.agg not in met.COMBINED_BY:
+        raise ValueError(f"streaming supports {sorted(met.COMBINED_BY)} aggregates, not {metric.agg!r}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        sinks.write_overwrite(_increments(batch, metric, window, as_of), f"{state}/increments/batch_id={batch_id}")
+        increment = met.profile_metrics({metric.table: batch}, [metric], window, as_of, key=metric.join_key)
+        sinks.write_overwrite(increment, f"{state}/increments/batch_id={batch_id}")
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             base = _profile_totals(session, state, metric, batch_id)
             sinks.write_overwrite(base, f"{state}/base/upto={batch_id}")

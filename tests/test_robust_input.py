@@ -1,5 +1,6 @@
 """Input that is valid but unusual, and rules that must not run: all made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from audiencekpi.operators import membership, metrics, reports
@@ -42,3 +43,19 @@ def test_daily_growth_ignores_the_order_of_tied_rows(spark, data_root):
     tied = history.unionByName(history.withColumn("segment_population", F.col("segment_population") + 5))
     one, other = (sorted(map(str, reports.population_growth_daily(h).collect())) for h in (tied.coalesce(1), tied.orderBy(F.col("segment_population").desc()).coalesce(1)))
     assert one == other
+
+
+def test_segment_totals_hold_any_number(spark):
+    orders = [("a", "1" + "0" * 30), ("a", "5"), ("b", "5"), ("c", "1" + "0" * 28), ("c", "1" + "0" * 28), ("d", "0.00000000001"), ("e", "67.665"), ("f", "0.1"), ("f", "0.2"), ("g", "n/a")]
+    tx = spark.createDataFrame(orders, "canonical_id string, order_value string").withColumn("time", F.lit(0).cast("long"))
+    groups = [["a", "b"], ["c"], ["d"], ["e"], ["f"], ["g"], ["d", "e", "g"]]
+    sets = spark.createDataFrame([(p, p, [i for i, g in enumerate(groups) if p in g]) for p in "abcdefg"], "canonical_id string, cdp_customer_id string, segments array<int>")
+    segs = spark.createDataFrame([(i, "P", str(i), "S") for i in range(len(groups))], "segment_index int, ps_name string, segment_id string, segment_name string")
+    spend = Metric("spend", "transactions", "sum", "order_value")
+    largest = Metric("largest", "transactions", "max", "order_value")
+    wide = metrics.multi_metric(sets, {"transactions": tx}, [spend, largest], None, segs, len(groups)).collect()
+    got = {int(r.segment_id): (r.spend_total, r.spend_average, r.largest_total, r.largest_average) for r in wide}
+    assert got == {0: (1e30, 5e29, 1e30, 5e29), 1: (2e28, 2e28, 1e28, 1e28), 2: (0.0,) * 4, 3: (67.67,) * 4, 4: (0.3, 0.3, 0.2, 0.2), 5: (None,) * 4, 6: (67.67, 33.83, 67.67, 33.83)}
+    per = metrics.profile_metric(tx, spend).withColumns({"ps_name": F.lit("P"), "segment_id": F.lit("1")})
+    assert metrics.segment_total(per, "spend").first().spend_total == pytest.approx(1.02e30)
+    assert metrics.segment_average(per, "spend").first().spend_average == pytest.approx(1.7e29)
