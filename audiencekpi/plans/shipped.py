@@ -10,6 +10,8 @@ kept before for the same folder, below the session's checkpoint folder, and retu
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ from audiencekpi.operators import history as hist
 from audiencekpi.operators import membership as mem
 from audiencekpi.operators import metrics as met
 from audiencekpi.operators import reports as rep
+from audiencekpi.plans import configured
 from audiencekpi.plans.catalog_build import build_catalog, catalog_parts
 from audiencekpi.plans.daily import Members, build_members, load_tables, wide_kpis
 from audiencekpi.session import lasting_folder, work_folder, written_once
 from audiencekpi.sources import catalog_documents as docs_src
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import read_table
+from audiencekpi.sources.tables import scan_behavior as scan_source
 from audiencekpi.sources.versions import current_path, replace_table
 from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, TimeWindow, metric_by_name
 
@@ -397,6 +401,20 @@ def segment_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.segment_average(_spend_members(spark, tables_dir), "spend")
 
 
+def scan_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the ad-click metric reads of the page views: key, time and URL."""
+    return scan_source(spark, tables_dir, metric_by_name("ad_clicks"))
+
+
+def run_configured_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest order, app orders and bounced mails per segment, as the configuration file beside this module asks.
+
+    The file's database ml_dev stands for the folder of tables.
+    """
+    with resources.as_file(resources.files("audiencekpi.plans") / "order_and_bounce_metrics.yml") as config:
+        return configured.run_configured_metrics(spark, tables_dir, str(config), lasting_folder(spark, tables_dir, "configured_metrics"), {"ml_dev": tables_dir}, RUN.as_of)
+
+
 def filter_metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.filter_metric_rows(read_table(spark, tables_dir, "page_views"), metric_by_name("ad_clicks"))
 

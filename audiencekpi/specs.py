@@ -78,11 +78,12 @@ class Metric:
         return cls(
             name=spec["metric"] if "metric" in spec else spec["name"],
             source=spec.get("source") or spec.get("src_table"),
-            agg=spec.get("agg", "count"),
+            agg=str(spec.get("agg") or "count").lower(),
             value=str(spec.get("value", spec.get("agg_col_name", "1"))),
             filter=spec.get("filter") or None,
             join_key=spec.get("join_key", "canonical_id"),
             time_col=spec.get("time_col", spec.get("unixtime_col", "time")),
+            database=spec.get("database") or spec.get("src_db") or None,
         )
 
 
@@ -136,6 +137,8 @@ class TimeWindow:
     align: bool = False
 
     OPEN_END = "2222-02-02"
+    # Names that configuration files have for the two kinds.
+    KINDS = {"TD_INTERVAL": "lookback", "TD_TIME_RANGE": "range"}
 
     @classmethod
     def none(cls) -> "TimeWindow":
@@ -153,9 +156,9 @@ class TimeWindow:
     def from_config(cls, filters: Mapping) -> "TimeWindow":
         """The window a configuration asks for: ``time_filter_type`` is ``none``, ``lookback`` or
         ``range``; ``apply_time_filter: no`` switches it off. Any other type is an error."""
-        if str(filters.get("apply_time_filter", "yes")).strip().lower() == "no":
+        if str(filters.get("apply_time_filter", "yes")).strip().lower() in ("no", "false"):  # YAML reads a bare no as false
             return cls.none()
-        kind = filters.get("time_filter_type")
+        kind = cls.KINDS.get(filters.get("time_filter_type"), filters.get("time_filter_type"))
         if kind == "none":
             return cls.none()
         if kind not in ("lookback", "range"):
