@@ -17,6 +17,15 @@ def epoch_to_date_text(seconds: Column) -> Column:
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
 
 
+def seconds_of(time: Column, data_type: T.DataType) -> Column:
+    """An event time, kept as epoch seconds or as a timestamp, in epoch seconds."""
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_seconds(time)
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return time
+
+
 def monday_of(day: Column) -> Column:
     """The Monday that starts the Monday-to-Sunday week of a date."""
     return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from audiencekpi.functions.dates import epoch_to_date_text, in_window, monday_of
+from audiencekpi.functions.dates import epoch_to_date_text, in_window, monday_of, seconds_of
 from audiencekpi.functions.numbers import EXACT, as_number, is_plain_number, joined_parts, number_parts, round_kpi, rounded_total
 from audiencekpi.operators.membership import INDEX, SEGMENTS, sized_broadcast
 from audiencekpi.specs import Metric, TimeWindow
@@ -155,7 +155,7 @@ def profile_metrics(
     """Per-profile values of several metrics: ``key`` and the ``value_columns`` of each metric.
 
     With ``weekly`` there is one row per profile and week (Monday to Sunday, UTC) of the events; with ``split``, a
-    function of the event time, one per profile and value of it, in the column ``split_name``.
+    function of the event time in seconds, one per profile and value of it, in the column ``split_name``.
 
     Each source table is read once for all its metrics; all sources are grouped by profile
     in one aggregation. The value is null unless the profile is active for the metric. Only
@@ -169,7 +169,7 @@ def profile_metrics(
         by_source.setdefault((m.table, m.join_key, m.time_col), []).append(m)
     parts = []
     for (table, _, time_col), group in by_source.items():
-        by = {split_name: split(F.col(time_col))} if split else {}
+        by = {split_name: split(seconds_of(F.col(time_col), sources[table].schema[time_col].dataType))} if split else {}
         parts.append(_projected(qualifying_rows(sources[table], group, window, as_of), group, metrics, key, by))
     rows = parts[0]
     for p in parts[1:]:
@@ -190,6 +190,44 @@ def combine_profile_metrics(parts: DataFrame, metrics: Iterable[Metric], keys: l
     return _by_profile(parts, list(metrics), keys, combined=True)
 
 
+def _span_number(time: Column, edges: list[int], first: int = 0) -> Column:
+    """How many of the sorted edges lie at or before the time, found by halving them."""
+    if not edges:
+        return F.lit(first)
+    half = len(edges) // 2
+    return F.when(time < edges[half], _span_number(time, edges[:half], first)).otherwise(_span_number(time, edges[half + 1 :], first + half + 1))
+
+
+def profile_metrics_by_window(
+    sources: Mapping[str, DataFrame],
+    metrics: Iterable[Metric],
+    windows: Mapping[str, tuple[int | None, int | None]],
+    name: str,
+    key: str = "canonical_id",
+) -> DataFrame:
+    """``profile_metrics`` for several windows at once, the window's name in the column ``name``.
+
+    ``windows`` gives bounds in epoch seconds, half-open. Their edges cut time into spans. Events are reduced to one
+    row per profile and span, so overlapping windows share both the scan and most of the aggregation; then each
+    window joins the spans it consists of. Metrics whose aggregate cannot be joined (see ``COMBINED_BY``) make every
+    event count in each of its windows instead, still in one scan.
+    """
+    metrics = list(metrics)
+    lows, highs = zip(*windows.values())
+    whole = TimeWindow.seconds(None if None in lows else min(lows), None if None in highs else max(highs))
+    if any(m.agg not in COMBINED_BY for m in metrics):
+        inside = lambda time, lo, hi: F.coalesce(in_window(time, lo, hi), F.lit(True)) if (lo, hi) != (None, None) else F.lit(True)
+        own = lambda time: F.explode(F.array_compact(F.array(*(F.when(inside(time, *bounds), F.lit(n)) for n, bounds in windows.items()))))
+        return profile_metrics(sources, metrics, whole, key=key, split=own, split_name=name)
+    edges = sorted({edge for edge in (*lows, *highs) if edge is not None})
+    starts = [None, *edges]
+    covers = lambda lo, hi, start: (lo is None or (start is not None and start >= lo)) and (hi is None or start is None or start < hi)
+    spans = [(i, [n for n, (lo, hi) in windows.items() if covers(lo, hi, start)]) for i, start in enumerate(starts)]
+    parts = profile_metrics(sources, metrics, whole, key=key, split=lambda time: _span_number(time, edges), split_name="span")
+    table = F.broadcast(parts.sparkSession.createDataFrame(spans, "span int, windows array<string>"))
+    return combine_profile_metrics(parts.join(table, "span").withColumn(name, F.explode("windows")), metrics, [key, name])
+
+
 def profile_metric(df: DataFrame, metric: Metric, window: TimeWindow | None = None, as_of=None) -> DataFrame:
     """One metric per profile: ``join_key`` and the metric value (unrounded double), active profiles only."""
     per = profile_metrics({metric.table: df}, [metric], window, as_of, key=metric.join_key)
@@ -315,14 +353,16 @@ def single_metric_kpis(wide: DataFrame, metric: Metric) -> DataFrame:
     )
 
 
-def widen_metrics(dimension: DataFrame, wide: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
+def widen_metrics(dimension: DataFrame, wide: DataFrame, metrics: Iterable[Metric], split_by: Sequence[str] = ()) -> DataFrame:
     """Each segment of the dimension with three KPI columns per metric, in spec order.
 
-    Segments without activity get nulls; the row count equals the dimension's.
+    Segments without activity get nulls; the row count equals the dimension's. KPIs split by further
+    columns meet the dimension rows with the same values of these.
     """
+    keys = ["ps_name", "segment_id", *split_by]
     cols = [c for m in metrics for c in (f"{m.name}_uniques", f"{m.name}_total", f"{m.name}_average")]
-    kpis = wide.select("ps_name", "segment_id", *cols)
-    return dimension.join(kpis, ["ps_name", "segment_id"], "left").select(*dimension.columns, *cols)
+    kpis = wide.select(*keys, *cols)
+    return dimension.join(kpis, keys, "left").select(*dimension.columns, *cols)
 
 
 # ---- single-table diagnostics -------------------------------------------------------

@@ -25,7 +25,7 @@ from audiencekpi.operators import metrics as met
 from audiencekpi.operators.catalog import select_segments
 from audiencekpi.plans.catalog_build import build_catalog
 from audiencekpi.operators.rule_checks import usable_rules
-from audiencekpi.session import checkpoint_root
+from audiencekpi.session import checkpoint_root, written_once
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import BEHAVIOUR_TABLES, CATALOG_TABLE, PROFILE_TABLE, read_table
 from audiencekpi.sources.versions import current_path, read_current, replace_table
@@ -111,7 +111,8 @@ def build_members(
 ) -> Members:
     """Catalog → selection → member sets → long membership.
 
-    Without ``folders`` everything stays lazy; with them every stage is written.
+    Without ``folders`` only the member sets are written; with them every stage is. A rule that
+    fails when it runs is set aside, and the other segments are measured.
     """
     docs = tables[CATALOG_TABLE]
     profiles = tables[PROFILE_TABLE]
@@ -127,19 +128,21 @@ def build_members(
     def build_sets(usable: list[mem.SegmentRule] = rules) -> DataFrame:
         return mem.member_sets(spark, profiles, usable, others)
 
+    def store(build) -> DataFrame:
+        return written_once(build(), "member_sets") if folders is None else stage_table(spark, folders.member_sets, build, resume)
+
+    try:
+        sets = store(build_sets)
+    except Exception:
+        usable = usable_rules(spark, profiles, rules, others)
+        if len(usable) == len(rules):
+            raise
+        log.warning("segments without members, as their rules fail: %s", sorted({r.segment_id for r in rules} - {r.segment_id for r in usable}))
+        sets = store(lambda: build_sets(usable))
     if folders is None:
-        sets = build_sets()
         membership = mem.explode_members(sets, segments, len(rules))
     else:
         segments = stage_table(spark, folders.segments, lambda: segments, resume)
-        try:
-            sets = stage_table(spark, folders.member_sets, build_sets, resume)
-        except Exception:  # a rule that fails when it runs is set aside; the others are measured
-            usable = usable_rules(spark, profiles, rules, others)
-            if len(usable) == len(rules):
-                raise
-            log.warning("segments without members, as their rules fail: %s", sorted({r.segment_id for r in rules} - {r.segment_id for r in usable}))
-            sets = stage_table(spark, folders.member_sets, lambda: build_sets(usable), resume)
         membership = stage_table(spark, folders.membership, lambda: mem.explode_members(sets, segments, len(rules)), resume)
     return Members(mem.dimension_frame(spark, rules), rules, segments, sets, membership)
 

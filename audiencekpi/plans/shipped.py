@@ -360,7 +360,7 @@ def stamp_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, tables_dir: str, flag) -> DataFrame:
-    stamped = stamp_snapshot(spark, tables_dir)
+    stamped = hist.stamp_snapshot(segment_dimension(spark, tables_dir), RUN.as_of)
     prior = hist.runs_before(_history(spark, tables_dir), RUN.event_date)
     flagged = flag(stamped, hist.latest_snapshot(prior))
     return flagged.select("ps_name", "segment_id", "segment_query", "query_change")

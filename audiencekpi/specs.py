@@ -132,8 +132,8 @@ class TimeWindow:
     kind: str = "lookback"
     period: str = "-20M"
     anchor: str = "now"
-    start: str | None = None
-    end: str | None = None
+    start: str | int | None = None
+    end: str | int | None = None
     align: bool = False
 
     OPEN_END = "2222-02-02"
@@ -152,6 +152,11 @@ class TimeWindow:
     def between(cls, start: str, end: str | None = None) -> "TimeWindow":
         return cls(kind="range", start=start, end=end or cls.OPEN_END)
 
+    @classmethod
+    def seconds(cls, lo: int | None, hi: int | None) -> "TimeWindow":
+        """A window given by its bounds in epoch seconds."""
+        return cls(kind="seconds", start=lo, end=hi)
+
     @classmethod
     def from_config(cls, filters: Mapping) -> "TimeWindow":
         """The window a configuration asks for: ``time_filter_type`` is ``none``, ``lookback`` or
@@ -173,6 +178,8 @@ class TimeWindow:
         """Epoch-second bounds ``[lo, hi)``; None means unbounded on that side."""
         if self.kind == "none":
             return None, None
+        if self.kind == "seconds":
+            return self.start, self.end
         if self.kind == "range":
             lo = epoch_seconds(to_utc(date.fromisoformat(str(self.start))))
             hi = None
