@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencekpi.functions.text import normalise_rule_text, rule_text
+from audiencekpi.operators.rule_safety import RULE_TABLES, problem, rule_query, rule_tests
 
 log = logging.getLogger(__name__)
 
@@ -170,37 +171,20 @@ def sized_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_SEGMENT_LIM
     return F.broadcast(df) if rows <= limit else df
 
 
-def _predicate_ok(profiles: DataFrame, sql: str) -> bool:
-    try:
-        data_type = profiles.select(F.expr(sql).alias("p")).schema[0].dataType
-        profiles.where(F.expr(sql).isNotNull())  # an aggregate can be selected, but cannot filter rows
-    except Exception as err:  # a rule that does not analyse is skipped, not fatal
-        log.warning("skipping segment rule that does not analyse: %s (%s)", sql, err)
-        return False
-    if not isinstance(data_type, T.BooleanType):
-        log.warning("skipping segment rule that is not a boolean expression: %s", sql)
-        return False
-    return True
-
-
 def valid_predicates(profiles: DataFrame, rules: list[SegmentRule]) -> list[SegmentRule]:
-    """Predicate rules that analyse as boolean expressions over the profile columns.
+    """Predicate rules that are boolean expressions over the profile columns.
 
     All rules are analysed together in one pass; only when that fails is each rule
     analysed alone to find the ones to skip.
     """
     preds = [r for r in rules if r.kind == "predicate" and r.ps_id is not None]
-    if not preds:
-        return []
-    try:
-        tests = [F.expr(r.sql) for r in preds]
-        schema = profiles.select(*[t.alias(f"p{i}") for i, t in enumerate(tests)]).schema
-        profiles.where(F.size(F.array(*[t.isNotNull() for t in tests])) > 0)
-        if all(isinstance(f.dataType, T.BooleanType) for f in schema.fields):
-            return preds
-    except Exception:  # at least one rule is bad; find it below
-        pass
-    return [r for r in preds if _predicate_ok(profiles, r.sql)]
+    if not preds or problem(rule_tests, profiles, [r.sql for r in preds]) is None:
+        return preds
+    refused = {sql: problem(rule_tests, profiles, [sql]) for sql in {r.sql for r in preds}}
+    for sql, reason in refused.items():
+        if reason:
+            log.warning("skipping segment rule %s: %s", sql, reason)
+    return [r for r in preds if refused[r.sql] is None]
 
 
 def match_predicate_segments(
@@ -262,11 +246,6 @@ def named_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterat
                 spark.catalog.dropTempView(name)
 
 
-def query_frame(spark: SparkSession, sql: str) -> DataFrame:
-    """The result of a stored query. As a subquery only a query parses; a command such as DROP is an error and never runs."""
-    return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n) AS rule")
-
-
 def match_query_segments(
     spark: SparkSession,
     profiles: DataFrame,
@@ -279,10 +258,10 @@ def match_query_segments(
     """Member sets of the SELECT rules: each stored query runs as written, and its members are
     the profiles of the segment's parent whose id it returns (each once per segment).
 
-    The queries see the tables under their own names (``profiles``, ``transactions``, ...).
+    The queries see the tables that rules may read (``RULE_TABLES``) under their own names.
     All results are stacked and matched to the profiles in one join.
     """
-    sources = {**tables, "profiles": profiles}
+    sources = {name: df for name, df in {**tables, "profiles": profiles}.items() if name in RULE_TABLES}
     # Segments often share one query (copied rules, twins of both generations); each
     # distinct analysed plan runs once and its rows are tagged with every segment using it.
     plans: dict[int, tuple[int, DataFrame, list[int]]] = {}
@@ -297,11 +276,11 @@ def match_query_segments(
                 continue
             by_text[r.sql] = None
             try:
-                result = query_frame(spark, r.sql)
+                result = rule_query(spark, r.sql, sources)
                 if key not in result.columns:
                     raise ValueError(f"query returns no {key} column")
-            except Exception as err:  # a rule that does not analyse is skipped, not fatal
-                log.warning("skipping segment query that does not run: %s (%s)", r.sql, err)
+            except Exception as err:  # a rule that may not run is skipped, not fatal
+                log.warning("skipping segment query that may not run: %s (%s)", r.sql, err)
                 continue
             ids = result.select(F.col(key).cast("string").alias(key))
             digest = ids.semanticHash()

@@ -11,13 +11,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from audiencekpi.operators.membership import RULES_PER_SCAN, SegmentRule, named_tables, query_frame
+from audiencekpi.operators.membership import RULES_PER_SCAN, SegmentRule, named_tables, valid_predicates
+from audiencekpi.operators.rule_safety import RULE_TABLES, problem, reason_of, rule_query, rule_tests
 
 
-def _reason(err: Exception) -> str:
-    return (str(err).strip().splitlines() or [type(err).__name__])[0]
+def _readable(profiles: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables that rules may read, by name."""
+    return {name: df for name, df in {**tables, "profiles": profiles}.items() if name in RULE_TABLES}
+
+
+def _selects_profiles(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> None:
+    rule_query(spark, sql, tables).select("canonical_id")
 
 
 def _failing(items: list, run: Callable[[list], object]) -> dict:
@@ -29,7 +34,7 @@ def _failing(items: list, run: Callable[[list], object]) -> dict:
         return {}
     except Exception as err:
         if len(items) == 1:
-            return {items[0]: _reason(err)}
+            return {items[0]: reason_of(err)}
     half = len(items) // 2
     return _failing(items[:half], run) | _failing(items[half:], run)
 
@@ -49,7 +54,7 @@ def failing_predicates(profiles: DataFrame, rules: list[tuple[str, str]], parent
 def failing_queries(spark: SparkSession, tables: Mapping[str, DataFrame], queries: list[str]) -> dict[str, str]:
     """Of the queries that analyse, those that end in an error when run; every column they return is computed."""
     with named_tables(spark, tables):
-        frames = {sql: query_frame(spark, sql) for sql in queries}
+        frames = {sql: rule_query(spark, sql, tables) for sql in queries}
 
     def run(some: list[str]) -> None:
         sizes = [frames[sql].select(F.length(F.to_json(F.struct("*"))).alias("size")) for sql in some]
@@ -63,33 +68,14 @@ def failing_queries(spark: SparkSession, tables: Mapping[str, DataFrame], querie
 
 def usable_rules(spark: SparkSession, profiles: DataFrame, rules: list[SegmentRule], tables: Mapping[str, DataFrame]) -> list[SegmentRule]:
     """The rules without those that end in an error when run."""
-    sources = {**tables, "profiles": profiles}
-    predicates = sorted({(r.ps_id, r.sql) for r in rules if r.kind == "predicate" and r.ps_id is not None and predicate_problem(profiles, r.sql) is None})
+    sources = _readable(profiles, tables)
+    predicates = sorted({(r.ps_id, r.sql) for r in valid_predicates(profiles, rules)})
     with named_tables(spark, sources):
-        queries = sorted({r.sql for r in rules if r.kind == "query" and query_problem(spark, r.sql) is None})
+        queries = sorted({r.sql for r in rules if r.kind == "query" and problem(_selects_profiles, spark, r.sql, sources) is None})
     bad, bad_queries = failing_predicates(profiles, predicates), failing_queries(spark, sources, queries)
     return [r for r in rules if not (r.kind == "predicate" and (r.ps_id, r.sql) in bad or r.kind == "query" and r.sql in bad_queries)]
 
 
-def predicate_problem(profiles: DataFrame, sql: str) -> str | None:
-    """Why the text is not one true-or-false expression over a single profile, or None."""
-    try:
-        kind = profiles.select(F.expr(sql).alias("p")).schema[0].dataType
-        profiles.where(F.expr(sql).isNotNull())  # an aggregate can be selected, but cannot filter rows
-    except Exception as err:
-        return _reason(err)
-    return None if isinstance(kind, T.BooleanType) else f"gives {kind.simpleString()}, not true or false"
-
-
-def query_problem(spark: SparkSession, sql: str, key: str = "canonical_id") -> str | None:
-    """Why the text is not one SELECT that returns the key, or None; the tables must be visible by name."""
-    try:
-        query_frame(spark, sql).select(key)
-    except Exception as err:
-        return _reason(err)
-    return None
-
-
 def _rule_texts(rule: str | None) -> tuple[str | None, str | None]:
     try:
         parsed = json.loads(rule or "null")
@@ -106,22 +92,22 @@ def check_segment_rules(spark: SparkSession, profiles: DataFrame, selected: Data
     not one SELECT returning canonical_id from the given tables; ``fails``: ends in an error when run; else ``ok``.
     Only the distinct rules are collected; the catalog bounds them.
     """
-    sources = {**tables, "profiles": profiles}
+    sources = _readable(profiles, tables)
     rules = {(r.ps_id, r.rule): _rule_texts(r.rule) for r in selected.select("ps_id", "rule").distinct().collect()}
-    refused = {sql: predicate_problem(profiles, sql) for sql in {p for p, _ in rules.values() if p}}
+    refused = {sql: problem(rule_tests, profiles, [sql]) for sql in {p for p, _ in rules.values() if p}}
     with named_tables(spark, sources):
-        refused_queries = {sql: query_problem(spark, sql) for sql in {q for _, q in rules.values() if q}}
+        refused_queries = {sql: problem(_selects_profiles, spark, sql, sources) for sql in {q for _, q in rules.values() if q}}
     runnable = sorted({(parent, p) for (parent, _), (p, _) in rules.items() if p and parent is not None and refused[p] is None})
     failing = failing_predicates(profiles, runnable)
-    failing_sql = failing_queries(spark, sources, sorted(q for q, problem in refused_queries.items() if problem is None))
+    failing_sql = failing_queries(spark, sources, sorted(q for q, reason in refused_queries.items() if reason is None))
 
     def status(parent: str | None, predicate: str | None, query: str | None) -> tuple[str, str | None]:
         if not predicate and not query:
             return "no_rule", "the rule has neither a predicate nor a query"
-        if problem := refused.get(predicate) or refused_queries.get(query):
-            return "not_allowed", problem
-        if problem := failing.get((parent, predicate)) or failing_sql.get(query):
-            return "fails", problem
+        if reason := refused.get(predicate) or refused_queries.get(query):
+            return "not_allowed", reason
+        if reason := failing.get((parent, predicate)) or failing_sql.get(query):
+            return "fails", reason
         return "ok", None
 
     found = [(parent, rule, *status(parent, *texts)) for (parent, rule), texts in rules.items()]

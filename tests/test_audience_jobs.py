@@ -127,6 +127,11 @@ def test_relations_count_keys(spark, world):
 RULES = {
     "ok": {"predicate": "age > 1"}, "ok too": {"query": "SELECT canonical_id FROM transactions"}, "no_rule": {"other": 1}, "no_rule too": [1],
     "not_allowed": {"predicate": "count(1) > 0"}, "not_allowed 2": {"query": "DROP VIEW keepme"}, "not_allowed 3": {"predicate": "age"}, "not_allowed 4": {"query": "SELECT 1 AS one"},
+    "not_allowed 6": {"query": "SELECT canonical_id FROM parquet.`/somewhere`"}, "not_allowed 7": {"query": "SELECT reflect('java.lang.System', 'lineSeparator') AS canonical_id FROM profiles"},
+    "not_allowed 8": {"query": "VALUES ('a')"}, "not_allowed 9": {"query": "SELECT col1 AS canonical_id FROM VALUES ('a')"}, "not_allowed 10": {"query": "SELECT canonical_id FROM profiles) AS x, (SELECT 1 AS y"},
+    "not_allowed 11": {"predicate": "java_method/**/('java.lang.System', 'lineSeparator') = 'x'"}, "not_allowed 12": {"predicate": "age > (SELECT count(*) FROM transactions)"},
+    "not_allowed 13": {"query": "SELECT canonical_id FROM keepme"}, "not_allowed 14": {"predicate": "age > 1) OR (age < 9"}, "not_allowed 15": {"query": "SELECT canonical_id FROM profiles WHERE age IN (SELECT id FROM range(9))"},
+    "ok three": {"query": "WITH x AS (SELECT canonical_id FROM transactions) SELECT canonical_id FROM x UNION SELECT canonical_id FROM profiles WHERE tier = 'reflect(' -- all"},
     "not_allowed 5": {"predicate": "cast(tier AS int) > 1", "query": "SELECT nothing"}, "fails": {"predicate": "cast(tier AS int) > 1"},
     "fails too": {"query": "SELECT canonical_id, cast(tier AS int) FROM profiles"}, "ok elsewhere": {"predicate": "cast(tier AS int) > 1"}}
 
