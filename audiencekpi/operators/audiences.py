@@ -1,11 +1,14 @@
-"""Audiences compared with each other: shared members, and A/B tests of spend."""
+"""Audiences compared: shared members, A/B tests of spend, and what sets members apart from their parent's profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekpi.operators.membership import INDEX, SEGMENTS
+from audiencekpi.session import written_once
 
 #: Standard errors on each side of a 95 % confidence interval.
 NORMAL_95 = 1.96
@@ -51,3 +54,27 @@ def ab_test(membership: DataFrame, per_profile: DataFrame, value: str, name_a: s
     found = valued.groupBy("ps_name").agg(*stats).where("a_members >= 2 AND b_members >= 2").withColumn("diff", F.col("a_mean") - F.col("b_mean"))
     margin = F.lit(NORMAL_95) * F.sqrt(F.col("a_var") / F.col("a_members") + F.col("b_var") / F.col("b_members"))
     return found.select("ps_name", "a_members", "b_members", "a_mean", "b_mean", "diff", (F.col("diff") - margin).alias("ci_low"), (F.col("diff") + margin).alias("ci_high"))
+
+
+def segment_traits(sets: DataFrame, segments: DataFrame, profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How often each attribute value occurs among a segment's members and among all profiles of their parents.
+
+    Values are compared in lower case without white space around them; missing and blank ones are one value, null.
+    ``lift`` is the share among the members divided by that in the base, 0 where no member has the value. Profiles are
+    counted by parent, value and combination of segments before anything is multiplied by segments.
+    """
+    text = lambda c: F.regexp_replace(F.lower(F.col(c).cast("string")), r"^\s+|\s+$", "")
+    values = F.array(*(F.struct(F.lit(c).alias("attribute"), F.when(text(c) != "", text(c)).alias("value")) for c in attributes))
+    whole = sets.groupBy("canonical_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(SEGMENTS)))).alias(SEGMENTS))
+    tagged = profiles.select("canonical_id", "parent_id", F.inline(values)).join(whole, "canonical_id", "left")
+    counts = written_once(tagged.groupBy("parent_id", "attribute", "value", SEGMENTS).agg(F.count("*").alias("n")), "trait_counts")
+    members = counts.select("parent_id", "attribute", "value", F.explode(SEGMENTS).alias(INDEX), "n")
+    of_parent = counts.where("parent_id IS NOT NULL").groupBy("parent_id", "attribute", "value").agg(F.sum("n").alias("n"))
+    base = members.select(INDEX, "parent_id").distinct().join(of_parent, "parent_id").groupBy(INDEX, "attribute", "value").agg(F.sum("n").alias("base_profiles"))
+    own = members.groupBy(F.col(INDEX).alias("i"), F.col("attribute").alias("a"), F.col("value").alias("v")).agg(F.sum("n").alias("members"))
+    same = (F.col(INDEX) == F.col("i")) & (F.col("attribute") == F.col("a")) & F.col("value").eqNullSafe(F.col("v"))
+    found = base.join(own, same, "left").withColumn("members", F.coalesce("members", F.lit(0)))
+    share = lambda c: F.col(c) / F.sum(c).over(Window.partitionBy(INDEX, "attribute"))
+    shares = found.withColumns({"member_share": share("members"), "base_share": share("base_profiles")})
+    return shares.join(segments.select(INDEX, "ps_name", "segment_id"), INDEX).select(
+        "ps_name", "segment_id", "attribute", "value", "members", "base_profiles", "member_share", "base_share", (F.col("member_share") / F.col("base_share")).alias("lift"))

@@ -66,14 +66,17 @@ def failing_queries(spark: SparkSession, tables: Mapping[str, DataFrame], querie
     return _failing(queries, run)
 
 
-def usable_rules(spark: SparkSession, profiles: DataFrame, rules: list[SegmentRule], tables: Mapping[str, DataFrame]) -> list[SegmentRule]:
-    """The rules without those that end in an error when run."""
+def usable_rules(spark: SparkSession, profiles: DataFrame, rules: list[SegmentRule], tables: Mapping[str, DataFrame], allowed_only: bool = False) -> list[SegmentRule]:
+    """The rules without those that end in an error when run; with ``allowed_only`` also without those that never run."""
     sources = _readable(profiles, tables)
     predicates = sorted({(r.ps_id, r.sql) for r in valid_predicates(profiles, rules)})
     with named_tables(spark, sources):
         queries = sorted({r.sql for r in rules if r.kind == "query" and problem(_selects_profiles, spark, r.sql, sources) is None})
     bad, bad_queries = failing_predicates(profiles, predicates), failing_queries(spark, sources, queries)
-    return [r for r in rules if not (r.kind == "predicate" and (r.ps_id, r.sql) in bad or r.kind == "query" and r.sql in bad_queries)]
+    runs = {("predicate", *p) for p in predicates if p not in bad} | {("query", r.ps_id, r.sql) for r in rules if r.sql in queries and r.sql not in bad_queries}
+    fails = {("predicate", *p) for p in bad} | {("query", r.ps_id, r.sql) for r in rules if r.sql in bad_queries}
+    own = lambda r: (r.kind, r.ps_id, r.sql)
+    return [r for r in rules if (own(r) in runs if allowed_only else own(r) not in fails)]
 
 
 def _rule_texts(rule: str | None) -> tuple[str | None, str | None]:

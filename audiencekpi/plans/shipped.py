@@ -15,11 +15,12 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencekpi.operators import audiences, campaigns, rule_checks
+from audiencekpi.operators import active_members, audiences, campaigns, rule_checks, rule_impact
 from audiencekpi.operators import catalog as cat
 from audiencekpi.operators import history as hist
 from audiencekpi.operators import membership as mem
 from audiencekpi.operators import metrics as met
+from audiencekpi.operators import orders as order_reports
 from audiencekpi.operators import reports as rep
 from audiencekpi.plans import configured
 from audiencekpi.plans.catalog_build import build_catalog, catalog_parts
@@ -30,7 +31,7 @@ from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import read_table
 from audiencekpi.sources.tables import scan_behavior as scan_source
 from audiencekpi.sources.versions import current_path, replace_table
-from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, TimeWindow, metric_by_name
+from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, TimeWindow, epoch_seconds, metric_by_name
 
 RUN = SHIPPED_RUN
 # The flagship's fixed half-year.
@@ -47,6 +48,10 @@ MODEL_RELATIONS = [
     sinks.Relation("profiles", "flatten_parents_v4", ("parent_id",), ("ps_id",)),
     sinks.Relation("kpi_history", "build_segment_catalog", ("segment_id",)),
 ]
+# Profile attributes in which segments are compared with their parent.
+TRAITS = ("tier", "country", "city", "gender", "preferred_channel")
+# First and last day for which the members active in the 28 days up to it are counted.
+ACTIVE_DAYS = ("2025-05-28", "2026-12-31")
 # Accuracy of the sketch-based uniques (relative standard deviation).
 SKETCH_RSD = 0.01
 
@@ -335,6 +340,35 @@ def ab_spend_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audiences.ab_test(members.membership, spend, "spend", *AB_SEGMENTS)
 
 
+def traffic_source_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue in the look-back window by the traffic source that led to them; earlier page views count too."""
+    tables, members = _members(spark, tables_dir)
+    start, end = RUN.window.bounds(RUN.as_of)
+    within = lambda name, since: tables[name].where(met.window_test(tables[name], "time", TimeWindow.seconds(since, end)))
+    views, orders = within("page_views", start - order_reports.CREDIT_SECONDS), within("transactions", start)
+    return order_reports.traffic_source_revenue(members.sets, members.segments, len(members.rules), views, orders)
+
+
+def repeat_buyer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How loyal each segment's buyers are, over all orders before the day of the run."""
+    tables, members = _members(spark, tables_dir)
+    orders = tables["transactions"].where(met.window_test(tables["transactions"], "time", TimeWindow.seconds(None, epoch_seconds(RUN.event_date))))
+    return order_reports.repeat_buyer_cohorts(members.sets, members.segments, len(members.rules), orders)
+
+
+def segment_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets each segment's members apart from all profiles of their parent."""
+    tables, members = _members(spark, tables_dir)
+    return audiences.segment_traits(members.sets, members.segments, tables["profiles"], TRAITS)
+
+
+def rolling_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members active in 28 days, day by day, from stored daily summaries that answer any other span too."""
+    tables, members = _members(spark, tables_dir)
+    summaries = _keep(active_members.daily_summaries(members.sets, members.segments, len(members.rules), tables, RUN.metrics), tables_dir, "daily_active_members")
+    return active_members.rolling_active_members(summaries, *ACTIVE_DAYS, days=28)
+
+
 def approx_multi_metric_uniques(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = met.metric_long(_wide(spark, tables_dir, SKETCH_RSD), RUN.metrics, uniques_type="double")
     return long.select("ps_name", "segment_id", "metric", F.col("uniques").alias("uniques_estimate"))
@@ -458,6 +492,13 @@ def rule_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.rule_change_log(_history(spark, tables_dir))
 
 
+def rule_edit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rule edit added and dropped, with the two groups' spend in the look-back window."""
+    tables, spend = load_tables(spark, tables_dir), metric_by_name("spend")
+    per_profile = met.profile_metrics(tables, [spend], RUN.window, RUN.as_of)
+    return rule_impact.rule_edit_impact(spark, rule_change_log(spark, tables_dir), union_parents(spark, tables_dir), tables["profiles"], tables, per_profile, spend)
+
+
 def dedupe_history_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.dedupe_history_reruns(_history(spark, tables_dir))
 
