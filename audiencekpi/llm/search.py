@@ -1,9 +1,9 @@
 """Exact BM25 top-k search over an inverted index with block-max pruning.
 
-Documents are indexed in shards of a few thousand. A shard scores a query's rare terms from their postings,
-bounds what its frequent terms can add in each block of documents by the block's largest impacts, and scores
-fully only documents whose bound reaches the k-th best score. Shards use corpus-wide statistics, so merging
-their lists gives the exact answer.
+Documents are indexed in shards of a few thousand. A shard takes many queries at a time. It scores their rare
+terms from the postings, bounds what their frequent terms can add in each block of documents by the block's largest
+impacts, and goes through the blocks from the most promising on: a block is scored only for queries whose bound still
+reaches their k-th best score. Shards use corpus-wide statistics, so merging their lists gives the exact answer.
 """
 
 from __future__ import annotations
@@ -23,13 +23,17 @@ from audiencekpi.llm.decontamination import words_of
 from audiencekpi.llm.texts import id_type, shared, slices, staged
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 8192
+SHARD_DOCUMENTS = 4096
 #: Documents that share one largest impact per frequent term.
-BLOCK = 64
-#: Terms in more than this share of a shard are kept as dense rows of counts with block maxima of impacts.
+BLOCK = 128
+#: Terms in more than this share of a shard are kept as dense rows of impacts with block maxima.
 FREQUENT = 0.02
-#: Query terms broadcast at once; more queries are searched in several blocks.
-QUERY_BLOCK_TERMS = 6_000_000
+#: Queries that a shard scores together.
+QUERIES_AT_ONCE = 128
+#: Scores are given to six decimals; closer ones count as equal.
+NEAR = 1e-6
+#: Query terms broadcast at once, 16 bytes each; more queries are searched in several passes, one after another.
+QUERY_BLOCK_TERMS = 2_000_000
 
 
 def _index(batches: Iterator[pa.RecordBatch], ids: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -78,66 +82,68 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
+    """Postings of a few thousand documents, searched for many queries at a time."""
+
     def __init__(self, ids: list, lengths: bytes, vocabulary: bytes, df: bytes, docs: bytes, tf: bytes, mean_length: float):
         self.ids, n = ids, len(ids)
+        self.order = np.argsort(np.argsort(np.array(ids), kind="stable"))  # where ties put each document
         self.vocabulary, counts = np.frombuffer(vocabulary, np.int64), np.frombuffer(df, np.int32)
         self.docs, tf = np.frombuffer(docs, np.uint16), np.frombuffer(tf, np.uint32)
-        self.norm = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / mean_length)
-        self.impacts = tf * (K1 + 1) / (tf + self.norm[self.docs])
+        norm = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / mean_length)
+        self.impacts = tf * (K1 + 1) / (tf + norm[self.docs])
         self.starts = np.concatenate(([0], np.cumsum(counts)))
         frequent = np.flatnonzero(counts > max(1, FREQUENT * n))
         self.row = np.full(len(counts), -1)
         self.row[frequent] = np.arange(len(frequent))
-        blocks = -(-n // BLOCK)
-        self.dense = np.zeros((len(frequent), blocks * BLOCK), np.uint32)
-        self.maxima = np.zeros((len(frequent), blocks), np.float32)
+        self.blocks = -(-n // BLOCK)
+        self.dense = np.zeros((len(frequent), self.blocks * BLOCK))
         for row, term in enumerate(frequent.tolist()):
             part = slice(self.starts[term], self.starts[term + 1])
-            self.dense[row, self.docs[part]] = tf[part]
-            impacts = np.zeros(blocks * BLOCK)
-            impacts[self.docs[part]] = self.impacts[part]
-            self.maxima[row] = impacts.reshape(blocks, BLOCK).max(axis=1)
-
-    def _frequent_scores(self, rows: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What frequent terms add to these documents' scores, in the precision of the rare terms' impacts."""
-        tf = self.dense[np.ix_(rows, docs)].astype(np.float64)
-        return weights @ (tf * (K1 + 1) / (tf + self.norm[docs]))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, object]]:
-        """The k best documents by score, then id; only documents that share a term count."""
+            self.dense[row, self.docs[part]] = self.impacts[part]
+        self.maxima = self.dense.reshape(len(frequent), self.blocks, BLOCK).max(axis=2)
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, k: int) -> list[list[tuple[float, object]]]:
+        """For each query (its terms follow those of the one before) the k best documents by score, then id."""
+        width, many = self.blocks * BLOCK, len(sizes)
         at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
         known = self.vocabulary[at] == terms if len(self.vocabulary) else np.zeros(len(terms), bool)
-        at, weights = at[known], weights[known]
-        if not len(at):
-            return []
+        at, weights, query = at[known], weights[known], np.repeat(np.arange(many), sizes)[known]
         row = self.row[at]
-        rare, often = row < 0, row >= 0
-        first, last = self.starts[at[rare]], self.starts[at[rare] + 1]
-        sizes = last - first
-        places = np.arange(sizes.sum()) + np.repeat(first - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) if len(sizes) else np.empty(0, np.int64)
-        scores = np.bincount(self.docs[places], self.impacts[places] * np.repeat(weights[rare], sizes), self.dense.shape[1])
-        bounds = np.repeat(weights[often].astype(np.float32) @ self.maxima[row[often]], BLOCK) * 1.0001 + scores
-        n = len(self.ids)
-        least = np.partition(scores[:n], n - k)[n - k] if n > k else 0.0
-        chosen = np.flatnonzero((bounds[:n] >= least - 1e-6) & (bounds[:n] > 0))
-        if len(chosen) > 4 * k:  # score the most promising first: a higher k-th score leaves fewer to do
-            top = chosen[np.argpartition(-bounds[chosen], 2 * k)[: 2 * k]]
-            exact = scores[top] + self._frequent_scores(row[often], weights[often], top)
-            chosen = chosen[bounds[chosen] >= np.partition(exact, len(exact) - k)[len(exact) - k] * 0.9999 - 1e-6]
-        total = scores[chosen] + self._frequent_scores(row[often], weights[often], chosen)
-        best = [(-round(float(s), 6), self.ids[i]) for s, i in zip(total, chosen.tolist()) if s > 0 and self.ids[i] is not None] if len(chosen) <= k else None
-        if best is None:
-            cut = np.partition(total, len(total) - k)[len(total) - k]
-            best = [(-round(float(total[i]), 6), self.ids[chosen[i]]) for i in np.flatnonzero(total >= cut - 1e-6).tolist() if total[i] > 0 and self.ids[chosen[i]] is not None]
-        return [(-s, i) for s, i in sorted(best)[:k]]
+        often, rare = row >= 0, row < 0
+        asked = np.zeros((many, len(self.dense)))
+        asked[query[often], row[often]] = weights[often]
+        # Rare terms are scored from all their postings; that alone bounds the k-th best score from below.
+        first, count = self.starts[at[rare]], self.starts[at[rare] + 1] - self.starts[at[rare]]
+        places = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        scores = np.bincount(np.repeat(query[rare] * width, count) + self.docs[places], self.impacts[places] * np.repeat(weights[rare], count), many * width).astype(float, copy=False).reshape(many, width)
+        bounds = asked @ self.maxima + scores.reshape(many, self.blocks, BLOCK).max(axis=2)
+        floor = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if width >= k else np.zeros(many)
+        best = np.zeros((many, k))
+        for block in np.argsort(-bounds.sum(axis=0)).tolist():
+            alive = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] + NEAR >= np.maximum(floor, best.min(axis=1))))
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            full = scores[alive, part] + asked[alive] @ self.dense[:, part]
+            scores[alive, part] = full
+            best[alive] = -np.partition(-np.concatenate([best[alive], full], axis=1), k - 1, axis=1)[:, :k]
+        return [self._ranked(own, least, k) for own, least in zip(scores, best.min(axis=1).tolist())]
+
+    def _ranked(self, scores: np.ndarray, least: float, k: int) -> list[tuple[float, object]]:
+        """Scores of documents in skipped blocks are too low here, but so are their bounds."""
+        chosen = np.flatnonzero(scores >= max(least - NEAR, NEAR / 2))
+        first = chosen[np.lexsort((self.order[chosen], -np.round(scores[chosen], 6)))[:k]]
+        return [(round(score, 6), self.ids[doc]) for score, doc in zip(scores[first].tolist(), first.tolist())]
 
 
 def _search(batches: Iterator[pa.RecordBatch], queries: Broadcast, mean_length: float, k: int, ids: pa.DataType) -> Iterator[pa.RecordBatch]:
     names, offsets, terms, weights = queries.value
     for batch in batches:
-        for row in batch.to_pylist():
-            shard = Shard(row["ids"], row["lengths"], row["vocabulary"], row["df"], row["docs"], row["tf"], mean_length)
-            found = [(name, *hit) for name, a, b in zip(names, offsets[:-1], offsets[1:]) for hit in shard.search(terms[a:b], weights[a:b], k)]
+        for at in range(batch.num_rows):
+            shard = Shard(**{name: batch.column(name)[at].as_py() for name in batch.schema.names}, mean_length=mean_length)
+            found = []
+            for start in range(0, len(names), QUERIES_AT_ONCE):
+                some = offsets[start : start + QUERIES_AT_ONCE + 1]
+                hits = shard.search(terms[some[0] : some[-1]], weights[some[0] : some[-1]], np.diff(some), k)
+                found += [(name, *hit) for name, own in zip(names[start : start + QUERIES_AT_ONCE], hits) for hit in own]
             query, score, doc = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(query, ids), pa.array(score, pa.float64()), pa.array(doc, ids)], names=["query_id", "score", "doc_id"])
 
@@ -164,9 +170,10 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, *, id_col: str = "do
     for block in range(blocks):
         part = weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select("query", F.col("terms.term").alias("term"), F.col("terms.weight").alias("weight")).toArrow()
         flat = lambda c: part.column(c).combine_chunks().flatten().to_numpy() if part.num_rows else np.empty(0)
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in part.column("term")]))).astype(int).tolist()
+        offsets = np.concatenate(([0], np.cumsum([len(x) for x in part.column("term")]))).astype(int)
         held = shared(docs.sparkSession, (part.column("query").to_pylist(), offsets, flat("term"), flat("weight")))
-        hits = index.mapInArrow(partial(_search, queries=held, mean_length=mean_length, k=k, ids=ids), f"query_id {kind}, score double, doc_id {kind}")
+        hits = staged(index.mapInArrow(partial(_search, queries=held, mean_length=mean_length, k=k, ids=ids), f"query_id {kind}, score double, doc_id {kind}"), "search-hits")
+        held.unpersist()
         found = hits if found is None else found.unionByName(hits)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "doc_id"))
     return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
