@@ -91,65 +91,44 @@ def first_run_flags(new: DataFrame) -> DataFrame:
     return new.withColumn("query_change", F.lit(0).cast("int"))
 
 
+def _rule_texts(history: DataFrame, key: list[str]) -> DataFrame:
+    """Each segment's rule texts at each run, with the text and the population of its run before.
+
+    One pass over the history: texts are grouped per run, and runs are lined up per segment.
+    """
+    extra = [c for c in [*SEGMENT_KEY, "segment_name"] if c not in key]
+    texts = history.groupBy(*key, "time", "segment_query").agg(*(F.max(c).alias(c) for c in ("event_date", "segment_population", *extra)))
+    runs = texts.groupBy(*key, "time").agg(
+        F.max("segment_query").alias("run_query"), F.max("segment_population").alias("run_population"),
+        F.collect_list(F.struct("segment_query", "event_date", "segment_population", *extra)).alias("texts"))
+    before = lambda c: F.lag(c).over(Window.partitionBy(*key).orderBy("time"))
+    lined_up = runs.select(*key, "time", before("run_query").alias("last_query"), before("run_population").alias("population_before"), "texts")
+    change = F.when(F.col("last_query").isNull() | (F.col("segment_query") == F.col("last_query")), F.lit(0)).otherwise(F.lit(1))
+    return lined_up.select(*key, "time", "last_query", "population_before", F.inline("texts")).withColumn("query_change", change.cast("int"))
+
+
 def detect_rule_changes(history: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Each segment's rule text at each run next to its text at the segment's previous run.
 
     One row per distinct ``(ps_name, segment_id, time, segment_query)``. ``last_query`` is
     the text at the latest earlier run (the greatest text when that run holds several);
-    ``query_change`` is 0 for a first run or an equal text, else 1. ``prev_time`` is that
-    earlier run's time. ``by`` names the columns that identify a segment (default
-    ``ps_name, segment_id``; ``["segment_name"]`` follows a segment by its name instead).
+    ``query_change`` is 0 for a first run or an equal text, else 1. ``by`` names the columns
+    that identify a segment (default ``ps_name, segment_id``; ``["segment_name"]`` follows a
+    segment by its name instead).
     """
-    key = list(by or SEGMENT_KEY)
-    extra = [c for c in SEGMENT_KEY + ["segment_name"] if c not in key]
-    keyed = history.groupBy(*key, "time", "segment_query").agg(
-        F.max("event_date").alias("event_date"), *[F.max(c).alias(c) for c in extra]
-    )
-    runs = history.groupBy(*key, "time").agg(F.max("segment_query").alias("_run_query"))
-    w = Window.partitionBy(*key).orderBy("time")
-    runs = runs.select(
-        *key,
-        "time",
-        F.lag("_run_query").over(w).alias("last_query"),
-        F.lag("time").over(w).alias("prev_time"),
-    )
-    out = keyed.join(runs, key + ["time"], "inner")
-    change = F.when(F.col("last_query").isNull() | (F.col("segment_query") == F.col("last_query")), F.lit(0)).otherwise(F.lit(1))
-    return out.select(
-        "event_date", "time", *SEGMENT_KEY, "segment_name", "segment_query", "last_query",
-        change.cast("int").alias("query_change"), "prev_time",
-    )
+    return _rule_texts(history, list(by or SEGMENT_KEY)).select(
+        "event_date", "time", *SEGMENT_KEY, "segment_name", "segment_query", "last_query", "query_change")
 
 
 def rule_change_log(history: DataFrame) -> DataFrame:
     """Rule edits with old and new text and the population before and after.
 
     A first appearance is not a change; a revert is. The new text may be null (a rule
-    that lost its text), so it is matched null-safely.
+    that lost its text).
     """
-    changes = detect_rule_changes(history).where(F.col("query_change") == 1)
-    before = history.groupBy(
-        F.col("ps_name").alias("_b_ps"), F.col("segment_id").alias("_b_seg"), F.col("time").alias("_b_time")
-    ).agg(F.max("segment_population").alias("population_before"))
-    after = history.groupBy(
-        F.col("ps_name").alias("_a_ps"), F.col("segment_id").alias("_a_seg"), F.col("time").alias("_a_time"),
-        F.col("segment_query").alias("_a_query"),
-    ).agg(F.max("segment_population").alias("population_after"))
-    out = changes.join(
-        before,
-        (F.col("ps_name") == F.col("_b_ps")) & (F.col("segment_id") == F.col("_b_seg")) & (F.col("prev_time") == F.col("_b_time")),
-        "left",
-    ).join(
-        after,
-        (F.col("ps_name") == F.col("_a_ps")) & (F.col("segment_id") == F.col("_a_seg")) & (F.col("time") == F.col("_a_time"))
-        & F.col("segment_query").eqNullSafe(F.col("_a_query")),
-        "left",
-    )
-    return out.select(
-        "event_date", "time", *SEGMENT_KEY, "segment_name",
-        F.col("last_query").alias("old_query"), F.col("segment_query").alias("new_query"),
-        "population_before", "population_after",
-    )
+    return _rule_texts(history, SEGMENT_KEY).where("query_change = 1").select(
+        "event_date", "time", *SEGMENT_KEY, "segment_name", F.col("last_query").alias("old_query"), F.col("segment_query").alias("new_query"),
+        "population_before", F.col("segment_population").alias("population_after"))
 
 
 def last_rows(df: DataFrame, partition: list[str]) -> DataFrame:

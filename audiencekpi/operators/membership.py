@@ -259,7 +259,7 @@ def match_query_segments(
     the profiles of the segment's parent whose id it returns (each once per segment).
 
     The queries see the tables that rules may read (``RULE_TABLES``) under their own names.
-    All results are stacked and matched to the profiles in one join.
+    All results are gathered to one row per profile id and matched to the profiles in one join.
     """
     sources = {name: df for name, df in {**tables, "profiles": profiles}.items() if name in RULE_TABLES}
     # Segments often share one query (copied rules, twins of both generations); each
@@ -292,18 +292,21 @@ def match_query_segments(
             by_text[r.sql] = found
     if not plans:
         return profiles.select(key, second_key, F.array().cast("array<int>").alias(SEGMENTS)).where(F.lit(False))
-    pieces = [
-        ids.where(F.col(key).isNotNull()).distinct().select(key, F.explode(F.array(*[F.lit(i) for i in idx])).alias(INDEX))
-        for _, ids, idx in plans.values()
-    ]
+    numbers = lambda indices: F.array(*[F.lit(i) for i in indices])
+    pieces = [ids.where(F.col(key).isNotNull()).distinct().select(key, numbers(idx).alias(SEGMENTS)) for _, ids, idx in plans.values()]
     stacked = pieces[0]
     for p in pieces[1:]:
         stacked = stacked.unionByName(p)
-    parents = [(r.index, r.ps_id) for r in rules if r.kind == "query" and r.ps_id is not None]
-    owner = spark.createDataFrame(parents, f"{INDEX} int, {parent_col} string")
-    wanted = stacked.join(sized_broadcast(owner, len(parents)), INDEX)
-    members = profiles.select(key, second_key, parent_col).join(wanted, [key, parent_col], "inner")
-    return members.select(key, second_key, F.array(F.col(INDEX)).alias(SEGMENTS))
+    wanted = stacked.groupBy(key).agg(F.flatten(F.collect_list(SEGMENTS)).alias(SEGMENTS))
+    by_parent: dict[str, list[int]] = {}
+    for r in rules:
+        if r.kind == "query" and r.ps_id is not None:
+            by_parent.setdefault(r.ps_id, []).append(r.index)
+    own = F.array().cast("array<int>")
+    for parent, indices in by_parent.items():
+        own = F.when(F.col(parent_col) == F.lit(parent), F.array_intersect(F.col(SEGMENTS), numbers(indices))).otherwise(own)
+    members = profiles.select(key, second_key, parent_col).join(wanted, key, "inner")
+    return members.select(key, second_key, own.alias(SEGMENTS)).where(F.size(SEGMENTS) > 0)
 
 
 def member_sets(

@@ -368,9 +368,13 @@ def widen_metrics(dimension: DataFrame, wide: DataFrame, metrics: Iterable[Metri
 # ---- single-table diagnostics -------------------------------------------------------
 
 
-def join_member_metric(membership: DataFrame, per_profile: DataFrame, value_col: str, key: str = "canonical_id") -> DataFrame:
-    """Each member's per-profile value attached to each of its segments; inactive members drop out."""
-    return membership.select("ps_name", "segment_id", key).join(per_profile.select(key, value_col), key, "inner")
+def join_member_metric(sets: DataFrame, segments: DataFrame, segment_count: int, per_profile: DataFrame, value_col: str, key: str = "canonical_id") -> DataFrame:
+    """Each member's per-profile value attached to each of its segments; inactive members drop out.
+
+    One row per profile meets its value before it is multiplied by the profile's segments.
+    """
+    valued = sets.select(key, SEGMENTS).join(per_profile.select(key, value_col), key, "inner").select(key, value_col, F.explode(SEGMENTS).alias(INDEX))
+    return valued.join(sized_broadcast(segments.select(INDEX, "ps_name", "segment_id"), segment_count), INDEX).select("ps_name", "segment_id", key, value_col)
 
 
 def segment_uniques(joined: DataFrame, value_col: str, key: str = "canonical_id", approx: bool = False, rsd: float = 0.01) -> DataFrame:
@@ -429,14 +433,9 @@ def metric_input_counts(
     return out
 
 
-def split_order_values(transactions: DataFrame, value_col: str = "order_value") -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose value reads as a number and the rest with a ``reason``
-    (``null`` or ``not_numeric``). Negative numbers are numbers."""
-    reason = F.when(F.col(value_col).isNull(), F.lit("null")).when(~is_plain_number(F.col(value_col)), F.lit("not_numeric"))
-    tagged = transactions.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
-    return clean, bad
+def value_problem(value: Column) -> Column:
+    """Why an order value does not read as a number: ``null`` or ``not_numeric``; null if it does. Negative numbers are numbers."""
+    return F.when(value.isNull(), F.lit("null")).when(~is_plain_number(value), F.lit("not_numeric"))
 
 
 def late_page_views(page_views: DataFrame, time_col: str = "time", received_col: str = "received", cutoff_hour: int = 7) -> DataFrame:

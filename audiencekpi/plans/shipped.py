@@ -416,11 +416,11 @@ def profile_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _spend_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, members = _members(spark, tables_dir)
     per_profile = met.profile_metric(tables["transactions"], metric_by_name("spend"))
-    return met.join_member_metric(members.membership, per_profile, "spend")
+    return met.join_member_metric(members.sets, members.segments, len(members.rules), per_profile, "spend")
 
 
 def join_member_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _spend_members(spark, tables_dir).select("ps_name", "segment_id", "canonical_id", "spend")
+    return _spend_members(spark, tables_dir)
 
 
 def segment_uniques(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,10 +467,10 @@ def metric_input_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_order_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions whose order value is not a number, written apart from the clean rows."""
-    clean, bad = met.split_order_values(read_table(spark, tables_dir, "transactions"))
-    _keep(clean, tables_dir, "clean_order_values")
-    return _keep(bad, tables_dir, "quarantined_order_values")
+    """Transactions whose order value is not a number, written apart from the clean rows in one pass."""
+    tagged = read_table(spark, tables_dir, "transactions").withColumn("reason", met.value_problem(F.col("order_value")))
+    parts = tagged.withColumn("quarantined", F.col("reason").isNotNull())
+    return replace_table(parts, lasting_folder(spark, tables_dir, "order_values"), ["quarantined"]).where("quarantined").drop("quarantined")
 
 
 def late_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -485,7 +485,7 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.detect_rule_changes(_history(spark, tables_dir)).drop("prev_time")
+    return hist.detect_rule_changes(_history(spark, tables_dir))
 
 
 def rule_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ removed here: leave old versions to the storage's own clean-up, which must spare
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +41,11 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(found)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` by ``df``, which may read the version before, and return it as stored."""
     spark, path = df.sparkSession, path.rstrip("/")
     names = _versions(spark, path)
     number = int(names[-1].split("-")[1]) + 1 if names else 1
     version = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(version)
+    df.write.partitionBy(*partition_by).parquet(version)
     return spark.read.schema(df.schema).parquet(version)

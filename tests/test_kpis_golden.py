@@ -85,9 +85,8 @@ def test_plain_numbers_only(spark):
 
 def test_quarantine_reasons(spark):
     df = spark.createDataFrame([(1, "10"), (2, None), (3, "n/a"), (4, "-5.5"), (3, "n/a")], "order_id bigint, order_value string")
-    clean, bad = met.split_order_values(df)
-    assert sorted((r.order_id, r.reason) for r in bad.collect()) == [(2, "null"), (3, "not_numeric"), (3, "not_numeric")]
-    assert clean.count() == 2
+    reasons = df.select("order_id", met.value_problem(F.col("order_value")).alias("reason")).collect()
+    assert sorted(map(tuple, reasons), key=str) == [(1, None), (2, "null"), (3, "not_numeric"), (3, "not_numeric"), (4, None)]
 
 
 def test_rule_chunks_give_the_same_members(spark):
