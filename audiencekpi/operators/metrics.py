@@ -142,6 +142,11 @@ def _projected(df: DataFrame, metrics: list[Metric], all_metrics: list[Metric],
     return df.select(*cols)
 
 
+def metric_rows(df: DataFrame, metric: Metric, window: TimeWindow | None = None, as_of=None) -> DataFrame:
+    """The rows that qualify for a metric: their profile as ``key``, and what each gives to the profile's value."""
+    return _projected(qualifying_rows(df, [metric], window, as_of), [metric], [metric], "key", {})
+
+
 def profile_metrics(
     sources: Mapping[str, DataFrame],
     metrics: Iterable[Metric],
@@ -251,6 +256,19 @@ def total_and_average(exact: Column, rest: Column) -> tuple[Column, Column]:
     return rounded_total(F.sum(exact), F.sum(rest)), average
 
 
+def kpis_of_totals(totals: DataFrame, metric: Metric, active: str, valued: str) -> DataFrame:
+    """KPIs from per-segment sums of the metric's values and numbers of active profiles and of those with a value."""
+    exact, *rest = (F.col(c) for c in value_columns(metric)[1:])
+    if metric.agg == "count":
+        exact = F.coalesce(exact, F.lit(0))  # profiles without a value to count add 0
+    uniques, n = F.coalesce(F.col(active), F.lit(0)), F.col(valued)
+    total, average = round_kpi(exact), round_kpi(F.try_divide(exact, n))
+    if rest:
+        total, average = rounded_total(exact, rest[0]), F.when(rest[0].isNull(), average).otherwise(round_kpi(F.try_divide(joined_parts(exact, rest[0]), n)))
+    values = {"uniques": uniques.cast("bigint"), "total": total, "average": average}
+    return totals.select(INDEX, *(F.when(uniques > 0, v).alias(f"{metric.name}_{name}") for name, v in values.items()))
+
+
 def segment_metrics(
     sets: DataFrame,
     per_profile: DataFrame,

@@ -30,7 +30,7 @@ from audiencekpi.sources import catalog_documents as docs_src
 from audiencekpi.sources import sinks
 from audiencekpi.sources.tables import read_table
 from audiencekpi.sources.tables import scan_behavior as scan_source
-from audiencekpi.sources.versions import current_path, replace_table
+from audiencekpi.sources.versions import current_path, read_current, replace_table
 from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN, Metric, TimeWindow, epoch_seconds, metric_by_name
 
 RUN = SHIPPED_RUN
@@ -609,4 +609,4 @@ def streaming_pageview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
         metric_by_name("pageviews"), f"{folder}/state", f"{folder}/segment_kpis",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/segment_kpis")
+    return read_current(spark, f"{folder}/segment_kpis")

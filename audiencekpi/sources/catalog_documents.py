@@ -123,11 +123,6 @@ def flatten_parents_v4(docs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_parents(docs: DataFrame) -> DataFrame:
-    """One row per parent of the V4 parent list (the list every parent appears in)."""
-    return flatten_parents_v4(docs)
-
-
 def realtime_flag_v4(realtime: Column) -> Column:
     """1 when a V4 segment's real-time value is true, else 0 (null and false give 0)."""
     return F.when(realtime, F.lit(1)).otherwise(F.lit(0)).cast("int")

@@ -1,20 +1,17 @@
 """Per-segment KPIs kept current from a stream of behaviour rows.
 
-Each micro-batch is reduced to per-profile partial values (count or sum of the metric
-over the batch's qualifying rows) and written to ``<state>/increments/batch_id=<id>``,
-replacing that batch's folder. The streaming checkpoint records which input each batch
-id covered, so after a stop the unfinished batch is replayed with the same id and the
-same rows: its increment is rewritten, never appended twice. The per-segment table is
-then recomputed from all increments (per profile first, then per segment), exactly as the
-batch KPI job computes it, and written over the previous version.
-
-Every ``compact_every`` batches the increments are folded into a base of per-profile totals,
-``<state>/base/upto=<id>``; later refreshes read the latest base and only the increments
-after it, so a refresh does not grow with the length of the stream. A replayed batch
-rewrites the same base from the same rows. Nothing is deleted: folded increments stay.
-
-Late and back-filled rows simply land in a later batch; with no time window every row
-counts, so the final table equals the batch result over the whole input.
+Each micro-batch gives per-segment changes: what its rows add to the totals, and which profiles are active for the
+first time. Spark's streaming state remembers the profiles seen so far, so the work of a batch follows the batch and
+not the history. The changes are added to the running totals of the batch before and the per-segment table is
+replaced; readers always find a complete one.
+
+The checkpoint records which input each batch covered and what was seen before it. After a stop the unfinished batch
+is replayed with the same rows, and its totals are written over, so nothing is lost or counted twice. Late and
+back-filled rows simply come in a later batch; with no time window every row counts, so the final table equals the
+batch result over the whole input.
+
+Totals hold for the members they were made with. When membership changes, start again with a new state folder. For
+very many profiles, let the session keep streaming state in RocksDB.
 """
 
 from __future__ import annotations
@@ -24,40 +21,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audiencekpi.operators import metrics as met
+from audiencekpi.operators.membership import INDEX, SEGMENTS, sized_broadcast
 from audiencekpi.sources import sinks
+from audiencekpi.sources.versions import replace_table
 from audiencekpi.specs import Metric, TimeWindow
 
-def _profile_totals(spark: SparkSession, state: str, metric: Metric, upto: int) -> DataFrame:
-    """Per-profile totals over batches ``0..upto``: the latest base plus the increments after it."""
-    columns = [metric.join_key, *met.value_columns(metric)]
-    parts = []
-    since = -1
-    if sinks.path_exists(spark, f"{state}/base"):
-        bases = spark.read.parquet(f"{state}/base").where(F.col("upto") <= upto)
-        latest = bases.agg(F.max("upto")).first()[0]
-        if latest is not None:
-            since = int(latest)
-            parts.append(bases.where(F.col("upto") == since).select(columns))
-    incs = spark.read.parquet(f"{state}/increments").where((F.col("batch_id") > since) & (F.col("batch_id") <= upto))
-    parts.append(incs.select(columns))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return met.combine_profile_metrics(rows, [metric], [metric.join_key])
-
-
-def refresh_segment_table(
-    spark: SparkSession,
-    state: str,
-    sets: DataFrame,
-    segments: DataFrame,
-    segment_count: int,
-    metric: Metric,
-    output: str,
-    upto: int,
-) -> None:
-    """Recompute the per-segment table from the per-profile totals of batches ``0..upto``."""
-    per_profile = _profile_totals(spark, state, metric, upto)
-    wide = met.segment_metrics(sets, per_profile, [metric], segments, segment_count, key=metric.join_key)
-    sinks.write_overwrite(met.single_metric_kpis(wide, metric), output)
+#: Aggregates of which a segment's total is the sum over its members' rows.
+ADDITIVE = ("count", "sum")
+#: Profiles that are active, or have a value, for the first time.
+ACTIVE, VALUED = "new_active", "new_valued"
+
+
+def profile_changes(rows: DataFrame, metric: Metric, window: TimeWindow | None = None, as_of=None) -> DataFrame:
+    """What a stream's rows change: a row with its value for each qualifying one, and one more with a mark each
+    time a profile is active, or has a value, for the first time."""
+    kept = met.metric_rows(rows, metric, window, as_of)
+    values = met.value_columns(metric)[1:]
+    has_value = F.coalesce(*(F.col(v).cast("double") for v in values)).isNotNull()
+    first = lambda some, mark: some.select("key").dropDuplicates(["key"]).withColumn(mark, F.lit(1))
+    changes = kept.select("key", *values).unionByName(first(kept, ACTIVE), allowMissingColumns=True)
+    # A count is a value in itself: every active profile has one.
+    return changes if metric.agg == "count" else changes.unionByName(first(kept.where(has_value), VALUED), allowMissingColumns=True)
+
+
+def segment_changes(changes: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """The changes summed up per segment, by way of one row per profile of the batch."""
+    columns = [c for c in changes.columns if c != "key"]
+    sums = [F.sum(c).alias(c) for c in columns]
+    per_profile = changes.where("key IS NOT NULL").groupBy(F.col("key").alias(key)).agg(*sums)
+    return per_profile.join(sets.select(key, SEGMENTS), key).select(F.explode(SEGMENTS).alias(INDEX), *columns).groupBy(INDEX).agg(*sums)
 
 
 def start_segment_kpi_stream(
@@ -72,26 +64,29 @@ def start_segment_kpi_stream(
     window: TimeWindow | None = None,
     as_of=None,
     available_now: bool = True,
-    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the stream over ``rows`` (a streaming DataFrame of the metric's source table).
 
-    ``state`` holds the streaming checkpoint and the increments; ``output`` is the
-    per-segment table. Only aggregates that combine over batches are supported.
+    ``state`` holds the streaming checkpoint and the running totals; ``output`` is the per-segment table, to be read
+    with ``read_current``. Starting again with the same folders goes on after the last finished batch. Only
+    aggregates that add up (``ADDITIVE``) are supported.
     """
-    if metric.agg not in met.COMBINED_BY:
-        raise ValueError(f"streaming supports {sorted(met.COMBINED_BY)} aggregates, not {metric.agg!r}")
+    if metric.agg not in ADDITIVE:
+        raise ValueError(f"streaming supports {', '.join(ADDITIVE)}, not {metric.agg!r}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        increment = met.profile_metrics({metric.table: batch}, [metric], window, as_of, key=metric.join_key)
-        sinks.write_overwrite(increment, f"{state}/increments/batch_id={batch_id}")
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            base = _profile_totals(session, state, metric, batch_id)
-            sinks.write_overwrite(base, f"{state}/base/upto={batch_id}")
-        refresh_segment_table(session, state, sets, segments, segment_count, metric, output, batch_id)
-
-    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
+        totals = segment_changes(batch, sets, metric.join_key)
+        if batch_id:
+            totals = totals.unionByName(batch.sparkSession.read.parquet(f"{state}/totals/batch={batch_id - 1}"))
+            totals = totals.groupBy(INDEX).agg(*(F.sum(c).alias(c) for c in totals.columns if c != INDEX))
+        path = f"{state}/totals/batch={batch_id}"
+        sinks.write_overwrite(totals, path)
+        kpis = met.kpis_of_totals(batch.sparkSession.read.parquet(path), metric, ACTIVE, ACTIVE if metric.agg == "count" else VALUED)
+        tags = sized_broadcast(segments.select(INDEX, "ps_name", "segment_id", "segment_name"), segment_count)
+        replace_table(met.single_metric_kpis(kpis.join(tags, INDEX), metric), output)
+
+    changes = profile_changes(rows, metric, window, as_of)
+    writer = changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
