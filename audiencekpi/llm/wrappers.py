@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencekpi.llm.texts import id_type, slices, with_columns
+from audiencekpi.llm.texts import id_type, slices, staged, with_columns
 
 #: Elements that run on inside a block of text; every other element starts a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,10 +34,15 @@ ASIDE_QUALIFIERS = frozenset("site main box bar block buttons form icons item it
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: A text must stand in a node on so many different pages, and on all that have the node, to count as template.
 TEMPLATE_PAGES = 5
+#: Wrappers of all hosts are broadcast up to this size.
+BROADCAST_BYTES = 64 << 20
+#: Tasks over which a host's pages are spread otherwise.
+HOST_PARTS = 64
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|([^<]+|<)""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|([^<]+|<)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: An opening tag ends the listed open elements above the nearest of the second group.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
@@ -76,10 +81,6 @@ def parse(page: str) -> Node:
     stack, at, end = [root], 0, len(page)
     while at < end:
         token = _TOKEN.match(page, at)
-        if token is None:  # a tag with an open quote
-            stop = page.find(">", at)
-            at = end if stop < 0 else stop + 1
-            continue
         at = token.end()
         closing, tag, attributes, text = token.groups()
         if text is not None:
@@ -259,9 +260,9 @@ def extract(page: Node, wrapper: list | None) -> str:
         template_texts(outline(page), wrapper, template)
     found = False
     for anywhere in (False, True):
-        for region in _regions(page, anywhere):
+        for region, article in _regions(page, anywhere):
             found = True
-            _read(region, template, True, blocks)
+            _read(region, template, True, blocks, article)
         if blocks:
             break
     if not found:
@@ -269,26 +270,37 @@ def extract(page: Node, wrapper: list | None) -> str:
     return "\n\n".join(blocks)
 
 
-def _regions(node: Node, anywhere: bool) -> Iterator[Node]:
+def _regions(node: Node, anywhere: bool) -> Iterator[tuple[Node, Node | None]]:
+    """The page's articles. What stands before the only article of a main element, such as its headline, belongs to
+    it: the region is then the main element, up to that article."""
     for part in node.parts:
         if isinstance(part, Node) and part.tag not in UNREAD and (anywhere or not is_aside(part, False)):
-            if part.tag == "article" or (part.tag == "main" and not any(True for _ in _regions(part, anywhere))):
-                yield part
-            else:
-                yield from _regions(part, anywhere)
+            if part.tag == "article":
+                yield part, None
+                continue
+            inner = list(_regions(part, anywhere))
+            yield from [(part, inner[0][0] if inner else None)] if part.tag == "main" and len(inner) < 2 else inner
 
 
-def _read(node: Node, template: dict[int, set[int]], inside_content: bool, blocks: list[str], apart: bool = False) -> None:
-    """Add the node's blocks without the template's texts. In an article these are only texts set apart by an
-    element with a class, id or role: authors may repeat a plain paragraph."""
-    constant = template.get(id(shape_of(node)), ()) if template and (apart or not inside_content) else ()
+def _read(node: Node, template: dict[int, set[int]], inside_content: bool, blocks: list[str], last: Node | None = None) -> bool:
+    """Add the node's blocks without the template's texts, and tell whether the last node to read was among them.
+
+    In an article, template is only what stands in an element with a class, id or role of its own, and no heading:
+    authors may repeat a paragraph, and recipes all have their ingredients. Before the article it is any such text.
+    """
+    own = last is not None or (bool(node.names) and node.tag not in HEADINGS and node.tag not in CONTENT)
+    constant = template.get(id(shape_of(node)), ()) if template and (own or not inside_content) else ()
     for part in _runs(node):
         if not isinstance(part, str):
-            if not is_aside(part, inside_content):
-                _read(part, template, inside_content, blocks, apart or bool(part.names))
+            if part is last:
+                _read(part, template, inside_content, blocks)
+                return True
+            if not is_aside(part, inside_content) and _read(part, template, inside_content, blocks, last):
+                return True
         elif not constant or crc32(part.encode()) not in constant:
             if text := " ".join(entities.unescape(part).split()):
                 blocks.append(text)
+    return False
 
 
 def _dumped(wrapper: list) -> str:
@@ -340,7 +352,8 @@ def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     readable host share one wrapper.
 
     Wrappers cover all pages of a host. Each task merges its own pages first, so a host with many pages
-    reaches the merging tasks as one wrapper per task, in two rounds.
+    reaches the merging tasks as one wrapper per task, in two rounds. Pages are not moved to meet their wrappers
+    unless the wrappers are too many to broadcast; then a host's pages are spread over several tasks.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
@@ -348,6 +361,12 @@ def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     for parts in (64, 1):
         dealt = partial.select("host", "wrapper", F.pmod(F.xxhash64("wrapper"), F.lit(parts)).alias("part"))
         partial = dealt.groupBy("host", "part").applyInPandas(_merge_wrappers, "host string, part long, wrapper string")
-    found = rows.join(partial.select("host", "wrapper"), "host", "left").select("page", "url", "host", "html", "wrapper")
+    wrappers = staged(partial.select("host", "wrapper"), "page-wrappers")
+    if (wrappers.agg(F.sum(F.octet_length("wrapper"))).first()[0] or 0) <= BROADCAST_BYTES:
+        found = rows.join(F.broadcast(wrappers), "host", "left")
+    else:
+        spread = wrappers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        found = rows.withColumn("salt", F.pmod(F.xxhash64("page", "html"), F.lit(HOST_PARTS)).cast("int")).join(spread, ["host", "salt"], "left")
+    found = found.select("page", "url", "host", "html", "wrapper")
     texts = found.mapInArrow(_extract, f"page {id_type(pages, id_col)}, url string, text string")
     return texts.select(F.col("page").alias(id_col), F.col("url").alias(url_col), "text")

@@ -67,10 +67,13 @@ def test_an_article_is_found_whatever_stands_around_it(page):
     assert wrappers.extract(wrappers.parse(page.format(article)), None) == "Headline\n\nBy A\n\nStory goes on."
 
 
-def test_without_an_article_what_all_pages_of_a_host_say_is_template(spark):
+@pytest.mark.parametrize("broadcast_bytes", [wrappers.BROADCAST_BYTES, 0])
+def test_without_an_article_what_all_pages_of_a_host_say_is_template(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(wrappers, "BROADCAST_BYTES", broadcast_bytes)
     pages = [(i, f"http://plain.example/{i}", f"<body><div class=top>Welcome to our site</div><div class=text><p>Story {i}</p><p>Told {i * 7}</p></div><div class=end>All rights reserved</div></body>") for i in range(9)]
     got = wrappers.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}\n\nTold {i * 7}" for i in range(9)}
+    assert wrappers.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def induced_texts(pages: list[str]) -> list[str]:
@@ -98,9 +101,29 @@ def test_each_of_several_neighbours_is_judged_by_itself():
     assert induced_texts(pages) == ["\n\n".join(story) for story in told]
 
 
-def test_what_every_article_of_a_host_says_is_template():
+def test_what_every_article_of_a_host_says_apart_is_template():
     pages = [f"<body><article><h1>Title {i}</h1><div class=x1>Join 5,000 readers</div><p>Dear reader<div class=body>{'<p>More' * (i % 3)}<p>Story {i}<p>All rights reserved</div></article>" for i in range(9)]
-    assert induced_texts(pages) == ["\n\n".join([f"Title {i}", "Dear reader", *["More"] * (i % 3), f"Story {i}"]) for i in range(9)]
+    assert induced_texts(pages) == ["\n\n".join([f"Title {i}", "Dear reader", *["More"] * (i % 3), f"Story {i}", "All rights reserved"]) for i in range(9)]
+
+
+def test_recurring_headings_and_steps_belong_to_the_article():
+    pages = [f"<body><article class=recipe><h1 class=title>Dish {i}</h1><section class=parts><h2 class=sub>Ingredients</h2><ul><li>Salt<li>Herb {i}</ul></section><h2>Method</h2><p>Stir {i}.<p class=promo-x>Get our app</p></article>" for i in range(9)]
+    assert induced_texts(pages) == [f"Dish {i}\n\nIngredients\n\nSalt\n\nHerb {i}\n\nMethod\n\nStir {i}." for i in range(9)]
+
+
+def test_headline_before_the_article_belongs_to_it():
+    pages = [f"<body><main><div>Our daily news</div><header><h1>Headline {i}</h1></header><p>Standfirst {i}</p><div class=text><article><p>Story {i}</article></div><p>Other {i}</p></main><p>End {i}</body>" for i in range(9)]
+    assert induced_texts(pages) == [f"Headline {i}\n\nStandfirst {i}\n\nStory {i}" for i in range(9)]
+    assert wrappers.extract(wrappers.parse("<main><h1>List</h1><article>A</article><article>B</article></main>"), None) == "A\n\nB"
+
+
+@pytest.mark.parametrize("page,text", [
+    ("""<article><img alt="6" tall"><p title='a > b' class="x">One</p> "two" </article>""", 'One\n\n"two"'),
+    ("""<article><p>It's <a href=it's>fine</a> here</p><p data-x="</article>">Two</p></article>""", "It's fine here\n\nTwo"),
+    ("""<article><p>One<img src="open>Two</p></article>""", "OneTwo"),
+])
+def test_quotes_count_only_as_values(page, text):
+    assert wrappers.extract(wrappers.parse(page), None) == text
 
 
 @pytest.mark.parametrize("shard", [8192, 64])
