@@ -8,7 +8,7 @@ window, so snapshots overlap in time and are never added together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekpi.specs import epoch_seconds, to_utc
@@ -91,16 +91,17 @@ def first_run_flags(new: DataFrame) -> DataFrame:
     return new.withColumn("query_change", F.lit(0).cast("int"))
 
 
-def _rule_texts(history: DataFrame, key: list[str]) -> DataFrame:
+def _rule_texts(history: DataFrame, key: list[str], population: Column) -> DataFrame:
     """Each segment's rule texts at each run, with the text and the population of its run before.
 
     One pass over the history: texts are grouped per run, and runs are lined up per segment.
     """
     extra = [c for c in [*SEGMENT_KEY, "segment_name"] if c not in key]
-    texts = history.groupBy(*key, "time", "segment_query").agg(*(F.max(c).alias(c) for c in ("event_date", "segment_population", *extra)))
+    texts = history.groupBy(*key, "time", "segment_query").agg(
+        F.max("event_date").alias("event_date"), F.max(population).alias("population_after"), *(F.max(c).alias(c) for c in extra))
     runs = texts.groupBy(*key, "time").agg(
-        F.max("segment_query").alias("run_query"), F.max("segment_population").alias("run_population"),
-        F.collect_list(F.struct("segment_query", "event_date", "segment_population", *extra)).alias("texts"))
+        F.max("segment_query").alias("run_query"), F.max("population_after").alias("run_population"),
+        F.collect_list(F.struct("segment_query", "event_date", "population_after", *extra)).alias("texts"))
     before = lambda c: F.lag(c).over(Window.partitionBy(*key).orderBy("time"))
     lined_up = runs.select(*key, "time", before("run_query").alias("last_query"), before("run_population").alias("population_before"), "texts")
     change = F.when(F.col("last_query").isNull() | (F.col("segment_query") == F.col("last_query")), F.lit(0)).otherwise(F.lit(1))
@@ -116,7 +117,7 @@ def detect_rule_changes(history: DataFrame, by: list[str] | None = None) -> Data
     that identify a segment (default ``ps_name, segment_id``; ``["segment_name"]`` follows a
     segment by its name instead).
     """
-    return _rule_texts(history, list(by or SEGMENT_KEY)).select(
+    return _rule_texts(history, list(by or SEGMENT_KEY), F.lit(None)).select(
         "event_date", "time", *SEGMENT_KEY, "segment_name", "segment_query", "last_query", "query_change")
 
 
@@ -126,9 +127,9 @@ def rule_change_log(history: DataFrame) -> DataFrame:
     A first appearance is not a change; a revert is. The new text may be null (a rule
     that lost its text).
     """
-    return _rule_texts(history, SEGMENT_KEY).where("query_change = 1").select(
+    return _rule_texts(history, SEGMENT_KEY, F.col("segment_population")).where("query_change = 1").select(
         "event_date", "time", *SEGMENT_KEY, "segment_name", F.col("last_query").alias("old_query"), F.col("segment_query").alias("new_query"),
-        "population_before", F.col("segment_population").alias("population_after"))
+        "population_before", "population_after")
 
 
 def last_rows(df: DataFrame, partition: list[str]) -> DataFrame:

@@ -5,6 +5,8 @@ import io
 import re
 
 from audiencekpi.operators import metrics as met
+from audiencekpi.operators.membership import member_sets
+from audiencekpi.plans import shipped
 from audiencekpi.plans.daily import build_members, load_tables
 from audiencekpi.specs import SHIPPED_METRICS, SHIPPED_RUN
 
@@ -35,9 +37,20 @@ def test_profile_scan_prunes_columns(spark, data_root):
     folder = f"{data_root}/sf0.001"
     tables = load_tables(spark, folder)
     members = build_members(spark, tables, SHIPPED_RUN)
-    plan = _plan(members.sets)
+    plan = _plan(member_sets(spark, tables["profiles"], members.rules, tables))
     blocks = plan.split("Scan parquet")[1:]
     reads = [re.search(r"ReadSchema: struct<([^>]*)>", b).group(1) for b in blocks if "profiles.parquet" in b.split("ReadSchema")[0]]
     assert reads
     for read in reads:
         assert "canonical_id" in read and "updated_at" not in read
+
+
+def test_rule_flags_read_no_behaviour(spark, data_root):
+    for job in (shipped.flag_rule_change, shipped.flag_unseen_rule):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        assert not re.search(r"(page_views|transactions|email_activity|profiles)\.parquet", plan)
+
+
+def test_rule_log_reads_the_history_once(spark, data_root):
+    plan = _plan(shipped.rule_change_log(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Location: InMemoryFileIndex \[[^\]]*kpi_history\.parquet", plan)) == 1 and "Join" not in plan
