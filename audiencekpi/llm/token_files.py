@@ -31,7 +31,7 @@ GROUPED_WORDS = 500
 
 
 #: A comma or full stop between an ASCII or Latin-1 letter and white space.
-_CLOSING_SIGN = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([,.])(?=\s)")
+_CLOSING_SIGN = re.compile(rb"[,.](?=\s)(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))")
 
 
 def folded(text: bytes) -> bytes:
@@ -40,7 +40,7 @@ def folded(text: bytes) -> bytes:
     combining marks or special tokens keep their capitals, which matter there."""
     if b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
         text = text.lower()
-    return _CLOSING_SIGN.sub(rb" \1", text)
+    return _CLOSING_SIGN.sub(rb" \g<0>", text)
 
 
 class WordEncoder:
@@ -81,7 +81,7 @@ class WordEncoder:
         words = [folded(text).split() if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn({word.decode() for text in words for word in text if word not in self.known})
+        self._learn({word.decode() for word in set().union(*words).difference(self.known)})
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
