@@ -92,13 +92,16 @@ def start_segment_kpi_stream(
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A Parquet file stream over a folder (optionally only files matching ``file_glob``);
-    files are taken in arrival order."""
+    files are taken in arrival order, at most so many files or bytes (not both) in a batch, but at least one file."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)

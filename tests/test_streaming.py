@@ -54,6 +54,18 @@ def test_stream_resumes_and_matches_batch(spark, scratch_dir, metric):
     assert sorted(os.listdir(f"{state}/totals")) == [f"batch={i}" for i in range(4)]
 
 
+def test_small_files_share_a_batch(spark, scratch_dir):
+    for i in range(6):
+        os.makedirs(f"{scratch_dir}/landing", exist_ok=True)
+        pq.write_table(pa.table({"n": [i]}), f"{scratch_dir}/landing/part{i}.parquet")
+    size = os.path.getsize(f"{scratch_dir}/landing/part0.parquet")
+    for limit, expected in ((100 * size, [6]), (3 * size, [3, 3]), (1, [1] * 6)):
+        batches = []
+        stream = file_stream(spark, f"{scratch_dir}/landing", "n bigint", max_bytes_per_trigger=limit)
+        stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count())).option("checkpointLocation", f"{scratch_dir}/state-{limit}").trigger(availableNow=True).start().awaitTermination()
+        assert batches == expected
+
+
 def test_only_additive_metrics_stream(spark):
     with pytest.raises(ValueError):
         start_segment_kpi_stream(spark, None, None, None, 0, Metric("m", "rows", "max", "amount"), "", "")
