@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencekpi.functions.dates import epoch_to_date_text
@@ -51,10 +51,14 @@ def active_in_span(summaries: DataFrame, first: str, last: str) -> DataFrame:
 def rolling_active_members(summaries: DataFrame, first: str, last: str, days: int = 28) -> DataFrame:
     """Per segment, metric and day from first to last: about how many members were active on it or the days - 1 before it.
 
-    A day without activity of its own has a row as long as one of the days before it had some.
+    A day without activity of its own has a row as long as one of the days before it had some. Each summary is moved
+    once, to its segment and metric, where a span slides over the days.
     """
-    day = F.col("event_date").cast("date")
-    reaches = F.sequence(F.greatest(day, F.lit(first).cast("date")), F.least(F.date_add(day, days - 1), F.lit(last).cast("date")))
-    near = summaries.where((day > F.date_sub(F.lit(first).cast("date"), days)) & (day <= F.lit(last).cast("date")))
-    spread = near.select(*KEY, "members", F.explode(reaches.cast("array<string>")).alias("event_date"))
-    return spread.groupBy(*KEY, "event_date").agg(_estimate("members"))
+    day = F.unix_date(F.col("event_date").cast("date"))
+    start, end = (F.unix_date(F.lit(d).cast("date")) for d in (first, last))
+    near = summaries.select(*KEY, "members", day.alias("day"), F.lit(False).alias("asked")).where((F.col("day") > start - days) & (F.col("day") <= end))
+    every_day = near.select(*KEY).distinct().select(*KEY, F.lit(None).cast("binary").alias("members"), F.explode(F.sequence(start, end)).alias("day"), F.lit(True).alias("asked"))
+    span = Window.partitionBy(*KEY).orderBy("day").rangeBetween(1 - days, 0)
+    found = near.unionByName(every_day).select(*KEY, F.date_from_unix_date("day").cast("string").alias("event_date"), "asked",
+                                               F.count("members").over(span).alias("active_days"), F.hll_union_agg("members").over(span).alias("members"))
+    return found.where("asked AND active_days > 0").select(*KEY, "event_date", F.hll_sketch_estimate("members").cast("double").alias("active_estimate"))

@@ -4,6 +4,9 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from audiencekpi.operators import active_members
 from audiencekpi.operators import metrics as met
 from audiencekpi.operators.membership import member_sets
 from audiencekpi.plans import shipped
@@ -54,3 +57,14 @@ def test_rule_flags_read_no_behaviour(spark, data_root):
 def test_rule_log_reads_the_history_once(spark, data_root):
     plan = _plan(shipped.rule_change_log(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Location: InMemoryFileIndex \[[^\]]*kpi_history\.parquet", plan)) == 1 and "Join" not in plan
+
+
+def test_rolling_spans_move_each_summary_once(spark):
+    seen = [("P", "1", "2026-01-01", "a"), ("P", "1", "2026-01-03", "b"), (None, "2", "2026-01-04", "c")]
+    rows = spark.createDataFrame(seen, "ps_name string, segment_id string, event_date string, member string").withColumn("metric", F.lit("m"))
+    summaries = rows.groupBy(*active_members.KEY, "event_date").agg(F.hll_sketch_agg("member", active_members.SKETCH_BITS).alias("members")).localCheckpoint()
+    spans = active_members.rolling_active_members(summaries, "2026-01-02", "2026-01-06", days=3)
+    assert sorted((r.segment_id, r.event_date[-2:], r.active_estimate) for r in spans.collect()) == [
+        ("1", "02", 1), ("1", "03", 2), ("1", "04", 1), ("1", "05", 1), ("2", "04", 1), ("2", "05", 1), ("2", "06", 1)]
+    plan = _plan(spans)
+    assert "partial_hll_union_agg" not in plan and len(re.findall(r"Generate \(\d+\)\nInput[^\n]*members", plan)) == 0
