@@ -3,8 +3,12 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from audiencekpi.llm import quality, search, wrappers
 from audiencekpi.llm.decontamination import words_of
@@ -146,6 +150,18 @@ def test_search_equals_scoring_every_document(spark, documents, monkeypatch, sha
     assert search.top_k(documents([]), documents([]), 3).count() == 0
 
 
+def test_a_search_task_returns_k_hits_a_query_over_all_its_shards(monkeypatch):
+    """Made-up texts in 16 shards: the number of rows does not follow the number of shards."""
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 8)
+    texts = [f"common own{i} pair{i // 2}" for i in range(128)]
+    shards = list(search._index(iter([pa.RecordBatch.from_pydict({"id": list(range(128)), "text": texts})]), pa.int64()))
+    terms = np.array([xxhash.xxh64_intdigest(w) for q in (0, 77) for w in texts[q].split()], np.uint64).view(np.int64)
+    queries = SimpleNamespace(value=([0, 77], np.array([0, 3, 6]), terms, np.array([0.1, 5.0, 4.0] * 2)))
+    rows = [r for batch in search._search(iter(shards), queries, 3.0, 4, pa.int64()) for r in batch.to_pylist()]
+    assert len(shards) == 16
+    assert [(r["query_id"], r["doc_id"], r["score"]) for r in rows] == [(0, 0, 9.1), (0, 1, 4.1), (0, 2, 0.1), (0, 3, 0.1), (77, 77, 9.1), (77, 76, 4.1), (77, 0, 0.1), (77, 1, 0.1)]
+
+
 def test_scores_are_exact_in_long_documents_and_copies_keep_their_order(documents, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCUMENTS", 64)
     rng = random.Random(3)
