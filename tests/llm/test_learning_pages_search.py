@@ -2,6 +2,7 @@
 
 import math
 import random
+import weakref
 from collections import Counter
 from types import SimpleNamespace
 
@@ -188,3 +189,22 @@ def test_a_scorer_remembers_a_bounded_number_of_words(monkeypatch):
         assert scorer.score(text) == quality.Scorer(model).score(text)
         assert len(scorer.plain) + len(scorer.older) <= 2 * (50 + 11)
     assert b"common" in scorer.plain
+
+
+def test_a_search_task_holds_one_shard_at_a_time(monkeypatch):
+    alive, most = weakref.WeakSet(), []
+
+    class Watched(search.Shard):
+        def __init__(self, *args, **options):
+            alive.add(self)
+            most.append(len(alive))
+            super().__init__(*args, **options)
+
+    monkeypatch.setattr(search, "Shard", Watched)
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 2)
+    docs = pa.RecordBatch.from_pydict({"id": list(range(6)), "text": ["red fox", "red " * 300, "blue fox", "blue", "green fox red", "fox"]})
+    shards = pa.Table.from_batches(search._index(iter([docs]), pa.int64())).combine_chunks().to_batches()
+    terms = np.array([xxhash.xxh64_intdigest(b"fox")], np.uint64).view(np.int64)
+    queries = SimpleNamespace(value=([7], np.array([0, 1]), terms, np.ones(1)))
+    found = pa.Table.from_batches(search._search(iter(shards), queries, 50.0, 10, pa.int64())).to_pydict()
+    assert sorted(found["doc_id"]) == [0, 2, 4, 5] and most == [1, 1, 1]
