@@ -66,7 +66,7 @@ def bm25_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     bpe = byte_bpe.ByteBpe(spark, tokenizer("byte_bpe_multi_50k.tiktoken"))
     both = bpe.decode(bpe.encode(table(spark, sf_dir, "documents")))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.little_endian(F.col("ids")), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.length(text_col), F.col(text_col))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """Cut Arrow batches so that each holds about CHUNK_BYTES of text, given as UTF-8 bytes."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Cut Arrow batches so that each holds about size bytes of text, given as UTF-8 bytes."""
     for batch in batches:
         texts = batch.column(column).cast(pa.binary() if pa.types.is_string(batch.column(column).type) else pa.large_binary())
         values, start, held = [], 0, 0
@@ -36,7 +36,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             value = value.as_py()
             values.append(value)
             held += len(value or b"")
-            if held >= CHUNK_BYTES:
+            if held >= size:
                 yield batch.slice(start, at + 1 - start), values
                 values, start, held = [], at + 1, 0
         if values:

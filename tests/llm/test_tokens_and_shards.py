@@ -37,6 +37,18 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark, documents, v
     assert bpe.encode(documents([])).count() == 0
 
 
+def test_words_that_are_not_known_are_folded_as_the_library_does(spark, documents, vocabularies, monkeypatch):
+    """Made-up words, short and long ones, none of them folded ahead."""
+    monkeypatch.setattr(byte_bpe, "AHEAD_WORDS", 1)
+    path, rng = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken"), np.random.default_rng(4)
+    made_up = lambda size: "".join(rng.choice(list("aaaeiounnstrßéж大\u0301"), size))
+    texts = [(i, " ".join(made_up(rng.integers(1, 90 if i % 5 == 0 else 20)) for _ in range(12))) for i in range(60)]
+    own, bpe = reference_encoding(path), byte_bpe.ByteBpe(spark, path)
+    assert bpe.pieces.value.ordered
+    rows = bpe.decode(bpe.encode(documents(texts))).collect()
+    assert {r.doc_id: (r.ids, bytes(r.bytes), bytes(r.packed)) for r in rows} == {i: (ids := own.encode_ordinary(t), t.encode(), np.array(ids, "<u4").tobytes()) for i, t in texts}
+
+
 def test_context_limits_answer_totals_for_every_limit(documents, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
     lengths = [len(reference_encoding(path).encode_ordinary(t or "")) for _, t in TEXTS] + [5000]
